@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what each job returns, over views named after the four tables.
+
+The test suite runs these statements over the same Parquet files and
+compares their rows with the Spark jobs'.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
