@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_HOUR = 3_600_000_000.0
+MICROS_PER_HOUR = 3_600_000_000.0
 
 
 def to_ntz(value: str | dt.datetime | dt.date | Column | None) -> Column:
@@ -46,7 +46,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """``end - start`` in hours as an unrounded double; negative when ``end`` is earlier."""
-    return micros_between(start, end).cast("double") / F.lit(_MICROS_PER_HOUR)
+    return micros_between(start, end).cast("double") / F.lit(MICROS_PER_HOUR)
 
 
 def timestamp_text(ts: Column) -> Column:

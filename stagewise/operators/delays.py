@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewise.functions.calendar import hours_between, monday_week_label
+from stagewise.functions.calendar import (
+    MICROS_PER_HOUR,
+    hours_between,
+    micros_between,
+    monday_week_label,
+)
 from stagewise.operators.rows import stack_rows
 from stagewise.schemas import OFFER_STAGES
 
@@ -20,6 +25,18 @@ def _delay(earlier, later) -> F.Column:
     return hours_between(F.col(earlier.column), F.col(later.column))
 
 
+def _mean_hours(earlier, later) -> F.Column:
+    """The mean delay in hours: an exact sum of microseconds, divided by the pair count.
+
+    Summing integers keeps the mean independent of how rows fall into
+    partitions, and a 38-digit decimal cannot overflow however many rows
+    there are.
+    """
+    micros = micros_between(F.col(earlier.column), F.col(later.column))
+    total = F.sum(micros.cast("decimal(38,0)")).cast("double")
+    return total / F.count(micros).cast("double") / F.lit(MICROS_PER_HOUR)
+
+
 def stage_delay_stats(offers: DataFrame) -> DataFrame:
     """Per transition: pairs with both times, and mean, minimum and maximum hours between them.
 
@@ -31,7 +48,7 @@ def stage_delay_stats(offers: DataFrame) -> DataFrame:
         d = _delay(a, b)
         aggs += [
             F.count(d).alias(f"{name}_n"),
-            F.avg(d).alias(f"{name}_mean"),
+            _mean_hours(a, b).alias(f"{name}_mean"),
             F.min(d).alias(f"{name}_min"),
             F.max(d).alias(f"{name}_max"),
         ]
@@ -86,7 +103,7 @@ def stage_delay_by_cohort_week(offers: DataFrame) -> DataFrame:
     aggs = []
     for name, a, b in TRANSITIONS:
         d = _delay(a, b)
-        aggs += [F.count(d).alias(f"{name}_n"), F.avg(d).alias(f"{name}_mean")]
+        aggs += [F.count(d).alias(f"{name}_n"), _mean_hours(a, b).alias(f"{name}_mean")]
     weekly = (
         offers.where(F.col("created_timestamp").isNotNull())
         .groupBy(week.alias("cohort_week"))
