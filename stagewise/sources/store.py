@@ -52,7 +52,7 @@ class OfferStore:
         return [
             name
             for name in TABLE_NAMES
-            if not self.spark.catalog.tableExists(name, self.database)
+            if not self.spark.catalog.tableExists(f"`{self.database}`.`{name}`")
         ]
 
     def check_tables(self) -> None:

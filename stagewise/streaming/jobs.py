@@ -59,11 +59,19 @@ def _read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
 def start_event_ingest(
     stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append first arrivals of events to ``out_dir/events``; timeless ones go to ``out_dir/quarantine``.
-
-    Within a micro-batch the first arrival of an event id is its row with
-    the smallest ``ingested_at``.  Ids already kept or quarantined by an
-    earlier batch are dropped; the lookup reads only the stored id column.
+    """Keep the first arrival of every event; events without a time go to quarantine.
+
+    The first arrival of an event id is its copy with the smallest
+    ``ingested_at``.  Within a micro-batch that copy is chosen by an
+    aggregate; it is then written only if no earlier batch stored a copy
+    that arrived at the same time or before.  Kept rows go to
+    ``out_dir/events`` and timeless ones to ``out_dir/quarantine``, as one
+    partition per micro-batch.
+
+    The lookup of stored copies reads only the id and arrival columns and
+    keeps the rows whose id occurs in the batch (a semi-join, which adaptive
+    execution broadcasts when the batch's ids are small), so the stored
+    tables are never shuffled.
     """
     spark = stream.sparkSession
     work_root(spark)
@@ -78,15 +86,21 @@ def start_event_ingest(
             .agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("ingested_at")).alias("row"))
             .select("row.*")
         )
-        earlier = (
+        stored = (
             _read_batches(session, events_path, _EVENTS_DDL)
             .unionByName(_read_batches(session, quarantine_path, _EVENTS_DDL))
             .where(F.col("batch_id") < batch_id)
-            .select("event_id")
+            .select("event_id", F.col("ingested_at").alias("stored_at"))
+            .join(first.select("event_id"), "event_id", "left_semi")
+            .groupBy("event_id")
+            .agg(F.min("stored_at").alias("stored_at"))
         )
+        earliest = first.join(stored, "event_id", "left").where(
+            F.col("stored_at").isNull() | (F.col("ingested_at") < F.col("stored_at"))
+        ).select(*EVENT_COLUMNS)
         # A reliable checkpoint computes the batch once for both outputs and,
         # unlike a cache, is not re-planned when the outputs it read change.
-        fresh = first.join(earlier, "event_id", "left_anti").checkpoint(eager=True)
+        fresh = earliest.checkpoint(eager=True)
         _replace_batch(fresh.where(F.col("timestamp").isNotNull()), events_path, batch_id)
         _replace_batch(fresh.where(F.col("timestamp").isNull()), quarantine_path, batch_id)
 
@@ -94,12 +108,30 @@ def start_event_ingest(
     return _start(writer, checkpoint, trigger)
 
 
+def _first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each event id's earliest stored copy, whether kept or quarantined.
+
+    When files land in arrival order every id is stored once; a copy that
+    arrived earlier but landed later supersedes the one stored before it.
+    """
+    stored = _read_batches(spark, f"{out_dir}/events", _EVENTS_DDL).unionByName(
+        _read_batches(spark, f"{out_dir}/quarantine", _EVENTS_DDL)
+    )
+    return (
+        stored.groupBy("event_id")
+        .agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("ingested_at")).alias("row"))
+        .select("row.*")
+    )
+
+
 def read_ingested_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_batches(spark, f"{out_dir}/events", _EVENTS_DDL).select(*EVENT_COLUMNS)
+    """The event table: one row per event id whose first arrival has a time."""
+    return _first_arrivals(spark, out_dir).where(F.col("timestamp").isNotNull())
 
 
 def read_quarantined_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_batches(spark, f"{out_dir}/quarantine", _EVENTS_DDL).select(*EVENT_COLUMNS)
+    """First arrivals without an event time."""
+    return _first_arrivals(spark, out_dir).where(F.col("timestamp").isNull())
 
 
 # Freshness ----------------------------------------------------------------------------
