@@ -139,19 +139,24 @@ def candidate_funnel_counts(offers: DataFrame) -> DataFrame:
     )
 
 
-def approx_candidate_funnel_counts(offers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``candidate_funnel_counts`` from HyperLogLog++ sketches, without shuffling candidates.
-
-    Each task builds five sketches and only the sketches are merged, so the
-    cost does not grow with the number of distinct candidates.  ``rsd`` is
-    the relative standard deviation of each count.
+def approx_candidate_funnel_counts(offers: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``candidate_funnel_counts`` from HyperLogLog sketches, without shuffling candidates.
+
+    Each task folds its rows into five DataSketches HLL sketches and only the
+    sketches are merged, so the cost does not grow with the number of
+    distinct candidates.  ``lg_config_k=14`` gives a relative standard error
+    of about 0.8%.  The sketch is an object updated in constant time per
+    row, unlike ``approx_count_distinct``, whose fixed-width buffer of
+    registers is rewritten on every row at fine error bounds.
     """
     cid = F.col("candidate_id")
-    exprs = [F.approx_count_distinct(cid, rsd).alias(CANDIDATE_COUNT_COLUMNS[0])]
+
+    def distinct(values):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_config_k))
+
+    exprs = [distinct(cid).alias(CANDIDATE_COUNT_COLUMNS[0])]
     for stage, name in zip(OFFER_STAGES[1:], CANDIDATE_COUNT_COLUMNS[1:]):
-        exprs.append(
-            F.approx_count_distinct(F.when(F.col(stage.column).isNotNull(), cid), rsd).alias(name)
-        )
+        exprs.append(distinct(F.when(F.col(stage.column).isNotNull(), cid)).alias(name))
     return offers.agg(*exprs)
 
 
