@@ -66,6 +66,21 @@ def freshness_from_totals(totals: DataFrame, as_of=None, sla_hours: int | None =
     )
 
 
+def event_quality_counts(candidates: DataFrame, offer_events: DataFrame) -> DataFrame:
+    """One pass over the event log: newest event time, all rows, and orphan rows.
+
+    The distinct candidate ids come out of their aggregate already hash
+    partitioned by id, so the join reuses that partitioning.
+    """
+    known = candidates.select("candidate_id").distinct().withColumn("known", F.lit(True))
+    flagged = offer_events.select("candidate_id", "timestamp").join(known, "candidate_id", "left")
+    return flagged.agg(
+        F.max("timestamp").alias("last_event_time"),
+        F.count(F.lit(1)).alias("total_events"),
+        F.count_if(F.col("known").isNull()).alias("orphan_events"),
+    )
+
+
 def event_totals(offer_events: DataFrame) -> DataFrame:
     return offer_events.agg(
         F.max("timestamp").alias("last_event_time"), F.count(F.lit(1)).alias("total_events")
@@ -109,7 +124,7 @@ def integrity_verdict(orphans: F.Column, violations: F.Column) -> F.Column:
 def event_integrity(candidates: DataFrame, offers: DataFrame, offer_events: DataFrame) -> DataFrame:
     """One row: orphan events and accepted-unsigned offers counted, PASS only when both are 0."""
     counts = one_row(
-        orphan_events(candidates, offer_events).agg(F.count(F.lit(1)).alias("orphan_events")),
+        event_quality_counts(candidates, offer_events).select("orphan_events"),
         offers.agg(F.count_if(_accepted_unsigned()).alias("stage_order_violations")),
     )
     return counts.select(
@@ -146,23 +161,43 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
             for c in local
         ]
         parts.append(stack_rows(wide, rows))
-    for c in DECLARED_CONSTRAINTS:
-        if c.references is None:
-            continue
-        parent_table, parent_column = c.references
-        child = tables[c.table].select(F.col(c.column).alias("key")).where(F.col("key").isNotNull())
-        parent = tables[parent_table].select(F.col(parent_column).alias("key"))
-        missing = child.join(parent, "key", "left_anti").agg(
-            F.count(F.lit(1)).alias("violations")
+    references = [c for c in DECLARED_CONSTRAINTS if c.references is not None]
+    by_parent: dict[tuple[str, str], list] = {}
+    for c in references:
+        by_parent.setdefault(c.references, []).append(c)
+    for (parent_table, parent_column), rules in by_parent.items():
+        # All references to one parent key are stacked with a rule tag and
+        # meet it in one anti-join.  Catalyst may push the join into each
+        # branch; the parent-side exchanges are then identical and reused,
+        # so the parent key column is shuffled once for all of them.
+        children = reduce(
+            DataFrame.unionByName,
+            [
+                tables[c.table].select(
+                    F.lit(f"{c.table}.{c.column}").alias("rule_key"), F.col(c.column).alias("key")
+                ).where(F.col("key").isNotNull())
+                for c in rules
+            ],
         )
-        parts.append(
-            missing.select(
-                F.lit(c.table).alias("table_name"),
-                F.lit(c.rule).alias("rule"),
-                F.lit(c.column).alias("column_name"),
-                F.col("violations"),
-            )
+        parent = tables[parent_table].select(F.col(parent_column).alias("key"))
+        missing = children.join(parent, "key", "left_anti").agg(
+            *[
+                F.count_if(F.col("rule_key") == F.lit(f"{c.table}.{c.column}")).alias(
+                    f"{c.table}.{c.column}"
+                )
+                for c in rules
+            ]
         )
+        rows = [
+            {
+                "table_name": F.lit(c.table),
+                "rule": F.lit(c.rule),
+                "column_name": F.lit(c.column),
+                "violations": F.col(f"`{c.table}.{c.column}`").cast("bigint"),
+            }
+            for c in rules
+        ]
+        parts.append(stack_rows(missing, rows))
     return reduce(DataFrame.unionByName, parts)
 
 

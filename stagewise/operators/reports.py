@@ -10,10 +10,9 @@ from stagewise.operators.funnel import RATE_DEFINITIONS, rate_columns, stage_cou
 from stagewise.operators.interviews import KPI_COLUMNS
 from stagewise.operators.quality import (
     SEALED_STATUSES,
-    event_totals,
+    event_quality_counts,
     freshness_columns,
     integrity_verdict,
-    orphan_events,
 )
 from stagewise.operators.rows import one_row, stack_rows
 from stagewise.functions.rounding import rate_pct
@@ -134,8 +133,7 @@ def quality_row(
     frames = [
         offer_quality_counts(offers),
         duplicate_candidate_count(offers),
-        event_totals(offer_events),
-        orphan_events(candidates, offer_events).agg(F.count(F.lit(1)).alias("orphan_events")),
+        event_quality_counts(candidates, offer_events),
     ]
     if interviews is not None:
         frames.append(_interview_counts(interviews))
