@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagewise.functions.calendar import hours_between
 from stagewise.operators.rows import stack_rows
 from stagewise.schemas import LIFECYCLE_EVENTS, OFFER_STAGES
 
@@ -77,3 +78,31 @@ def event_offer_mismatches(offers: DataFrame, offer_events: DataFrame) -> DataFr
         for s in OFFER_STAGES
     ]
     return stack_rows(both, rows).where(F.col("in_offers") != F.col("in_events"))
+
+
+def ingest_lag_quantiles(offer_events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per event name: how late events arrive, to size the lateness a stream should allow.
+
+    ``events`` counts rows with an event time; the quantiles and maximum are
+    hours from event time to arrival, negative for events dated after they
+    arrived.  Quantiles are approximate (a delay that occurs, within
+    ``1 / accuracy`` of the exact rank); each task keeps a bounded summary.
+    """
+    lag = hours_between(F.col("timestamp"), F.col("ingested_at"))
+    per_name = (
+        offer_events.where(F.col("timestamp").isNotNull())
+        .groupBy("event_name")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy).alias("q"),
+            F.max(lag).alias("max_hours"),
+        )
+    )
+    return per_name.select(
+        "event_name",
+        "events",
+        F.col("q")[0].alias("p50_hours"),
+        F.col("q")[1].alias("p90_hours"),
+        F.col("q")[2].alias("p99_hours"),
+        "max_hours",
+    )

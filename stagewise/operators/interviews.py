@@ -152,3 +152,30 @@ def weekly_interview_status(interviews: DataFrame) -> DataFrame:
     return interviews.groupBy(week.alias("week"), "interview_status").agg(
         F.count(F.lit(1)).alias("interviews")
     )
+
+
+def acceptance_to_interview_hours(offers: DataFrame, interviews: DataFrame) -> DataFrame:
+    """Per accepted offers row: the candidate's first interview slot and the hours to it.
+
+    Interviews are folded to each candidate's earliest timed slot before
+    the join, so the join meets one row per candidate.  The slot may
+    precede the acceptance (negative hours); candidates without a timed
+    interview get NULL.
+    """
+    first_slot = (
+        interviews.where(F.col("candidate_id").isNotNull() & F.col("schedule_time").isNotNull())
+        .groupBy("candidate_id")
+        .agg(F.min("schedule_time").alias("first_slot"))
+    )
+    accepted = offers.where(
+        F.col("accepted_timestamp").isNotNull() & F.col("candidate_id").isNotNull()
+    ).select("offer_id", "candidate_id", "accepted_timestamp")
+    return accepted.join(first_slot, "candidate_id", "left").select(
+        "offer_id",
+        "candidate_id",
+        "accepted_timestamp",
+        "first_slot",
+        hours_between(F.col("accepted_timestamp"), F.col("first_slot")).alias(
+            "hours_to_first_slot"
+        ),
+    )

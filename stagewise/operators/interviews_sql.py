@@ -55,3 +55,14 @@ WEEKLY_INTERVIEW_STATUS_SQL = f"""
 SELECT {week('schedule_time')} AS week, interview_status, count(*)::BIGINT AS interviews
 FROM interviews GROUP BY 1, 2
 """
+
+ACCEPTANCE_TO_INTERVIEW_HOURS_SQL = f"""
+WITH first_slot AS (
+  SELECT candidate_id, min(schedule_time) AS first_slot FROM interviews
+  WHERE candidate_id IS NOT NULL AND schedule_time IS NOT NULL GROUP BY candidate_id
+)
+SELECT o.offer_id, o.candidate_id, o.accepted_timestamp, f.first_slot,
+       {hours('o.accepted_timestamp', 'f.first_slot')} AS hours_to_first_slot
+FROM offers o LEFT JOIN first_slot f ON o.candidate_id = f.candidate_id
+WHERE o.accepted_timestamp IS NOT NULL AND o.candidate_id IS NOT NULL
+"""

@@ -7,6 +7,8 @@ returns where it wrote.  Rows are counted while they are written, with an
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,17 +56,27 @@ def _write_counted(df: DataFrame, path: str, single_file: bool = False) -> int:
     return int(seen.get.get("rows", 0))
 
 
-def export_tables_csv(tables, out_dir: str) -> DataFrame:
+def export_tables_csv(tables, out_dir: str, names: tuple[str, ...] = EXPORTED_TABLES) -> DataFrame:
     """Write candidates, offers and offer_events (not interviews) as CSV with a header.
 
-    Returns one row per table with the data lines written.
+    Each table goes to ``out_dir/<name>``.  The writes are independent jobs
+    and are submitted together.  Returns one row per table with the data
+    lines written.
     """
-    written = []
-    for name in EXPORTED_TABLES:
-        source = tables[name] if isinstance(tables, dict) else tables.table(name)
-        rows = _write_counted(source.select(*TABLE_SCHEMAS[name].fieldNames()), f"{out_dir}/{name}")
-        written.append((name, rows))
-    spark = (tables[EXPORTED_TABLES[0]] if isinstance(tables, dict) else tables.offers).sparkSession
+    unknown = set(names) - set(EXPORTED_TABLES)
+    if unknown:
+        raise ValueError(f"not exported: {sorted(unknown)}")
+
+    def source(name: str) -> DataFrame:
+        return tables[name] if isinstance(tables, dict) else tables.table(name)
+
+    def export(name: str) -> tuple[str, int]:
+        frame = source(name).select(*TABLE_SCHEMAS[name].fieldNames())
+        return name, _write_counted(frame, f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        written = list(pool.map(export, names))
+    spark = source(names[0]).sparkSession
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 

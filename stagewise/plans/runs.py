@@ -161,6 +161,11 @@ def unscheduled_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return interviews.unscheduled_accepted(t.offers, t.interviews)
 
 
+def acceptance_to_interview_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return interviews.acceptance_to_interview_hours(t.offers, t.interviews)
+
+
 def upcoming_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return interviews.upcoming_interviews(t.candidates, t.interviews)
@@ -278,6 +283,10 @@ def top_event_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.top_event_offers(_tables(spark, data_dir).offer_events)
 
 
+def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.ingest_lag_quantiles(_tables(spark, data_dir).offer_events)
+
+
 def event_offer_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return events.event_offer_mismatches(t.offers, t.offer_events)
@@ -350,7 +359,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "csv_round_trip")
-    exports.export_tables_csv(_tables(spark, data_dir), out)
+    exports.export_tables_csv(_tables(spark, data_dir), out, names=("offers",))
     return read_csv(spark, f"{out}/offers", OFFERS_SCHEMA)
 
 

@@ -9,6 +9,7 @@ and appends assume a single writer at a time.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,26 @@ class OfferStore:
 
     ``location`` places the database's files, for example in a shared
     folder; without it the session's warehouse folder is used.
+
+    ``buckets`` stores every table bucketed by ``candidate_id`` into that
+    many buckets, so the joins on ``candidate_id`` between stored tables
+    (offers to candidates, events to candidates, offers to interviews) read
+    co-located buckets and skip the shuffle.  Leave it unset when one
+    candidate may hold a large share of the rows: a bucket is read by one
+    task and cannot be split the way a skewed shuffle partition can.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        location: str | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.database = database
         self.location = location
+        self.buckets = buckets
 
     def qualified(self, name: str) -> str:
         if name not in TABLE_SCHEMAS:
@@ -46,7 +61,14 @@ class OfferStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
         for name in TABLE_NAMES:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({_ddl(name)}) USING parquet")
+            clustering = (
+                f" CLUSTERED BY (candidate_id) INTO {int(self.buckets)} BUCKETS"
+                if self.buckets
+                else ""
+            )
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(name)} ({_ddl(name)}) USING parquet{clustering}"
+            )
 
     def missing_tables(self) -> list[str]:
         return [
@@ -92,9 +114,16 @@ def load_offer_store(store: OfferStore, tables) -> DataFrame:
     too).  Nothing is cleaned on the way.  Returns the stored row counts.
     """
     store.create_tables()
-    for name in TABLE_NAMES:
+
+    def replace(name: str) -> None:
         source = tables[name] if isinstance(tables, dict) else tables.table(name)
         store.replace(name, source)
         log.info("replaced %s", store.qualified(name))
+
+    # The four writes are independent Spark jobs; submitting them together
+    # lets the scheduler fill the cluster with all of them at once.
+    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+        for done in [pool.submit(replace, name) for name in TABLE_NAMES]:
+            done.result()
     store.check_tables()
     return store.row_counts()

@@ -90,3 +90,24 @@ def test_dashboard_export_is_one_file_with_header(spark, data_root):
     lines = spark.read.text(path).collect()
     assert len(lines) == 2
     assert lines[0].value.split(",")[0] == "total_offers" and len(lines[0].value.split(",")) == 17
+
+
+def test_bucketed_store_joins_without_shuffle(spark, data_root):
+    from stagewise.operators.interviews import unscheduled_accepted
+    from tests.test_plans import plan_text
+
+    tables = OfferTables(spark, f"{data_root}/sf0.001")
+    store = OfferStore(
+        spark, "bucketed_test", location=new_run_dir(spark, "bucketed_test"), buckets=4
+    )
+    load_offer_store(store, tables)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pending = unscheduled_accepted(store.table("offers"), store.table("interviews"))
+        text = plan_text(pending)
+        rows = pending.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text and "Exchange hashpartitioning" not in text
+    plain = unscheduled_accepted(tables.offers, tables.interviews).collect()
+    assert bag(rows) == bag(plain)

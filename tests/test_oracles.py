@@ -44,6 +44,10 @@ CASES = {
     "interview_kpis": (runs.interview_kpis, interviews_sql.INTERVIEW_KPIS_SQL),
     "unscheduled_accepted": (runs.unscheduled_accepted, interviews_sql.UNSCHEDULED_ACCEPTED_SQL),
     "upcoming_interviews": (runs.upcoming_interviews, interviews_sql.UPCOMING_INTERVIEWS_SQL),
+    "acceptance_to_interview_hours": (
+        runs.acceptance_to_interview_hours,
+        interviews_sql.ACCEPTANCE_TO_INTERVIEW_HOURS_SQL,
+    ),
     "overdue_scheduled_interviews": (runs.overdue_scheduled_interviews, interviews_sql.OVERDUE_SCHEDULED_INTERVIEWS_SQL),
     "orphan_interviews": (runs.orphan_interviews, interviews_sql.ORPHAN_INTERVIEWS_SQL),
     "weekly_interview_status": (runs.weekly_interview_status, interviews_sql.WEEKLY_INTERVIEW_STATUS_SQL),
@@ -144,3 +148,24 @@ def test_approximate_delay_quantiles_within_rank_bounds(spark, data_root, folder
             target = q * len(delays)
             slack = 0.01 * len(delays) + 1
             assert any(abs(rank - target) <= slack for rank in ranks)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_ingest_lag_quantiles_within_rank_bounds(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    got = {r.event_name: r for r in runs.ingest_lag_quantiles(spark, path).collect()}
+    rows = duck(path).sql(
+        "SELECT event_name, date_diff('microsecond', timestamp, ingested_at)::DOUBLE "
+        "/ 3600000000.0::DOUBLE FROM offer_events WHERE timestamp IS NOT NULL"
+    ).fetchall()
+    lags: dict[str, list[float]] = {}
+    for name, lag in rows:
+        lags.setdefault(name, []).append(lag)
+    assert set(got) == set(lags)
+    for name, values in lags.items():
+        values.sort()
+        row = got[name]
+        assert row.events == len(values) and row.max_hours == values[-1]
+        for q, value in ((0.5, row.p50_hours), (0.9, row.p90_hours), (0.99, row.p99_hours)):
+            ranks = [i for i, v in enumerate(values) if v == value]
+            assert any(abs(rank - q * len(values)) <= 0.01 * len(values) + 1 for rank in ranks)

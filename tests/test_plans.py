@@ -29,6 +29,7 @@ BATCH_JOBS = [
     "daily_event_volume", "top_event_offers", "event_offer_mismatches", "verify_offers",
     "verify_offer_ids", "sample_sealed_offer", "verification_counts",
     "tampered_offer_contacts", "seal_offers", "derive_offer_status", "offer_event_log",
+    "ingest_lag_quantiles", "acceptance_to_interview_hours",
 ]
 
 
