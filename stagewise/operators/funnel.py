@@ -49,6 +49,11 @@ def offer_count(offers: DataFrame) -> DataFrame:
     )
 
 
+def has_offers(offers: DataFrame) -> bool:
+    """Whether there is any offer row, for choosing what to show; reads at most one row."""
+    return not offers.isEmpty()
+
+
 def funnel_counts(offers: DataFrame) -> DataFrame:
     """One row: all offers rows, then the rows reaching sent, viewed, signed and accepted."""
     return offers.agg(*stage_count_columns())

@@ -74,15 +74,30 @@ def plan_interview_bookings(pending: DataFrame, seed: int | str = 42) -> DataFra
 
     The slot is the acceptance time plus 2 to 5 whole days and less than 8
     hours, in calendar time, so it may lie in the past.  Days, seconds and
-    the new id are hash draws over the seed, the offer id and the row's
-    number among identical pending rows: a rerun plans the same rows, and
-    two copies of one offer get two different ids.
+    the new id are hash draws over the seed, the pending row and its number
+    among identical pending rows: a rerun plans the same rows, and two
+    copies of one offer get two different ids.
+
+    Identical rows are counted by an aggregate, which folds them on every
+    task, and then expanded again with their copy numbers, so a row stored
+    many times never gathers in one task the way a window over it would.
     """
-    copy_no = F.row_number().over(
-        Window.partitionBy("offer_id").orderBy("accepted_timestamp", "candidate_id")
+    identical = pending.groupBy("candidate_id", "offer_id", "accepted_timestamp").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    numbered = identical.select(
+        "candidate_id",
+        "offer_id",
+        "accepted_timestamp",
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy_no"),
+    )
+    key = F.concat_ws(
+        "#",
+        F.col("offer_id"),
+        F.col("candidate_id"),
+        F.col("accepted_timestamp").cast("string"),
+        F.col("copy_no").cast("string"),
     )
-    numbered = pending.withColumn("copy_no", copy_no)
-    key = F.concat_ws("#", F.col("offer_id"), F.col("copy_no").cast("string"))
     days = F.lit(2) + F.pmod(hash_draw(seed, key, "d"), F.lit(4))
     seconds = F.pmod(hash_draw(seed, key, "s"), F.lit(8 * 3600))
     digest = F.md5(F.concat_ws("|", F.lit(str(seed)), key, F.lit("id")))

@@ -54,16 +54,19 @@ def verify_offers(offers: DataFrame, tag: str = DEFAULT_SEAL_TAG) -> DataFrame:
 
 def verify_offer_ids(
     offers: DataFrame,
-    requested: DataFrame | list[str],
+    requested: DataFrame | list[str] | str,
     tag: str = DEFAULT_SEAL_TAG,
     spark: SparkSession | None = None,
 ) -> DataFrame:
     """The verdict for each requested offer id, NOT_FOUND when no offers row has it.
 
-    ``requested`` is a DataFrame with an ``offer_id`` column or a list of ids.
+    ``requested`` is a DataFrame with an ``offer_id`` column, a list of ids
+    or a single id.
     Each request gives one row per matching offers row.  A short list of ids
     is also pushed into the offers scan as a filter.
     """
+    if isinstance(requested, str):
+        requested = [requested]
     if isinstance(requested, DataFrame):
         requests = requested.select(F.col("offer_id").cast("string").alias("offer_id"))
     else:

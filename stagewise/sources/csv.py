@@ -69,9 +69,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export back under a fixed schema."""
-    raw = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, lenient: bool = False
+) -> DataFrame:
+    """Read a CSV export back under a fixed schema.
+
+    A field that does not parse as its type fails the read.  ``lenient``
+    turns such fields into NULL instead; it lowers counts built on them, so
+    it is opt-in.
+    """
+    options = dict(_READ_OPTIONS, mode="PERMISSIVE") if lenient else _READ_OPTIONS
+    raw = spark.read.schema(schema).options(**options).csv(path)
     cols = []
     for field in schema.fields:
         c = F.col(f"`{field.name}`")

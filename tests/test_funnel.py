@@ -33,6 +33,7 @@ def test_stage_counts(four_offers):
 def test_offer_count(spark, four_offers):
     assert tuple(funnel.offer_count(four_offers).first()) == (4, True)
     assert tuple(funnel.offer_count(table(spark, "offers", [])).first()) == (0, False)
+    assert funnel.has_offers(four_offers) and not funnel.has_offers(table(spark, "offers", []))
 
 
 def test_rates(four_offers):

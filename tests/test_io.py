@@ -48,8 +48,10 @@ def test_csv_rejects_malformed_time(spark):
         "header", "true"
     ).csv(path)
     schema = "offer_id string, created_timestamp timestamp_ntz"
+    fixed = spark.createDataFrame([], schema).schema
     with pytest.raises(Exception):
-        read_csv(spark, path, spark.createDataFrame([], schema).schema).collect()
+        read_csv(spark, path, fixed).collect()
+    assert [tuple(r) for r in read_csv(spark, path, fixed, lenient=True).collect()] == [("o1", None)]
 
 
 def test_store_replaces_never_appends(spark, data_root):

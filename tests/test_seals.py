@@ -39,6 +39,7 @@ def test_lookup_by_id_reports_not_found(spark):
         (r.offer_id, r.status) for r in seals.verify_offer_ids(offers, ["o1", "o2", "zz"]).collect()
     )
     assert got == [("o1", "VERIFIED"), ("o2", "UNSIGNED"), ("zz", "NOT_FOUND")]
+    assert [r.status for r in seals.verify_offer_ids(offers, "o1").collect()] == ["VERIFIED"]
     requested = spark.createDataFrame([("o1",), ("o1",), ("nope",)], "offer_id string")
     rows = seals.verify_offer_ids(offers, requested).collect()
     assert sorted(r.status for r in rows) == ["NOT_FOUND", "VERIFIED", "VERIFIED"]
