@@ -27,37 +27,60 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id=<id>``, replacing an earlier attempt."""
+def _replace_batch(df: DataFrame, path: str, batch_id: int, by_arrival: bool = False) -> None:
+    """Write one micro-batch's rows under ``batch_id=<id>``, replacing an earlier attempt.
+
+    ``by_arrival`` puts the arrival day first in the folder layout, so
+    readers can prune by day.  A replayed batch rewrites exactly the
+    partitions it wrote before, because its input and output are the same.
+    """
+    partitions = _ARRIVAL_PARTITIONS if by_arrival else ("batch_id",)
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
 
-def _ensure_table(spark: SparkSession, path: str, schema_ddl: str) -> None:
-    """Create an empty batch-partitioned table at ``path`` unless one is already there."""
-    empty = spark.createDataFrame([], f"{schema_ddl}, batch_id long")
-    empty.write.mode("append").partitionBy("batch_id").parquet(path)
+def _ensure_table(
+    spark: SparkSession, path: str, schema_ddl: str, partitions: tuple[str, ...] = ("batch_id",)
+) -> None:
+    """Create an empty partitioned table at ``path`` unless one is already there."""
+    extra = "".join(
+        f", {p} {'date' if p == 'arrival_day' else 'long'}" for p in partitions
+    )
+    empty = spark.createDataFrame([], f"{schema_ddl}{extra}")
+    empty.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 _EVENTS_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in OFFER_EVENTS_SCHEMA.fields)
 _LATEST_DDL = "offer_id string, last_event_time timestamp_ntz"
 
 
+_ARRIVAL_PARTITIONS = ("arrival_day", "batch_id")
+
+
 def _read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """A batch-partitioned table, readable even before its first batch lands."""
     return spark.read.schema(f"{schema_ddl}, batch_id long").parquet(path)
 
 
+def _read_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Ingested events, partitioned by arrival day and micro-batch."""
+    return spark.read.schema(f"{_EVENTS_DDL}, arrival_day date, batch_id long").parquet(path)
+
+
 # Ingest -------------------------------------------------------------------------------
 
 
 def start_event_ingest(
-    stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    redelivery_days: int | None = None,
 ) -> StreamingQuery:
     """Keep the first arrival of every event; events without a time go to quarantine.
 
@@ -65,19 +88,23 @@ def start_event_ingest(
     ``ingested_at``.  Within a micro-batch that copy is chosen by an
     aggregate; it is then written only if no earlier batch stored a copy
     that arrived at the same time or before.  Kept rows go to
-    ``out_dir/events`` and timeless ones to ``out_dir/quarantine``, as one
-    partition per micro-batch.
+    ``out_dir/events`` and timeless ones to ``out_dir/quarantine``,
+    partitioned by arrival day and micro-batch.
 
     The lookup of stored copies reads only the id and arrival columns and
-    keeps the rows whose id occurs in the batch (a semi-join, which adaptive
-    execution broadcasts when the batch's ids are small), so the stored
-    tables are never shuffled.
+    keeps the ids that occur in the batch (a semi-join, which adaptive
+    execution broadcasts when the batch's ids are few), so the stored rows
+    are never shuffled.  By default it reads every arrival day, which is
+    exact for copies delivered any time later.  ``redelivery_days`` bounds
+    how long after its first arrival a copy can come again: the lookup then
+    reads only the arrival days from that many days before the batch's
+    earliest arrival, so its cost stops growing with the history.
     """
     spark = stream.sparkSession
     work_root(spark)
     events_path, quarantine_path = f"{out_dir}/events", f"{out_dir}/quarantine"
-    _ensure_table(spark, events_path, _EVENTS_DDL)
-    _ensure_table(spark, quarantine_path, _EVENTS_DDL)
+    _ensure_table(spark, events_path, _EVENTS_DDL, _ARRIVAL_PARTITIONS)
+    _ensure_table(spark, quarantine_path, _EVENTS_DDL, _ARRIVAL_PARTITIONS)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -85,24 +112,38 @@ def start_event_ingest(
             batch.groupBy("event_id")
             .agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("ingested_at")).alias("row"))
             .select("row.*")
-        )
+        ).persist()
         stored = (
-            _read_batches(session, events_path, _EVENTS_DDL)
-            .unionByName(_read_batches(session, quarantine_path, _EVENTS_DDL))
+            _read_arrivals(session, events_path)
+            .unionByName(_read_arrivals(session, quarantine_path))
             .where(F.col("batch_id") < batch_id)
-            .select("event_id", F.col("ingested_at").alias("stored_at"))
+        )
+        if redelivery_days is not None:
+            earliest_day = first.agg(F.min(F.to_date("ingested_at"))).first()[0]
+            if earliest_day is not None:
+                stored = stored.where(
+                    F.col("arrival_day")
+                    >= F.date_sub(F.lit(earliest_day.isoformat()).cast("date"), redelivery_days)
+                )
+        earlier = (
+            stored.select("event_id", F.col("ingested_at").alias("stored_at"))
             .join(first.select("event_id"), "event_id", "left_semi")
             .groupBy("event_id")
             .agg(F.min("stored_at").alias("stored_at"))
         )
-        earliest = first.join(stored, "event_id", "left").where(
-            F.col("stored_at").isNull() | (F.col("ingested_at") < F.col("stored_at"))
-        ).select(*EVENT_COLUMNS)
-        # A reliable checkpoint computes the batch once for both outputs and,
-        # unlike a cache, is not re-planned when the outputs it read change.
-        fresh = earliest.checkpoint(eager=True)
-        _replace_batch(fresh.where(F.col("timestamp").isNotNull()), events_path, batch_id)
-        _replace_batch(fresh.where(F.col("timestamp").isNull()), quarantine_path, batch_id)
+        fresh = (
+            first.join(earlier, "event_id", "left")
+            .where(F.col("stored_at").isNull() | (F.col("ingested_at") < F.col("stored_at")))
+            .select(*EVENT_COLUMNS)
+            .withColumn("arrival_day", F.to_date("ingested_at"))
+            .checkpoint(eager=True)
+        )
+        # ``fresh`` reads the outputs it is about to extend, so it is cut off
+        # by a reliable checkpoint: a cached plan would be re-planned when
+        # those outputs change.  ``first`` reads only the batch and is cached.
+        _replace_batch(fresh.where(F.col("timestamp").isNotNull()), events_path, batch_id, True)
+        _replace_batch(fresh.where(F.col("timestamp").isNull()), quarantine_path, batch_id, True)
+        first.unpersist()
 
     writer = stream.select(*EVENT_COLUMNS).writeStream.foreachBatch(ingest)
     return _start(writer, checkpoint, trigger)
@@ -114,8 +155,8 @@ def _first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
     When files land in arrival order every id is stored once; a copy that
     arrived earlier but landed later supersedes the one stored before it.
     """
-    stored = _read_batches(spark, f"{out_dir}/events", _EVENTS_DDL).unionByName(
-        _read_batches(spark, f"{out_dir}/quarantine", _EVENTS_DDL)
+    stored = _read_arrivals(spark, f"{out_dir}/events").unionByName(
+        _read_arrivals(spark, f"{out_dir}/quarantine")
     )
     return (
         stored.groupBy("event_id")

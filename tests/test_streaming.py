@@ -72,6 +72,16 @@ def test_ingest_resumes_and_replays_without_loss_or_repeats(spark, landing):
     assert len({r.event_id for r in kept} & {r.event_id for r in quarantined}) == 0
 
 
+def test_ingest_with_a_redelivery_bound(spark, landing):
+    source, folder, land, n = landing
+    land(n)
+    out = new_run_dir(spark, "ingest_bounded")
+    _run(jobs.start_event_ingest, _stream(spark, folder), out, f"{out}/_c", ONCE, 30)
+    kept = jobs.read_ingested_events(spark, out).collect()
+    expected = duck(source).sql(runs_sql.STREAM_EVENT_INGEST_SQL).fetchall()
+    assert bag(kept) == bag(expected)
+
+
 def test_freshness_monitor(spark, landing):
     source, folder, land, n = landing
     land(n)
