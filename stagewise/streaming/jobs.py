@@ -30,11 +30,15 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 def _replace_batch(df: DataFrame, path: str, batch_id: int, by_arrival: bool = False) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>``, replacing an earlier attempt.
 
-    ``by_arrival`` puts the arrival day first in the folder layout, so
-    readers can prune by day.  A replayed batch rewrites exactly the
+    ``by_arrival`` puts the arrival month first in the folder layout, so
+    readers can prune by month.  A replayed batch rewrites exactly the
     partitions it wrote before, because its input and output are the same.
     """
     partitions = _ARRIVAL_PARTITIONS if by_arrival else ("batch_id",)
+    if by_arrival:
+        # One file per arrival month and batch; adaptive execution still
+        # splits a month too large for one task.
+        df = df.hint("rebalance", "arrival_month")
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -49,7 +53,7 @@ def _ensure_table(
 ) -> None:
     """Create an empty partitioned table at ``path`` unless one is already there."""
     extra = "".join(
-        f", {p} {'date' if p == 'arrival_day' else 'long'}" for p in partitions
+        f", {p} {'date' if p == 'arrival_month' else 'long'}" for p in partitions
     )
     empty = spark.createDataFrame([], f"{schema_ddl}{extra}")
     empty.write.mode("append").partitionBy(*partitions).parquet(path)
@@ -59,7 +63,7 @@ _EVENTS_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in OFFER
 _LATEST_DDL = "offer_id string, last_event_time timestamp_ntz"
 
 
-_ARRIVAL_PARTITIONS = ("arrival_day", "batch_id")
+_ARRIVAL_PARTITIONS = ("arrival_month", "batch_id")
 
 
 def _read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
@@ -69,7 +73,7 @@ def _read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
 
 def _read_arrivals(spark: SparkSession, path: str) -> DataFrame:
     """Ingested events, partitioned by arrival day and micro-batch."""
-    return spark.read.schema(f"{_EVENTS_DDL}, arrival_day date, batch_id long").parquet(path)
+    return spark.read.schema(f"{_EVENTS_DDL}, arrival_month date, batch_id long").parquet(path)
 
 
 # Ingest -------------------------------------------------------------------------------
@@ -89,7 +93,7 @@ def start_event_ingest(
     aggregate; it is then written only if no earlier batch stored a copy
     that arrived at the same time or before.  Kept rows go to
     ``out_dir/events`` and timeless ones to ``out_dir/quarantine``,
-    partitioned by arrival day and micro-batch.
+    partitioned by arrival month and micro-batch.
 
     The lookup of stored copies reads only the id and arrival columns and
     keeps the ids that occur in the batch (a semi-join, which adaptive
@@ -97,8 +101,8 @@ def start_event_ingest(
     are never shuffled.  By default it reads every arrival day, which is
     exact for copies delivered any time later.  ``redelivery_days`` bounds
     how long after its first arrival a copy can come again: the lookup then
-    reads only the arrival days from that many days before the batch's
-    earliest arrival, so its cost stops growing with the history.
+    reads only the arrival months reaching back that many days before the
+    batch's earliest arrival, so its cost stops growing with the history.
     """
     spark = stream.sparkSession
     work_root(spark)
@@ -121,9 +125,10 @@ def start_event_ingest(
         if redelivery_days is not None:
             earliest_day = first.agg(F.min(F.to_date("ingested_at"))).first()[0]
             if earliest_day is not None:
+                since = F.date_sub(F.lit(earliest_day.isoformat()).cast("date"), redelivery_days)
                 stored = stored.where(
-                    F.col("arrival_day")
-                    >= F.date_sub(F.lit(earliest_day.isoformat()).cast("date"), redelivery_days)
+                    (F.col("arrival_month") >= F.trunc(since, "month"))
+                    & (F.col("ingested_at") >= since.cast("timestamp_ntz"))
                 )
         earlier = (
             stored.select("event_id", F.col("ingested_at").alias("stored_at"))
@@ -135,7 +140,7 @@ def start_event_ingest(
             first.join(earlier, "event_id", "left")
             .where(F.col("stored_at").isNull() | (F.col("ingested_at") < F.col("stored_at")))
             .select(*EVENT_COLUMNS)
-            .withColumn("arrival_day", F.to_date("ingested_at"))
+            .withColumn("arrival_month", F.trunc(F.to_date("ingested_at"), "month"))
             .checkpoint(eager=True)
         )
         # ``fresh`` reads the outputs it is about to extend, so it is cut off
