@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stagewise.functions.calendar import micros_between
+from stagewise.functions.calendar import as_utc_instant, micros_between
 from stagewise.operators.quality import event_totals, freshness_from_totals
 from stagewise.schemas import LIFECYCLE_EVENTS, OFFER_EVENTS_SCHEMA
 from stagewise.session import work_root
@@ -242,11 +242,22 @@ def start_daily_event_counts(
     checkpoint: str,
     lateness_hours: float = 48,
     trigger: dict | None = None,
+    state_hours: float | None = None,
 ) -> StreamingQuery:
     """Distinct events per event day and name, leaving out rows that arrived too late.
 
     A row counts when its time is set and it arrived at most
     ``lateness_hours`` after it; a repeated delivery counts once.
+
+    By default every counted event id stays in the deduplication state, so
+    the counts are exact whatever the delivery pattern.  ``state_hours``
+    bounds that state: an id is forgotten once arrivals have moved that many
+    hours past its first arrival (a watermark on ``ingested_at``).  The
+    counts stay exact as long as files land in arrival order, give or take
+    ``state_hours`` (rows landing further behind the newest arrival are
+    dropped as late), and no event is dated more than
+    ``state_hours - lateness_hours`` after it first arrives, because every
+    counted copy then arrives within ``state_hours`` of the first.
     """
     spark = stream.sparkSession
     on_time = stream.where(
@@ -256,12 +267,19 @@ def start_daily_event_counts(
             <= F.lit(float(lateness_hours) * 3_600_000_000)
         )
     )
-    counts = (
-        on_time.select(F.to_date("timestamp").alias("day"), "event_name", "event_id")
-        .dropDuplicates(["day", "event_name", "event_id"])
-        .groupBy("day", "event_name")
-        .agg(F.count(F.lit(1)).alias("events"))
+    keyed = on_time.select(
+        F.to_date("timestamp").alias("day"), "event_name", "event_id", "ingested_at"
     )
+    keys = ["day", "event_name", "event_id"]
+    if state_hours is None:
+        distinct = keyed.dropDuplicates(keys)
+    else:
+        distinct = (
+            keyed.withColumn("arrived", as_utc_instant(F.col("ingested_at")))
+            .withWatermark("arrived", f"{int(float(state_hours) * 3600)} seconds")
+            .dropDuplicatesWithinWatermark(keys)
+        )
+    counts = distinct.groupBy("day", "event_name").agg(F.count(F.lit(1)).alias("events"))
     spark.createDataFrame([], "day date, event_name string, events bigint").write.mode(
         "ignore"
     ).parquet(out_path)

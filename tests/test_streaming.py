@@ -17,12 +17,11 @@ ONCE = {"availableNow": True}
 CLOCK = "2026-07-10 00:00:00"
 
 
-@pytest.fixture(scope="module")
-def landing(spark, data_root, tmp_path_factory):
-    """The odd event log cut into four files, landed in arrival order by ``land(n)``."""
-    source = f"{data_root}/odd"
+def _landing(data_root, tmp_path_factory, name):
+    """An event log cut into four files, landed in file order by ``land(n)``."""
+    source = f"{data_root}/{name}"
     log = pq.read_table(f"{source}/offer_events.parquet")
-    folder = tmp_path_factory.mktemp("landing")
+    folder = tmp_path_factory.mktemp(f"landing-{name}")
     step = -(-log.num_rows // 4)
     chunks = [log.slice(i, step) for i in range(0, log.num_rows, step)]
 
@@ -35,6 +34,18 @@ def landing(spark, data_root, tmp_path_factory):
     return source, str(folder), land, len(chunks)
 
 
+@pytest.fixture(scope="module")
+def landing(data_root, tmp_path_factory):
+    """The odd log: repeated rows and keys, and files landing out of arrival order."""
+    return _landing(data_root, tmp_path_factory, "odd")
+
+
+@pytest.fixture(scope="module")
+def ordered_landing(data_root, tmp_path_factory):
+    """A log that lands in arrival order."""
+    return _landing(data_root, tmp_path_factory, "sf0.01")
+
+
 def _run(start, *args):
     query = start(*args)
     query.awaitTermination()
@@ -107,6 +118,17 @@ def test_running_counts_resume(spark, landing):
     )
 
 
+def test_daily_counts_with_bounded_state(spark, ordered_landing):
+    source, folder, land, n = ordered_landing
+    land(n)
+    out = new_run_dir(spark, "bounded_counts")
+    # this log lands in arrival order and dates no event weeks after it arrives
+    _run(jobs.start_daily_event_counts, _stream(spark, folder), f"{out}/d", f"{out}/dc", 48,
+         ONCE, 24 * 30)
+    expected = duck(source).sql(runs_sql.STREAM_DAILY_EVENT_COUNTS_SQL).fetchall()
+    assert bag(jobs.read_parquet(spark, f"{out}/d").collect()) == bag(expected)
+
+
 def test_orphan_alerts_and_upserts(spark, landing):
     source, folder, land, n = landing
     land(n)
