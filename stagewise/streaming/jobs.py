@@ -18,6 +18,10 @@ from stagewise.schemas import LIFECYCLE_EVENTS, OFFER_EVENTS_SCHEMA
 from stagewise.session import work_root
 
 EVENT_COLUMNS = OFFER_EVENTS_SCHEMA.fieldNames()
+_EVENTS_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in OFFER_EVENTS_SCHEMA.fields)
+_LATEST_DDL = "offer_id string, last_event_time timestamp_ntz"
+# Ingested events are stored by arrival month, then micro-batch.
+_ARRIVAL_PARTITIONS = ("arrival_month", "batch_id")
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -59,20 +63,13 @@ def _ensure_table(
     empty.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
-_EVENTS_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in OFFER_EVENTS_SCHEMA.fields)
-_LATEST_DDL = "offer_id string, last_event_time timestamp_ntz"
-
-
-_ARRIVAL_PARTITIONS = ("arrival_month", "batch_id")
-
-
 def _read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """A batch-partitioned table, readable even before its first batch lands."""
     return spark.read.schema(f"{schema_ddl}, batch_id long").parquet(path)
 
 
 def _read_arrivals(spark: SparkSession, path: str) -> DataFrame:
-    """Ingested events, partitioned by arrival day and micro-batch."""
+    """Ingested events, partitioned by arrival month and micro-batch."""
     return spark.read.schema(f"{_EVENTS_DDL}, arrival_month date, batch_id long").parquet(path)
 
 
@@ -98,7 +95,7 @@ def start_event_ingest(
     The lookup of stored copies reads only the id and arrival columns and
     keeps the ids that occur in the batch (a semi-join, which adaptive
     execution broadcasts when the batch's ids are few), so the stored rows
-    are never shuffled.  By default it reads every arrival day, which is
+    are never shuffled.  By default it reads every arrival month, which is
     exact for copies delivered any time later.  ``redelivery_days`` bounds
     how long after its first arrival a copy can come again: the lookup then
     reads only the arrival months reaching back that many days before the
