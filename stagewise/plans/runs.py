@@ -25,6 +25,7 @@ from stagewise.operators import (
     quality,
     reports,
     seals,
+    timeline,
 )
 from stagewise.plans import exports, quarantine, scheduling, validation
 from stagewise.schemas import OFFERS_SCHEMA
@@ -166,6 +167,10 @@ def acceptance_to_interview_hours(spark: SparkSession, data_dir: str) -> DataFra
     return interviews.acceptance_to_interview_hours(t.offers, t.interviews)
 
 
+def candidate_offer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.candidate_offer_timeline(_tables(spark, data_dir).offers)
+
+
 def upcoming_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return interviews.upcoming_interviews(t.candidates, t.interviews)

@@ -17,6 +17,7 @@ from stagewise.operators import (
     quality_sql,
     reports_sql,
     seals_sql,
+    timeline_sql,
 )
 from stagewise.plans import runs, runs_sql
 from tests.conftest import bag, duck
@@ -48,6 +49,7 @@ CASES = {
         runs.acceptance_to_interview_hours,
         interviews_sql.ACCEPTANCE_TO_INTERVIEW_HOURS_SQL,
     ),
+    "candidate_offer_timeline": (runs.candidate_offer_timeline, timeline_sql.CANDIDATE_OFFER_TIMELINE_SQL),
     "overdue_scheduled_interviews": (runs.overdue_scheduled_interviews, interviews_sql.OVERDUE_SCHEDULED_INTERVIEWS_SQL),
     "orphan_interviews": (runs.orphan_interviews, interviews_sql.ORPHAN_INTERVIEWS_SQL),
     "weekly_interview_status": (runs.weekly_interview_status, interviews_sql.WEEKLY_INTERVIEW_STATUS_SQL),

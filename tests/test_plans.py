@@ -29,7 +29,7 @@ BATCH_JOBS = [
     "daily_event_volume", "top_event_offers", "event_offer_mismatches", "verify_offers",
     "verify_offer_ids", "sample_sealed_offer", "verification_counts",
     "tampered_offer_contacts", "seal_offers", "derive_offer_status", "offer_event_log",
-    "ingest_lag_quantiles", "acceptance_to_interview_hours",
+    "ingest_lag_quantiles", "acceptance_to_interview_hours", "candidate_offer_timeline",
 ]
 
 
@@ -94,7 +94,8 @@ def test_people_funnel_is_bounded_by_rows(spark, small):
 
 @pytest.mark.parametrize(
     "name", ["funnel_dropoff", "weekly_cohort_funnel", "constraint_audit", "verify_offers",
-             "event_offer_mismatches", "stage_delay_by_cohort_week", "copied_offers"]
+             "event_offer_mismatches", "stage_delay_by_cohort_week", "copied_offers",
+             "candidate_offer_timeline"]
 )
 def test_results_do_not_depend_on_partitions_or_zone(spark, data_root, name):
     folder = f"{data_root}/odd"
@@ -108,3 +109,12 @@ def test_results_do_not_depend_on_partitions_or_zone(spark, data_root, name):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert base == other
+
+
+def test_timeline_never_shuffles_by_candidate_alone(spark, small):
+    text = plan_text(runs.candidate_offer_timeline(spark, small))
+    exchanges = [line for line in text.splitlines() if line.startswith("Arguments: ") and "partitioning(" in line]
+    # The rows move only by range on the whole sort key, then by slice number.
+    assert any("rangepartitioning(candidate_id" in line and "offer_id" in line for line in exchanges)
+    assert not [line for line in exchanges if "hashpartitioning(candidate_id" in line]
+    assert "BroadcastHashJoin" in text
