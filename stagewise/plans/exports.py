@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from stagewise.operators.offers_view import (
@@ -22,7 +21,7 @@ from stagewise.operators.funnel import RATE_DEFINITIONS
 from stagewise.operators.interviews import KPI_COLUMNS
 from stagewise.operators.reports import dashboard_summary
 from stagewise.schemas import TABLE_SCHEMAS
-from stagewise.sources.csv import write_csv
+from stagewise.sources.csv import write_csv, write_csv_rows
 
 EXPORTED_TABLES = ("candidates", "offers", "offer_events")
 ACCEPTANCE_REPORT_LIMIT = 100_000
@@ -50,12 +49,6 @@ DASHBOARD_SCHEMA = T.StructType(
 )
 
 
-def _write_counted(df: DataFrame, path: str, single_file: bool = False) -> int:
-    seen = Observation()
-    write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, single_file)
-    return int(seen.get.get("rows", 0))
-
-
 def export_tables_csv(tables, out_dir: str, names: tuple[str, ...] = EXPORTED_TABLES) -> DataFrame:
     """Write candidates, offers and offer_events (not interviews) as CSV with a header.
 
@@ -72,7 +65,7 @@ def export_tables_csv(tables, out_dir: str, names: tuple[str, ...] = EXPORTED_TA
 
     def export(name: str) -> tuple[str, int]:
         frame = source(name).select(*TABLE_SCHEMAS[name].fieldNames())
-        return name, _write_counted(frame, f"{out_dir}/{name}")
+        return name, write_csv_rows(frame, f"{out_dir}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         written = list(pool.map(export, names))

@@ -1,30 +1,31 @@
 """CSV exports that read back to the same rows.
 
-Strings are written as they are: a field holding a comma, a quote or a line
-break is quoted, with inner quotes doubled, and outer white space is kept.  A NULL is
-an empty field and an empty string is ``""``.  Times are written
-``YYYY-MM-DDTHH:MM:SS`` plus ``.ffffff`` only when they have a fraction.
-Reading uses the table's fixed schema and fails on a malformed time.
+Each row is formatted into one CSV line by column expressions and written
+as text, so the quoting rule is our own rather than a writer default: a
+string that contains a comma, a double quote or a line break, or has outer
+white space, is enclosed in double quotes with inner quotes doubled, and
+keeps its spaces.  A NULL is an empty field and an empty string is ``""``.
+Times are written ``YYYY-MM-DDTHH:MM:SS`` plus ``.ffffff`` only when they
+have a fraction.  Every part file starts with the header line, as Spark's
+CSV reader expects.  Reading uses the table's fixed schema and fails on a
+malformed time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagewise.functions.calendar import timestamp_text
 
-_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-}
+# Quote a field when it is empty, holds a quote, comma or line break, or
+# starts or ends with white space (any Unicode white space).
+_NEEDS_QUOTES = r'(?U)^$|[",\r\n]|^\s|\s$'
+# monotonically_increasing_id keeps a row's place within its partition in
+# the low 33 bits; place 0 is the first line of the part file.
+_ROW_IN_PART_MASK = (1 << 33) - 1
+_TEXT_OPTIONS = {"lineSep": "\n", "maxRecordsPerFile": "0"}
 
 # A quoted empty field ("") is read as this mark and turned back into an
 # empty string, so that it stays apart from NULL, which is an empty field.
@@ -45,27 +46,62 @@ _READ_OPTIONS = {
 }
 
 
-def _as_text(df: DataFrame) -> DataFrame:
-    """Times become their text form so that no writer default adds or drops a fraction."""
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
-            c = timestamp_text(c.cast("timestamp_ntz"))
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+def quote_field(text: Column) -> Column:
+    """A string field as CSV text: quoted, inner quotes doubled, when the rule asks for it."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as CSV with a header, replacing an earlier export at ``path``.
+def _quote_name(name: str) -> str:
+    needs = name == "" or any(ch in name for ch in ',"\r\n') or name != name.strip()
+    return '"' + name.replace('"', '""') + '"' if needs else name
+
+
+def _field_text(field: T.StructField) -> Column:
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
+        text = timestamp_text(c.cast("timestamp_ntz"))
+    elif isinstance(field.dataType, T.StringType):
+        text = quote_field(c)
+    else:
+        text = c.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
+def csv_header(df: DataFrame) -> str:
+    return ",".join(_quote_name(f.name) for f in df.schema.fields)
+
+
+def csv_lines(df: DataFrame) -> DataFrame:
+    """One ``value`` column with each row as a CSV line; each partition's first line carries the header."""
+    body = F.concat_ws(",", *[_field_text(f) for f in df.schema.fields])
+    first_in_part = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PART_MASK)) == 0
+    line = F.when(first_in_part, F.concat(F.lit(csv_header(df) + "\n"), body)).otherwise(body)
+    return df.select(line.alias("value"))
+
+
+def write_csv_rows(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """Write ``df`` as CSV with a header, replacing an earlier export at ``path``; return the rows written.
 
     ``single_file`` gathers the rows into one part file; use it only for
-    outputs of bounded size such as a one-row summary.
+    outputs of bounded size such as a one-row summary.  Rows are counted
+    while they are written.  An empty input still gets its header line.
     """
-    out = _as_text(df)
+    seen = Observation()
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+        counted = counted.coalesce(1)
+    csv_lines(counted).write.mode("overwrite").options(**_TEXT_OPTIONS).text(path)
+    rows = int(seen.get.get("rows", 0))
+    if rows == 0:
+        header = df.sparkSession.createDataFrame([(csv_header(df),)], "value string")
+        header.coalesce(1).write.mode("append").options(**_TEXT_OPTIONS).text(path)
+    return rows
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write ``df`` as CSV with a header, replacing an earlier export at ``path``; return ``path``."""
+    write_csv_rows(df, path, single_file)
     return path
 
 

@@ -30,6 +30,41 @@ def test_csv_round_trip_keeps_every_string(spark):
     assert bag(back.collect()) == bag(df.collect())
 
 
+def test_csv_quotes_by_the_rule_and_heads_every_part(spark):
+    # made-up values for the test: outer spaces, commas, quotes, tabs, line breaks, empty text
+    rows = [
+        offer(" o1", 'c,"1"', "Accepted ", None, "2026-01-01T00:00:00.430125"),
+        offer("o2\n", "漢字 é", "", "h", T0, T0),
+        offer("o3", None, "\tSent", None, None),
+    ]
+    header = (
+        "offer_id,candidate_id,offer_status,offer_hash,created_timestamp,sent_timestamp,"
+        "viewed_timestamp,signed_timestamp,accepted_timestamp"
+    )
+    expected = [
+        '" o1","c,""1""","Accepted ",,2026-01-01T00:00:00.430125,,,,',
+        '"o2\n",漢字 é,"",h,2026-01-01T00:00:00,2026-01-01T00:00:00,,,',
+        'o3,,"\tSent",,,,,,',
+    ]
+    one = write_csv(table(spark, "offers", rows), new_run_dir(spark, "csv_one"), single_file=True)
+    files = [r.value for r in spark.read.text(one, wholetext=True).collect()]
+    assert files == ["\n".join([header, *expected]) + "\n"]
+    # One row per partition: every part file opens with the header.
+    spread = table(spark, "offers", rows).repartition(3)
+    many = write_csv(spread, new_run_dir(spark, "csv_many"))
+    files = [r.value for r in spark.read.text(many, wholetext=True).collect()]
+    assert len(files) > 1 and all(f.startswith(header + "\n") for f in files)
+    assert sorted(f[len(header) + 1:] for f in files) == sorted(e + "\n" for e in expected)
+    assert bag(read_csv(spark, many, OFFERS_SCHEMA).collect()) == bag(spread.collect())
+
+
+def test_csv_of_no_rows_is_a_header(spark):
+    path = write_csv(table(spark, "offers", []), new_run_dir(spark, "csv_empty"))
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert lines == [",".join(OFFERS_SCHEMA.fieldNames())]
+    assert read_csv(spark, path, OFFERS_SCHEMA).count() == 0
+
+
 def test_csv_times_without_fraction_have_none(spark):
     df = table(spark, "offers", [offer("o1", "c1", "Sent", None, "2026-01-01T00:00:07")])
     path = write_csv(df, new_run_dir(spark, "csv_text"))
