@@ -62,7 +62,7 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def timestamp_text(ts: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS``, with ``.ffffff`` only when the time has a fraction of a second."""
-    base = F.regexp_replace(F.substring(ts.cast("string"), 1, 19), " ", "T")
+    base = F.replace(F.substring(ts.cast("string"), 1, 19), F.lit(" "), F.lit("T"))
     fraction = F.pmod(
         (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long"), F.lit(1_000_000)
     )

@@ -19,9 +19,17 @@ from pyspark.sql import types as T
 
 from stagewise.functions.calendar import timestamp_text
 
-# Quote a field when it is empty, holds a quote, comma or line break, or
-# starts or ends with white space (any Unicode white space).
-_NEEDS_QUOTES = r'(?U)^$|[",\r\n]|^\s|\s$'
+# Characters that force quoting anywhere in a field.
+_QUOTE_TRIGGERS = (",", '"', "\n", "\r")
+# Unicode White_Space: tab to carriage return, space, next line, no-break
+# space, ogham space, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+# A field that starts or ends with one of these is quoted.
+_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # monotonically_increasing_id keeps a row's place within its partition in
 # the low 33 bits; place 0 is the first line of the part file.
 _ROW_IN_PART_MASK = (1 << 33) - 1
@@ -49,11 +57,20 @@ _READ_OPTIONS = {
 def quote_field(text: Column) -> Column:
     """A string field as CSV text: quoted, inner quotes doubled, when the rule asks for it."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+    # Byte-level checks only: a regular expression would decode every value.
+    white = list(_WHITE_SPACE)
+    needs = (
+        (text == F.lit(""))
+        | F.substring(text, 1, 1).isin(white)
+        | F.substring(text, -1, 1).isin(white)
+    )
+    for ch in _QUOTE_TRIGGERS:
+        needs = needs | text.contains(ch)
+    return F.when(needs, quoted).otherwise(text)
 
 
 def _quote_name(name: str) -> str:
-    needs = name == "" or any(ch in name for ch in ',"\r\n') or name != name.strip()
+    needs = name == "" or any(ch in name for ch in _QUOTE_TRIGGERS) or name != name.strip(_WHITE_SPACE)
     return '"' + name.replace('"', '""') + '"' if needs else name
 
 
@@ -76,8 +93,10 @@ def csv_lines(df: DataFrame) -> DataFrame:
     """One ``value`` column with each row as a CSV line; each partition's first line carries the header."""
     body = F.concat_ws(",", *[_field_text(f) for f in df.schema.fields])
     first_in_part = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PART_MASK)) == 0
-    line = F.when(first_in_part, F.concat(F.lit(csv_header(df) + "\n"), body)).otherwise(body)
-    return df.select(line.alias("value"))
+    # The line is named once: in both branches of a condition the generated
+    # code for it would be emitted twice and lose its fast path.
+    header = F.when(first_in_part, F.lit(csv_header(df) + "\n")).otherwise(F.lit(""))
+    return df.select(F.concat(header, body).alias("value"))
 
 
 def write_csv_rows(df: DataFrame, path: str, single_file: bool = False) -> int:
