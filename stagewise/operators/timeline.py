@@ -130,3 +130,25 @@ def candidate_offer_timeline(offers: DataFrame, partitions: int | None = None) -
             "hours_since_previous_offer"
         ),
     )
+
+
+REISSUE_HOURS = 72
+
+
+def offer_reissue_gaps(offers: DataFrame, within_hours: float = REISSUE_HOURS) -> DataFrame:
+    """Offers created at most ``within_hours`` after the same candidate's previous offer.
+
+    A quick second offer usually means the first was withdrawn and issued
+    again; ``copied_offers`` only catches copies with the same creation
+    time and seal.  A repeated row of the same offer id is a stored
+    duplicate, not a re-issue, and is left out, as are offers without a
+    creation time or without an earlier offer.
+    """
+    if within_hours is None or within_hours < 0:
+        raise ValueError(f"within_hours must be a non-negative number, got {within_hours!r}")
+    gaps = candidate_offer_timeline(offers)
+    hours = F.col("hours_since_previous_offer")
+    return gaps.where(
+        hours.between(F.lit(0.0), F.lit(float(within_hours)))
+        & ~F.col("previous_offer_id").eqNullSafe(F.col("offer_id"))
+    )

@@ -13,3 +13,9 @@ WHERE candidate_id IS NOT NULL
 WINDOW w AS (PARTITION BY candidate_id
              ORDER BY created_timestamp ASC NULLS LAST, offer_id ASC NULLS LAST)
 """
+
+OFFER_REISSUE_GAPS_SQL = f"""
+SELECT * FROM ({CANDIDATE_OFFER_TIMELINE_SQL}) t
+WHERE hours_since_previous_offer BETWEEN 0.0 AND 72.0
+  AND previous_offer_id IS DISTINCT FROM offer_id
+"""

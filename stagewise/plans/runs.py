@@ -171,6 +171,10 @@ def candidate_offer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.candidate_offer_timeline(_tables(spark, data_dir).offers)
 
 
+def offer_reissue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.offer_reissue_gaps(_tables(spark, data_dir).offers)
+
+
 def upcoming_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return interviews.upcoming_interviews(t.candidates, t.interviews)

@@ -91,3 +91,24 @@ def test_timeline_first_offers_and_gaps(spark):
 def test_timeline_on_an_empty_table(spark):
     got = timeline.candidate_offer_timeline(table(spark, "offers", []), 4)
     assert got.collect() == []
+
+
+def test_reissue_gaps_keep_quick_second_offers_only(spark):
+    rows = [
+        offer("a1", "c1", "Expired", None, "2026-03-01T09:00:00"),
+        offer("a2", "c1", "Sent", None, "2026-03-03T09:00:00"),  # 48 hours later
+        offer("a3", "c1", "Sent", None, "2026-03-10T09:00:00"),  # a week later
+        offer("b1", "c2", "Sent", None, "2026-03-01T09:00:00"),
+        offer("b1", "c2", "Sent", None, "2026-03-01T09:00:00"),  # stored twice
+        offer("b2", "c2", "Sent", None, "2026-03-04T09:00:00"),  # exactly 72 hours
+        offer("d1", "c3", "Sent", None, None),
+        offer("d2", "c3", "Sent", None, None),
+    ]
+    got = timeline.offer_reissue_gaps(table(spark, "offers", rows)).collect()
+    assert sorted((r.offer_id, r.previous_offer_id, r.hours_since_previous_offer) for r in got) == [
+        ("a2", "a1", 48.0),
+        ("b2", "b1", 72.0),
+    ]
+    assert [r.offer_id for r in timeline.offer_reissue_gaps(table(spark, "offers", rows), 24).collect()] == []
+    with pytest.raises(ValueError):
+        timeline.offer_reissue_gaps(table(spark, "offers", rows), -1)
