@@ -95,7 +95,9 @@ def candidate_offer_timeline(offers: DataFrame, partitions: int | None = None) -
     )
     # Range bounds are sampled on the whole key, so one candidate's offers
     # can span partitions; the partition number is fixed once the exchange
-    # has run and follows the sort order.
+    # has run and follows the sort order.  A set slice count also keeps
+    # adaptive execution from merging these partitions or reading them
+    # locally, which would renumber them.
     sliced = keyed.repartitionByRange(
         slices, F.col("candidate_id").asc(), *_creation_order()
     ).withColumn("part", F.spark_partition_id())

@@ -112,3 +112,14 @@ def test_reissue_gaps_keep_quick_second_offers_only(spark):
     assert [r.offer_id for r in timeline.offer_reissue_gaps(table(spark, "offers", rows), 24).collect()] == []
     with pytest.raises(ValueError):
         timeline.offer_reissue_gaps(table(spark, "offers", rows), -1)
+
+
+def test_timeline_same_with_and_without_adaptive_execution(spark):
+    rows = _rows()
+    offers = table(spark, "offers", rows).repartition(4)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plain = bag(timeline.candidate_offer_timeline(offers, 5).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plain == bag(timeline.candidate_offer_timeline(offers, 5).collect()) == bag(_walk(rows))
