@@ -194,3 +194,49 @@ def acceptance_to_interview_hours(offers: DataFrame, interviews: DataFrame) -> D
             "hours_to_first_slot"
         ),
     )
+
+
+def interview_outcome_by_acceptance_week(offers: DataFrame, interviews: DataFrame) -> DataFrame:
+    """Interview outcomes per creation-week cohort of each candidate's first accepted offer.
+
+    A candidate belongs to the Monday week in which their earliest-created
+    accepted offer was created; all of that candidate's interviews count
+    for that week.  Candidates without an accepted offer with a creation
+    time, and interviews without a candidate, take no part.  Statuses other
+    than the four known ones count only in ``interviews``.
+
+    Offers fold to one row per candidate before the join (partial
+    aggregation on every task), so a candidate with many offers adds one
+    row; a candidate with many interviews is split by adaptive skew
+    handling on the join.
+    """
+    cohorts = (
+        offers.where(
+            F.col("accepted_timestamp").isNotNull()
+            & F.col("created_timestamp").isNotNull()
+            & F.col("candidate_id").isNotNull()
+        )
+        .groupBy("candidate_id")
+        .agg(F.min("created_timestamp").alias("first_accepted_created"))
+        .select(
+            "candidate_id",
+            monday_week_label(F.to_date("first_accepted_created")).alias("cohort_week"),
+        )
+    )
+    status = F.col("interview_status")
+    counts = (
+        interviews.select("candidate_id", "interview_status")
+        .join(cohorts, "candidate_id", "inner")
+        .groupBy("cohort_week")
+        .agg(
+            F.count(F.lit(1)).alias("interviews"),
+            *[F.count_if(status == F.lit(value)).alias(name) for name, value in KPI_COLUMNS],
+        )
+    )
+    return counts.select(
+        "cohort_week",
+        "interviews",
+        *[name for name, _ in KPI_COLUMNS],
+        rate_pct(F.col("interviews_completed"), F.col("interviews")).alias("completion_rate_pct"),
+        rate_pct(F.col("interviews_no_show"), F.col("interviews")).alias("no_show_rate_pct"),
+    )

@@ -66,3 +66,24 @@ SELECT o.offer_id, o.candidate_id, o.accepted_timestamp, f.first_slot,
 FROM offers o LEFT JOIN first_slot f ON o.candidate_id = f.candidate_id
 WHERE o.accepted_timestamp IS NOT NULL AND o.candidate_id IS NOT NULL
 """
+
+INTERVIEW_OUTCOME_BY_ACCEPTANCE_WEEK_SQL = f"""
+WITH c AS (
+  SELECT candidate_id, {week('min(created_timestamp)')} AS cohort_week
+  FROM offers
+  WHERE accepted_timestamp IS NOT NULL AND created_timestamp IS NOT NULL
+    AND candidate_id IS NOT NULL
+  GROUP BY candidate_id
+), k AS (
+  SELECT c.cohort_week, count(*)::BIGINT AS interviews,
+         count_if(i.interview_status = 'Scheduled')::BIGINT AS interviews_scheduled,
+         count_if(i.interview_status = 'Completed')::BIGINT AS interviews_completed,
+         count_if(i.interview_status = 'Cancelled')::BIGINT AS interviews_cancelled,
+         count_if(i.interview_status = 'No-Show')::BIGINT AS interviews_no_show
+  FROM interviews i JOIN c ON i.candidate_id = c.candidate_id
+  GROUP BY c.cohort_week
+)
+SELECT *, {rate('interviews_completed', 'interviews')} AS completion_rate_pct,
+       {rate('interviews_no_show', 'interviews')} AS no_show_rate_pct
+FROM k
+"""

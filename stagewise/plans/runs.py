@@ -167,6 +167,11 @@ def acceptance_to_interview_hours(spark: SparkSession, data_dir: str) -> DataFra
     return interviews.acceptance_to_interview_hours(t.offers, t.interviews)
 
 
+def interview_outcome_by_acceptance_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return interviews.interview_outcome_by_acceptance_week(t.offers, t.interviews)
+
+
 def candidate_offer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.candidate_offer_timeline(_tables(spark, data_dir).offers)
 

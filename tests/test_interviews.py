@@ -104,3 +104,39 @@ def test_overdue_hours(spark):
     rows = [("i1", "c1", "2026-01-01T00:00:00", "Scheduled"), ("i2", "c1", "2026-01-03T00:00:00", "Scheduled")]
     got = interviews.overdue_scheduled_interviews(table(spark, "interviews", rows), "2026-01-02 06:00:00").collect()
     assert [(r.interview_id, r.hours_overdue) for r in got] == [("i1", 30.0)]
+
+
+def test_outcomes_follow_the_first_accepted_offer_week(spark):
+    offers = table(
+        spark,
+        "offers",
+        [
+            # 2026-03-02 is a Monday (week 09); 2026-03-11 falls in week 10.
+            offer("o1", "c1", "Accepted", "h", "2026-03-11T09:00:00", accepted="2026-03-12T09:00:00"),
+            offer("o2", "c1", "Accepted", "h", "2026-03-02T09:00:00", accepted="2026-03-20T09:00:00"),
+            offer("o3", "c2", "Accepted", "h", "2026-03-11T09:00:00", accepted="2026-03-11T10:00:00"),
+            offer("o4", "c3", "Sent", None, "2026-03-02T09:00:00"),
+            offer("o5", "c4", "Accepted", "h", None, accepted="2026-03-02T09:00:00"),
+        ],
+    )
+    booked = table(
+        spark,
+        "interviews",
+        [
+            ("i1", "c1", "2026-03-25T10:00:00", "Completed"),
+            ("i2", "c1", "2026-03-26T10:00:00", "No-Show"),
+            ("i3", "c2", "2026-03-25T10:00:00", "Rescheduled"),
+            ("i4", "c2", None, "Scheduled"),
+            ("i5", "c3", "2026-03-25T10:00:00", "Completed"),
+            ("i6", "c4", "2026-03-25T10:00:00", "Completed"),
+            ("i7", None, "2026-03-25T10:00:00", "Completed"),
+        ],
+    )
+    got = {
+        r.cohort_week: tuple(r)[1:]
+        for r in interviews.interview_outcome_by_acceptance_week(offers, booked).collect()
+    }
+    assert got == {
+        "2026-W09": (2, 0, 1, 0, 1, 50.0, 50.0),
+        "2026-W10": (2, 1, 0, 0, 0, 0.0, 0.0),
+    }

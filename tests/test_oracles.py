@@ -51,6 +51,10 @@ CASES = {
     ),
     "candidate_offer_timeline": (runs.candidate_offer_timeline, timeline_sql.CANDIDATE_OFFER_TIMELINE_SQL),
     "offer_reissue_gaps": (runs.offer_reissue_gaps, timeline_sql.OFFER_REISSUE_GAPS_SQL),
+    "interview_outcome_by_acceptance_week": (
+        runs.interview_outcome_by_acceptance_week,
+        interviews_sql.INTERVIEW_OUTCOME_BY_ACCEPTANCE_WEEK_SQL,
+    ),
     "overdue_scheduled_interviews": (runs.overdue_scheduled_interviews, interviews_sql.OVERDUE_SCHEDULED_INTERVIEWS_SQL),
     "orphan_interviews": (runs.orphan_interviews, interviews_sql.ORPHAN_INTERVIEWS_SQL),
     "weekly_interview_status": (runs.weekly_interview_status, interviews_sql.WEEKLY_INTERVIEW_STATUS_SQL),

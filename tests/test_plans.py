@@ -30,7 +30,7 @@ BATCH_JOBS = [
     "verify_offer_ids", "sample_sealed_offer", "verification_counts",
     "tampered_offer_contacts", "seal_offers", "derive_offer_status", "offer_event_log",
     "ingest_lag_quantiles", "acceptance_to_interview_hours", "candidate_offer_timeline",
-    "offer_reissue_gaps",
+    "offer_reissue_gaps", "interview_outcome_by_acceptance_week",
 ]
 
 
