@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stagewise.functions.calendar import hours_between
 from stagewise.operators.rows import stack_rows
+from stagewise.operators.sequence import number_in_order
 from stagewise.schemas import LIFECYCLE_EVENTS, OFFER_STAGES
 
 
@@ -106,3 +107,39 @@ def ingest_lag_quantiles(offer_events: DataFrame, accuracy: int = 10_000) -> Dat
         F.col("q")[2].alias("p99_hours"),
         "max_hours",
     )
+
+
+def offer_event_gaps(offer_events: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each offer's events in time order, with the event before it and the hours between them.
+
+    A repeated delivery of one event (same id, offer, name and time) counts
+    once; events without an offer or a time are left out.  Events at the
+    same time are ordered by event id, then name.  Long gaps show where an
+    offer stalled; an event name out of lifecycle order after its
+    predecessor shows a log that skips or reorders stages.  The numbering
+    splits an offer with a very large number of events over many tasks.
+    """
+    events = (
+        offer_events.where(F.col("offer_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("offer_id", "event_id", "event_name", "timestamp")
+        .distinct()
+    )
+    numbered = number_in_order(
+        events,
+        key="offer_id",
+        order=["timestamp", "event_id", "event_name"],
+        carried=["event_name", "timestamp"],
+        seq_name="event_seq",
+        slices=partitions,
+    )
+    previous_time = F.col("previous.timestamp")
+    return numbered.select(
+        "offer_id",
+        "event_id",
+        "event_name",
+        "timestamp",
+        "event_seq",
+        F.col("previous.event_name").alias("previous_event_name"),
+        previous_time.alias("previous_timestamp"),
+        hours_between(previous_time, F.col("timestamp")).alias("hours_since_previous_event"),
+    )

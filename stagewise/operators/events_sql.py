@@ -1,5 +1,7 @@
 """DuckDB statements of what the event-log reports return."""
 
+from stagewise.functions.sql_text import hours
+
 LIFECYCLE_NAMES = (
     "'Offer Created', 'Offer Sent', 'Offer Viewed', 'Offer Signed', 'Offer Accepted', "
     "'Interview Scheduled'"
@@ -52,3 +54,18 @@ pairs AS (
 )
 SELECT * FROM pairs WHERE in_offers <> in_events
 """
+
+OFFER_EVENT_GAPS_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT offer_id, event_id, event_name, timestamp FROM offer_events
+  WHERE offer_id IS NOT NULL AND timestamp IS NOT NULL
+)
+SELECT offer_id, event_id, event_name, timestamp,
+       row_number() OVER w AS event_seq,
+       lag(event_name) OVER w AS previous_event_name,
+       lag(timestamp) OVER w AS previous_timestamp,
+       {hours("lag(timestamp) OVER w", "timestamp")} AS hours_since_previous_event
+FROM e
+WINDOW w AS (PARTITION BY offer_id
+             ORDER BY timestamp ASC NULLS LAST, event_id ASC NULLS LAST, event_name ASC NULLS LAST)
+"""

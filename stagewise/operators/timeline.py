@@ -2,24 +2,18 @@
 
 Re-issued offers show up as a candidate's second, third, ... offer a short
 time after the one before.  The order within a candidate is creation time,
-NULL times last, then offer id.
-
-A window partitioned by candidate would put every offer of one candidate in
-one task, so a candidate (or a placeholder id) holding a large share of the
-rows would stall the job.  Instead the rows are range-partitioned on the
-whole sort key, which splits even one candidate's offers over many tasks.
-Each task numbers and links the offers it holds; a candidate whose offers
-continue from earlier partitions takes its running count and previous offer
-from a table with one row per partition.
+NULL times last, then offer id.  The numbering never puts one candidate in
+one task (see ``sequence.number_in_order``), so a candidate or placeholder
+id holding a large share of the offers does not stall the job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stagewise.functions.calendar import hours_between
+from stagewise.operators.sequence import number_in_order
 
 TIMELINE_COLUMNS = (
     "candidate_id",
@@ -32,52 +26,6 @@ TIMELINE_COLUMNS = (
 )
 
 
-def _creation_order() -> list:
-    return [F.col("created_timestamp").asc_nulls_last(), F.col("offer_id").asc_nulls_last()]
-
-
-def _partition_carry(local: DataFrame) -> DataFrame:
-    """Per partition: its first candidate, how many of that candidate's offers came before, and the last of them.
-
-    ``local`` has one row per offer with its partition ``part`` and its
-    position ``run_seq`` among the candidate's offers in that partition.
-    The result has one row per non-empty partition, so it is as small as
-    the partition count.
-    """
-    edges = local.groupBy("part").agg(
-        F.min("candidate_id").alias("first_candidate"),
-        F.max(F.struct("candidate_id", "run_seq")).alias("last_run"),
-        F.max_by(
-            F.struct("offer_id", "created_timestamp"), F.struct("candidate_id", "run_seq")
-        ).alias("last_offer"),
-    )
-    # One row per partition: these unpartitioned windows stay small.
-    by_part = Window.orderBy("part")
-    same_candidate_so_far = (
-        Window.partitionBy("last_run.candidate_id")
-        .orderBy("part")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    edges = edges.withColumn(
-        "offers_so_far", F.sum("last_run.run_seq").over(same_candidate_so_far)
-    )
-    before = edges.select(
-        "part",
-        "first_candidate",
-        F.lag("last_run.candidate_id").over(by_part).alias("before_candidate"),
-        F.lag("offers_so_far").over(by_part).alias("before_count"),
-        F.lag("last_offer").over(by_part).alias("before_offer"),
-    )
-    continues = F.col("before_candidate") == F.col("first_candidate")
-    return before.select(
-        "part",
-        "first_candidate",
-        F.when(continues, F.col("before_count")).otherwise(F.lit(0)).alias("carry_count"),
-        F.when(continues, F.col("before_offer.offer_id")).alias("carry_offer_id"),
-        F.when(continues, F.col("before_offer.created_timestamp")).alias("carry_created"),
-    )
-
-
 def candidate_offer_timeline(offers: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every offers row with a candidate: its place in the candidate's offers and the offer before it.
 
@@ -88,45 +36,21 @@ def candidate_offer_timeline(offers: DataFrame, partitions: int | None = None) -
     ``partitions`` sets how many slices the sorted rows are cut into (the
     session's shuffle partition count by default).
     """
-    spark = offers.sparkSession
-    slices = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = offers.where(F.col("candidate_id").isNotNull()).select(
-        "candidate_id", "offer_id", "created_timestamp"
-    )
-    # Range bounds are sampled on the whole key, so one candidate's offers
-    # can span partitions; the partition number is fixed once the exchange
-    # has run and follows the sort order.  A set slice count also keeps
-    # adaptive execution from merging these partitions or reading them
-    # locally, which would renumber them.
-    sliced = keyed.repartitionByRange(
-        slices, F.col("candidate_id").asc(), *_creation_order()
-    ).withColumn("part", F.spark_partition_id())
-    # Ranging again on the partition number keeps each slice in one task, so
-    # the window below, clustered by (part, candidate), needs no other shuffle.
-    within_slice = Window.partitionBy("part", "candidate_id").orderBy(*_creation_order())
-    local = sliced.repartitionByRange(slices, "part").select(
-        "*",
-        F.row_number().over(within_slice).alias("run_seq"),
-        F.lag("offer_id").over(within_slice).alias("local_previous_id"),
-        F.lag("created_timestamp").over(within_slice).alias("local_previous_created"),
-    )
-    carry = _partition_carry(local)
-    joined = local.join(F.broadcast(carry), "part", "left")
-    continued = F.col("candidate_id") == F.col("first_candidate")
-    opens_slice = continued & (F.col("run_seq") == F.lit(1))
-    previous_created = F.when(opens_slice, F.col("carry_created")).otherwise(
-        F.col("local_previous_created")
+    numbered = number_in_order(
+        offers.select("candidate_id", "offer_id", "created_timestamp"),
+        key="candidate_id",
+        order=["created_timestamp", "offer_id"],
+        carried=["offer_id", "created_timestamp"],
+        seq_name="offer_seq",
+        slices=partitions,
     )
-    return joined.select(
+    previous_created = F.col("previous.created_timestamp")
+    return numbered.select(
         "candidate_id",
         "offer_id",
         "created_timestamp",
-        (
-            F.col("run_seq") + F.when(continued, F.col("carry_count")).otherwise(F.lit(0))
-        ).alias("offer_seq"),
-        F.when(opens_slice, F.col("carry_offer_id"))
-        .otherwise(F.col("local_previous_id"))
-        .alias("previous_offer_id"),
+        "offer_seq",
+        F.col("previous.offer_id").alias("previous_offer_id"),
         previous_created.alias("previous_created_timestamp"),
         hours_between(previous_created, F.col("created_timestamp")).alias(
             "hours_since_previous_offer"

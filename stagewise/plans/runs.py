@@ -180,6 +180,10 @@ def offer_reissue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.offer_reissue_gaps(_tables(spark, data_dir).offers)
 
 
+def offer_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.offer_event_gaps(_tables(spark, data_dir).offer_events)
+
+
 def upcoming_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return interviews.upcoming_interviews(t.candidates, t.interviews)

@@ -30,7 +30,7 @@ BATCH_JOBS = [
     "verify_offer_ids", "sample_sealed_offer", "verification_counts",
     "tampered_offer_contacts", "seal_offers", "derive_offer_status", "offer_event_log",
     "ingest_lag_quantiles", "acceptance_to_interview_hours", "candidate_offer_timeline",
-    "offer_reissue_gaps", "interview_outcome_by_acceptance_week",
+    "offer_reissue_gaps", "interview_outcome_by_acceptance_week", "offer_event_gaps",
 ]
 
 
@@ -119,3 +119,11 @@ def test_timeline_never_shuffles_by_candidate_alone(spark, small):
     assert any("rangepartitioning(candidate_id" in line and "offer_id" in line for line in exchanges)
     assert not [line for line in exchanges if "hashpartitioning(candidate_id" in line]
     assert "BroadcastHashJoin" in text
+
+
+def test_event_gaps_never_shuffle_by_offer_alone(spark, small):
+    import re
+
+    text = plan_text(runs.offer_event_gaps(spark, small))
+    assert not re.search(r"hashpartitioning\(offer_id#\d+, \d+\)", text)
+    assert re.search(r"rangepartitioning\(offer_id#\d+ ASC NULLS FIRST, timestamp", text)
