@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,8 +123,6 @@ def test_timeline_never_shuffles_by_candidate_alone(spark, small):
 
 
 def test_event_gaps_never_shuffle_by_offer_alone(spark, small):
-    import re
-
     text = plan_text(runs.offer_event_gaps(spark, small))
     assert not re.search(r"hashpartitioning\(offer_id#\d+, \d+\)", text)
     assert re.search(r"rangepartitioning\(offer_id#\d+ ASC NULLS FIRST, timestamp", text)
