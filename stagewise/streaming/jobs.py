@@ -8,9 +8,11 @@ example ``{"availableNow": True}`` to process what has arrived and stop.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stagewise.functions.calendar import as_utc_instant, micros_between
 from stagewise.operators.quality import event_totals, freshness_from_totals
@@ -151,6 +153,73 @@ def start_event_ingest(
     return _start(writer, checkpoint, trigger)
 
 
+def _earliest_copy(key, batches, state):
+    """Per event id: emit this batch's earliest copy if it arrived before every copy seen so far.
+
+    The state is one number per id, the earliest arrival in microseconds.
+    """
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) == 1:
+        best = rows
+    else:
+        arrivals = rows["ingested_at"].dropna()
+        if arrivals.empty:
+            return
+        best = rows.loc[[arrivals.idxmin()]]
+    first = best["ingested_at"].iloc[0]
+    if pd.isna(first):
+        return
+    at = int(first.value // 1000)
+    if state.exists and state.get[0] <= at:
+        return
+    state.update((at,))
+    yield best[EVENT_COLUMNS]
+
+
+def start_event_ingest_with_state(
+    stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """``start_event_ingest`` with the earliest arrival per event id kept as streaming state.
+
+    Each batch looks its ids up in the state store instead of reading the
+    stored ids, so its cost follows the batch, not the history; the state
+    holds one number per event id ever seen.  The same rows are written and
+    read back as by ``start_event_ingest``: a copy is stored when it arrived
+    before every earlier copy of its id, so an earlier copy landing late
+    supersedes the stored one.  A checkpoint belongs to one of the two
+    ways; do not switch an existing one.
+    """
+    spark = stream.sparkSession
+    work_root(spark)
+    events_path, quarantine_path = f"{out_dir}/events", f"{out_dir}/quarantine"
+    _ensure_table(spark, events_path, _EVENTS_DDL, _ARRIVAL_PARTITIONS)
+    _ensure_table(spark, quarantine_path, _EVENTS_DDL, _ARRIVAL_PARTITIONS)
+    earliest = (
+        stream.select(*EVENT_COLUMNS)
+        .groupBy("event_id")
+        .applyInPandasWithState(
+            _earliest_copy,
+            OFFER_EVENTS_SCHEMA,
+            "first_arrival_micros long",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Written twice below; kept so the stateful step runs once per batch.
+        fresh = batch.withColumn(
+            "arrival_month", F.trunc(F.to_date("ingested_at"), "month")
+        ).persist()
+        _replace_batch(fresh.where(F.col("timestamp").isNotNull()), events_path, batch_id, True)
+        _replace_batch(fresh.where(F.col("timestamp").isNull()), quarantine_path, batch_id, True)
+        fresh.unpersist()
+
+    writer = earliest.writeStream.outputMode("append").foreachBatch(store)
+    return _start(writer, checkpoint, trigger)
+
+
 def _first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each event id's earliest stored copy, whether kept or quarantined.
 

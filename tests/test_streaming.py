@@ -145,3 +145,35 @@ def test_orphan_alerts_and_upserts(spark, landing):
     assert bag(jobs.read_last_event_table(spark, f"{out}/l").collect()) == bag(
         con.sql(runs_sql.STREAM_LAST_EVENT_PER_OFFER_SQL).fetchall()
     )
+
+
+def test_ingest_with_state_resumes_and_replays_without_loss_or_repeats(spark, landing):
+    source, folder, land, n = landing
+    out = new_run_dir(spark, "ingest_state_test")
+    ckpt = f"{out}/_checkpoint"
+    land(2)
+    _run(jobs.start_event_ingest_with_state, _stream(spark, folder), out, ckpt, ONCE)
+    land(n)
+    _run(jobs.start_event_ingest_with_state, _stream(spark, folder), out, ckpt, ONCE)
+    _drop_last_commit(ckpt)
+    _run(jobs.start_event_ingest_with_state, _stream(spark, folder), out, ckpt, ONCE)
+    kept = jobs.read_ingested_events(spark, out).collect()
+    expected = duck(source).sql(runs_sql.STREAM_EVENT_INGEST_SQL).fetchall()
+    assert bag(kept) == bag(expected)
+    quarantined = jobs.read_quarantined_events(spark, out).collect()
+    assert all(r.timestamp is None for r in quarantined)
+    assert len({r.event_id for r in kept} & {r.event_id for r in quarantined}) == 0
+
+
+def test_both_ingest_ways_store_the_same_rows(spark, landing):
+    source, folder, land, n = landing
+    land(n)
+    stored = []
+    for start in (jobs.start_event_ingest, jobs.start_event_ingest_with_state):
+        out = new_run_dir(spark, "ingest_same")
+        _run(start, _stream(spark, folder), out, f"{out}/_c", ONCE)
+        rows = []
+        for part in ("events", "quarantine"):
+            rows += spark.read.parquet(f"{out}/{part}").select(*jobs.EVENT_COLUMNS, "batch_id").collect()
+        stored.append(bag(rows))
+    assert stored[0] == stored[1]
