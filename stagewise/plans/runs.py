@@ -32,6 +32,7 @@ from stagewise.schemas import OFFERS_SCHEMA
 from stagewise.session import new_run_dir
 from stagewise.sources.csv import read_csv
 from stagewise.sources.store import OfferStore, load_offer_store as load_store
+from stagewise.sources.store import overwrite_tables as overwrite_store
 from stagewise.sources.tables import OfferTables, read_table
 from stagewise.streaming import jobs as streams
 from stagewise.streaming.source import event_stream
@@ -367,6 +368,14 @@ def load_offer_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_store(store, _tables(spark, data_dir))
 
 
+def overwrite_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a store, then replace all four tables again: the counts show nothing was appended."""
+    store = _fresh_store(spark, "offer_store")
+    tables = _tables(spark, data_dir)
+    load_store(store, tables)
+    return overwrite_store(store, tables)
+
+
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offers")
 
@@ -397,6 +406,13 @@ def export_full_acceptance_report(spark: SparkSession, data_dir: str) -> DataFra
     return read_csv(spark, path, exports.REPORT_SCHEMA)
 
 
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.dashboard_summary(
+        t.candidates, t.offers, t.interviews, t.offer_events, REPORT_AS_OF, SLA_HOURS
+    )
+
+
 def export_dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     path = exports.export_dashboard_summary(

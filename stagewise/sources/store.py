@@ -107,13 +107,14 @@ class OfferStore:
         return reduce(DataFrame.unionByName, counts)
 
 
-def load_offer_store(store: OfferStore, tables) -> DataFrame:
-    """Recreate the store's four tables, replace their contents from ``tables`` and check them.
+def overwrite_tables(store: OfferStore, tables) -> DataFrame:
+    """Replace the contents of the store's four existing tables from ``tables``.
 
     ``tables`` maps each table name to a DataFrame (an ``OfferTables`` works
-    too).  Nothing is cleaned on the way.  Returns the stored row counts.
+    too).  Rows stored before are replaced, never added to; nothing is
+    cleaned on the way.  Returns the stored row counts.
     """
-    store.create_tables()
+    store.check_tables()
 
     def replace(name: str) -> None:
         source = tables[name] if isinstance(tables, dict) else tables.table(name)
@@ -125,5 +126,13 @@ def load_offer_store(store: OfferStore, tables) -> DataFrame:
     with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
         for done in [pool.submit(replace, name) for name in TABLE_NAMES]:
             done.result()
-    store.check_tables()
     return store.row_counts()
+
+
+def load_offer_store(store: OfferStore, tables) -> DataFrame:
+    """Recreate the store's four tables, fill them from ``tables`` and check them.
+
+    Returns the stored row counts.
+    """
+    store.create_tables()
+    return overwrite_tables(store, tables)

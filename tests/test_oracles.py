@@ -52,6 +52,8 @@ CASES = {
     "candidate_offer_timeline": (runs.candidate_offer_timeline, timeline_sql.CANDIDATE_OFFER_TIMELINE_SQL),
     "offer_reissue_gaps": (runs.offer_reissue_gaps, timeline_sql.OFFER_REISSUE_GAPS_SQL),
     "offer_event_gaps": (runs.offer_event_gaps, events_sql.OFFER_EVENT_GAPS_SQL),
+    "overwrite_tables": (runs.overwrite_tables, runs_sql.LOAD_OFFER_STORE_SQL),
+    "dashboard_summary": (runs.dashboard_summary, reports_sql.DASHBOARD_SUMMARY_SQL),
     "interview_outcome_by_acceptance_week": (
         runs.interview_outcome_by_acceptance_week,
         interviews_sql.INTERVIEW_OUTCOME_BY_ACCEPTANCE_WEEK_SQL,
