@@ -122,8 +122,9 @@ def offer_event_gaps(offer_events: DataFrame, partitions: int | None = None) ->
     events = (
         offer_events.where(F.col("offer_id").isNotNull() & F.col("timestamp").isNotNull())
         .select("offer_id", "event_id", "event_name", "timestamp")
-        .distinct()
     )
+    # Repeated deliveries share the whole sort key, so the numbering drops
+    # them inside its slices instead of a separate distinct shuffle.
     numbered = number_in_order(
         events,
         key="offer_id",
@@ -131,6 +132,7 @@ def offer_event_gaps(offer_events: DataFrame, partitions: int | None = None) ->
         carried=["event_name", "timestamp"],
         seq_name="event_seq",
         slices=partitions,
+        distinct_rows=True,
     )
     previous_time = F.col("previous.timestamp")
     return numbered.select(

@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 _SLICE = "_slice"
 _RUN = "_run_seq"
 _LOCAL_PREVIOUS = "_local_previous"
+_REPEAT = "_repeat"
 
 
 def _carry_per_slice(local: DataFrame, key: str, carried: list[str]) -> DataFrame:
@@ -66,6 +67,7 @@ def number_in_order(
     seq_name: str = "seq",
     previous_name: str = "previous",
     slices: int | None = None,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """``df`` with the row's 1-based place within ``key`` and a struct of the previous row's ``carried`` columns.
 
@@ -75,6 +77,12 @@ def number_in_order(
     arbitrarily among themselves; include enough columns to make the order
     total where it matters.  ``slices`` is how many ranges the rows are cut
     into (the session's shuffle partition count by default).
+
+    With ``distinct_rows`` the rows equal in key and every ``order`` column
+    count once and only the first of them is returned, without a shuffle of
+    its own: such rows share a sort key, so they always land in one slice.
+    ``carried`` and the other columns should then be among the ``order``
+    columns, or equal across such rows.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -92,15 +100,25 @@ def number_in_order(
     # Ranging again on the slice number keeps each slice in one task, so the
     # window below, clustered by (slice, key), needs no other shuffle.
     within = Window.partitionBy(_SLICE, key).orderBy(*sort_key[1:])
-    local = sliced.repartitionByRange(n, _SLICE).select(
-        "*",
-        F.row_number().over(within).alias(_RUN),
+    numbered = [
         F.lag(F.struct(*carried)).over(within).alias(_LOCAL_PREVIOUS),
-    )
+    ]
+    if distinct_rows:
+        # Equal rows share a rank, so counts skip repeats; a row equal to the
+        # one before it is a repeat and is dropped below.
+        numbered += [
+            F.dense_rank().over(within).alias(_RUN),
+            F.lag(F.struct(*order)).over(within).eqNullSafe(F.struct(*order)).alias(_REPEAT),
+        ]
+    else:
+        numbered.append(F.row_number().over(within).alias(_RUN))
+    local = sliced.repartitionByRange(n, _SLICE).select("*", *numbered)
     carry = _carry_per_slice(local, key, carried)
     joined = local.join(F.broadcast(carry), _SLICE, "left")
     continued = F.col(key) == F.col("first_key")
     opens_slice = continued & (F.col(_RUN) == F.lit(1))
+    if distinct_rows:
+        joined = joined.where(~F.col(_REPEAT))
     return joined.select(
         *df.columns,
         (F.col(_RUN) + F.when(continued, F.col("carry_count")).otherwise(F.lit(0))).alias(

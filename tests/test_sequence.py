@@ -65,3 +65,12 @@ def test_event_gaps_collapse_redeliveries_and_skip_timeless_rows(spark):
         ("o1", 3, "e4", "Offer Sent", 28.0),
         ("o2", 1, "e6", None, None),
     ]
+
+
+@pytest.mark.parametrize("slices", [1, 4, 16])
+def test_distinct_numbering_counts_equal_rows_once(spark, slices):
+    rows = _rows()
+    doubled = rows + [r for r in rows if r[1] is not None and r[1] % 3 == 0] + [("a", None, "z")]
+    df = spark.createDataFrame(doubled, "k string, t int, v string").repartition(3)
+    got = number_in_order(df, "k", ["t", "v"], ["t", "v"], slices=slices, distinct_rows=True)
+    assert bag(got.collect()) == bag(_walk(sorted(set(doubled), key=str)))
