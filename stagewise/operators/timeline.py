@@ -78,3 +78,29 @@ def offer_reissue_gaps(offers: DataFrame, within_hours: float = REISSUE_HOURS) -
         hours.between(F.lit(0.0), F.lit(float(within_hours)))
         & ~F.col("previous_offer_id").eqNullSafe(F.col("offer_id"))
     )
+
+
+def candidate_time_to_first_offer(candidates: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per candidate: registration time, first offer's creation time and the hours between.
+
+    Offers without a creation time do not count; a candidate with no timed
+    offer gets NULL.  Offers fold to one row per candidate on every task
+    before the join, so a candidate with many offers adds one row.
+    """
+    first_offer = (
+        offers.where(F.col("candidate_id").isNotNull() & F.col("created_timestamp").isNotNull())
+        .groupBy("candidate_id")
+        .agg(F.min("created_timestamp").alias("first_offer_at"))
+    )
+    return (
+        candidates.select("candidate_id", F.col("created_at").alias("registered_at"))
+        .join(first_offer, "candidate_id", "left")
+        .select(
+            "candidate_id",
+            "registered_at",
+            "first_offer_at",
+            hours_between(F.col("registered_at"), F.col("first_offer_at")).alias(
+                "hours_to_first_offer"
+            ),
+        )
+    )

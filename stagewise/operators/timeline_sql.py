@@ -19,3 +19,14 @@ SELECT * FROM ({CANDIDATE_OFFER_TIMELINE_SQL}) t
 WHERE hours_since_previous_offer BETWEEN 0.0 AND 72.0
   AND previous_offer_id IS DISTINCT FROM offer_id
 """
+
+CANDIDATE_TIME_TO_FIRST_OFFER_SQL = f"""
+WITH f AS (
+  SELECT candidate_id, min(created_timestamp) AS first_offer_at FROM offers
+  WHERE candidate_id IS NOT NULL AND created_timestamp IS NOT NULL
+  GROUP BY candidate_id
+)
+SELECT c.candidate_id, c.created_at AS registered_at, f.first_offer_at,
+       {hours("c.created_at", "f.first_offer_at")} AS hours_to_first_offer
+FROM candidates c LEFT JOIN f ON c.candidate_id = f.candidate_id
+"""

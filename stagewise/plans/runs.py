@@ -181,6 +181,11 @@ def offer_reissue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.offer_reissue_gaps(_tables(spark, data_dir).offers)
 
 
+def candidate_time_to_first_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return timeline.candidate_time_to_first_offer(t.candidates, t.offers)
+
+
 def offer_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.offer_event_gaps(_tables(spark, data_dir).offer_events)
 

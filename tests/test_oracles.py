@@ -53,6 +53,10 @@ CASES = {
     "offer_reissue_gaps": (runs.offer_reissue_gaps, timeline_sql.OFFER_REISSUE_GAPS_SQL),
     "offer_event_gaps": (runs.offer_event_gaps, events_sql.OFFER_EVENT_GAPS_SQL),
     "overwrite_tables": (runs.overwrite_tables, runs_sql.LOAD_OFFER_STORE_SQL),
+    "candidate_time_to_first_offer": (
+        runs.candidate_time_to_first_offer,
+        timeline_sql.CANDIDATE_TIME_TO_FIRST_OFFER_SQL,
+    ),
     "dashboard_summary": (runs.dashboard_summary, reports_sql.DASHBOARD_SUMMARY_SQL),
     "interview_outcome_by_acceptance_week": (
         runs.interview_outcome_by_acceptance_week,

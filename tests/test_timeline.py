@@ -123,3 +123,30 @@ def test_timeline_same_with_and_without_adaptive_execution(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plain == bag(timeline.candidate_offer_timeline(offers, 5).collect()) == bag(_walk(rows))
+
+
+def test_time_to_first_offer_uses_the_earliest_timed_offer(spark):
+    candidates = table(
+        spark,
+        "candidates",
+        [
+            ("c1", "Name 1", "c1@x", "Active", "2026-03-01T00:00:00"),
+            ("c2", "Name 2", "c2@x", "Active", "2026-03-01T00:00:00"),
+        ],
+    )
+    offers = table(
+        spark,
+        "offers",
+        [
+            offer("a2", "c1", "Sent", None, "2026-03-03T12:00:00"),
+            offer("a1", "c1", "Sent", None, "2026-03-02T06:00:00"),
+            offer("a0", "c1", "Created", None, None),
+            offer("b0", "c2", "Created", None, None),
+            offer("z0", None, "Sent", None, "2026-02-01T00:00:00"),
+        ],
+    )
+    got = {
+        r.candidate_id: (r.first_offer_at, r.hours_to_first_offer)
+        for r in timeline.candidate_time_to_first_offer(candidates, offers).collect()
+    }
+    assert got == {"c1": (dt.datetime(2026, 3, 2, 6, 0, 0), 30.0), "c2": (None, None)}
