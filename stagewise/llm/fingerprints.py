@@ -29,6 +29,11 @@ def _gamma_values() -> list[float]:
     return np.interp((np.arange(1 << _DRAW_BITS) + 0.5) / (1 << _DRAW_BITS), chance, grid).tolist()
 
 
+def _constant(values: list[float] | np.ndarray) -> Column:
+    """An array that Spark works out once per plan; thousands of separate literals would slow planning."""
+    return F.split(F.lit(",".join(f"{v:.9g}" for v in values)), ",").cast("array<double>")
+
+
 def with_samples(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the array ``name``: for each bin with words, the bin and 16 bits of its sample.
 
@@ -38,7 +43,7 @@ def with_samples(rows: DataFrame, text: str, name: str) -> DataFrame:
     empty, and an empty text is one empty word.
     """
     gammas = _gamma_values()
-    gamma, log_gamma = F.lit(gammas), F.lit(np.log(gammas).tolist())
+    gamma, log_gamma = _constant(gammas), _constant(np.log(gammas))
 
     def bits(hashed: Column, part: int) -> Column:
         return F.shiftrightunsigned(hashed, _DRAW_BITS * part).bitwiseAND((1 << _DRAW_BITS) - 1)
@@ -61,9 +66,9 @@ def with_samples(rows: DataFrame, text: str, name: str) -> DataFrame:
         )
 
     def sortable(x: Column) -> Column:
-        """Bin, rank and sample in one number; 32 bits hold ranks between -512 and 512."""
+        """Bin, rank and sample in one number; ranks stay between -64 and 64, which fill 32 bits."""
         rank = F.get(log_gamma, bits(x["word"], 2).cast("int")) - x["r"] * (x["step"] - x["b"] + 1)
-        ordered = F.greatest(F.lit(0.0), F.least(F.lit(4294967295.0), (rank + 512) * 4194304.0)).cast("long")
+        ordered = ((rank + 64.0) * 33554432.0).cast("long")
         sample = (F.shiftrightunsigned(x["word"], 48) + x["step"] * 40503).bitwiseAND(0xFFFF)
         place = F.shiftrightunsigned(x["word"], 3 * _DRAW_BITS).bitwiseAND(BINS - 1)
         return F.shiftleft(place, 48).bitwiseOR(F.shiftleft(ordered, 16)).bitwiseOR(sample)
