@@ -2,8 +2,8 @@
 
 Each task tokenizes its documents and packs them by best-fit decreasing.  Dual
 feasible functions then give a number of sequences that no packing of these
-pieces can go below.  Blocks whose packing is above that bound hand over their
-loosest sequences; the handed-over documents are regrouped and packed anew,
+pieces can go below.  Each block hands over the loosest sequences that keep it
+above that bound, at least its last open one; the handed-over documents are regrouped and packed anew,
 and the new packing is kept where it needs fewer sequences.  Only the rows of
 loose sequences are ever shuffled.
 """
@@ -78,7 +78,11 @@ def bin_bound(lengths: np.ndarray, capacity: int) -> float:
 
 
 def loose_bins(bins: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """For each piece, whether its bin is among the loosest that make up the gap to the bound."""
+    """For each piece, whether its bin is among the loosest that make up the gap to the bound.
+
+    The loosest bin of all is always one: the block may need it, but pieces of
+    other blocks can still fill it up.
+    """
     if not len(bins):
         return np.zeros(0, dtype=bool)
     room = capacity - np.bincount(bins, weights=lengths).astype(np.int64)
@@ -86,7 +90,7 @@ def loose_bins(bins: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarr
     order = np.argsort(-room, kind="stable")
     before = np.cumsum(room[order]) - room[order]
     loose = np.zeros(len(room), dtype=bool)
-    loose[order] = (before < gap - 0.5) & (room[order] > 0)
+    loose[order] = (before < max(gap - 0.5, 0.5)) & (room[order] > 0)
     return loose[bins]
 
 

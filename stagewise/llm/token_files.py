@@ -112,6 +112,8 @@ def decode_blocks(data: bytes, first: int = 0, last: int | None = None) -> np.nd
         low = state < _LOW
         taken = np.cumsum(low, axis=1)
         source = (pointer[:, None] + taken - 1)[low]
+        if len(source) and source.max() >= len(stream):
+            raise ValueError("a damaged block asks for more words than there are")
         state[low] = (state[low] << _WORD) | stream[source]
         pointer = pointer + taken[:, -1]
     ids = out.reshape(-1)[: count - first * BLOCK]

@@ -204,7 +204,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
                 scores = np.full(texts.rows, index.blank_rate)
                 evidence: list[list] = [[] for _ in range(texts.rows)]
                 own_rows, first = np.unique(rows, return_index=True)
-                for row, a, b in zip(own_rows, first, np.append(first[1:], len(rows)), strict=True):
+                ends = np.append(first, len(rows))[1:]
+                for row, a, b in zip(own_rows, first, ends, strict=True):
                     scores[row], evidence[row] = index.vote(places[a:b], tf[a:b], neighbours)
                 ids = batch.column("doc_id")
                 yield pa.RecordBatch.from_arrays(
