@@ -4,13 +4,15 @@
 
 ``--show`` prints up to N result rows; ``--output`` writes the whole result
 as Parquet to PATH, replacing what is there.  ``python -m stagewise --list``
-lists the jobs.
+lists the jobs.  What jobs record, such as the number of interviews booked,
+goes to standard error.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from stagewise.plans import runs
@@ -42,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.data_dir:
         parser.error(f"give a job and a data folder; jobs: {', '.join(sorted(jobs))}")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("stagewise").setLevel(logging.INFO)
     spark = build_session()
     result = jobs[args.job](spark, args.data_dir)
     if args.output:

@@ -69,15 +69,18 @@ def freshness_from_totals(totals: DataFrame, as_of=None, sla_hours: int | None =
 def event_quality_counts(candidates: DataFrame, offer_events: DataFrame) -> DataFrame:
     """One pass over the event log: newest event time, all rows, and orphan rows.
 
-    The distinct candidate ids come out of their aggregate already hash
-    partitioned by id, so the join reuses that partitioning.
+    Events are folded to one row per candidate before the join, on every task
+    first, so a candidate with a large share of the log is one row in it.
     """
     known = candidates.select("candidate_id").distinct().withColumn("known", F.lit(True))
-    flagged = offer_events.select("candidate_id", "timestamp").join(known, "candidate_id", "left")
-    return flagged.agg(
-        F.max("timestamp").alias("last_event_time"),
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(F.col("known").isNull()).alias("orphan_events"),
+    folded = offer_events.groupBy("candidate_id").agg(
+        F.max("timestamp").alias("newest"), F.count(F.lit(1)).alias("events")
+    )
+    orphaned = F.when(F.col("known").isNull(), F.col("events")).otherwise(F.lit(0))
+    return folded.join(known, "candidate_id", "left").agg(
+        F.max("newest").alias("last_event_time"),
+        F.coalesce(F.sum("events"), F.lit(0)).alias("total_events"),
+        F.coalesce(F.sum(orphaned), F.lit(0)).alias("orphan_events"),
     )
 
 

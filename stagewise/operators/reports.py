@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.functions.calendar import to_ntz
-from stagewise.operators.funnel import RATE_DEFINITIONS, rate_columns, stage_count_columns
+from stagewise.operators.funnel import RATE_DEFINITIONS, RATE_DEFINITIONS, rate_columns, stage_count_columns
 from stagewise.operators.interviews import KPI_COLUMNS
 from stagewise.operators.quality import (
     SEALED_STATUSES,
@@ -17,57 +17,30 @@ from stagewise.operators.quality import (
 from stagewise.operators.rows import one_row, stack_rows
 from stagewise.functions.rounding import rate_pct
 
-# The eight headline metrics: (name, where the number comes from, what it decides, value column).
-METRICS = (
-    (
-        "Total Offers",
-        "offers: every row",
-        "Sets the volume baseline that every rate divides by.",
-        "total_offers",
-    ),
-    (
-        "Send Rate %",
-        "offers: sent_timestamp set / all rows",
-        "A low value means offers are not going out; repair issuing and delivery first.",
-        "send_rate_pct",
-    ),
-    (
-        "View Rate %",
-        "offers: viewed_timestamp set / sent_timestamp set",
-        "A low value means candidates do not open offers; review the notice and its channel.",
-        "view_rate_pct",
-    ),
-    (
-        "Sign Rate %",
-        "offers: signed_timestamp set / viewed_timestamp set",
-        "A low value means the terms cause hesitation; review them with the hiring team.",
-        "sign_rate_pct",
-    ),
-    (
-        "Acceptance Rate %",
-        "offers: accepted_timestamp set / signed_timestamp set",
-        "The headline figure; a value under target starts a review of the candidate experience.",
-        "acceptance_rate_pct",
-    ),
+# What to run next when a headline figure moves: (metric, value column, next step).
+_NEXT_STEPS = (
+    ("Total Offers", "total_offers", "On a sudden change, run duplicate_offers and daily_funnel_counts."),
+    ("Send Rate %", "send_rate_pct", "On a drop, list the offers that wait with stage_delay_stats."),
+    ("View Rate %", "view_rate_pct", "On a drop, find the weeks concerned with weekly_cohort_funnel."),
+    ("Sign Rate %", "sign_rate_pct", "On a drop, see how long signing takes with stage_delay_by_cohort_week."),
+    ("Acceptance Rate %", "acceptance_rate_pct", "On a drop, compare creation weeks with weekly_cohort_acceptance."),
     (
         "Overall Offer->Acceptance %",
-        "offers: accepted_timestamp set / all rows",
-        "End-to-end health of the offer process for leadership reporting.",
         "overall_offer_to_acceptance_pct",
+        "On a drop, find the stage that loses offers with funnel_dropoff.",
     ),
-    (
-        "Interview Scheduled Count",
-        "interviews: every row, any status",
-        "Confirms that accepted offers are handed on to interview booking.",
-        "interviews_total",
-    ),
-    (
-        "Interview Completion Rate",
-        "interviews: status Completed / all rows",
-        "A low value points at booking friction or no-shows that need reminders.",
-        "completion_rate_pct",
-    ),
+    ("Interview Scheduled Count", "interviews_total", "If it lags behind acceptances, run scheduler_run."),
+    ("Interview Completion Rate", "completion_rate_pct", "On a drop, run weekly_interview_status and overdue_scheduled_interviews."),
 )
+_SOURCES = {
+    "total_offers": "count of offers",
+    **{column: f"offers: 100 * {part} / {whole}" for column, part, whole in RATE_DEFINITIONS},
+    "interviews_total": "count of interviews",
+    "completion_rate_pct": "interviews: 100 * interviews_completed / interviews_total",
+}
+
+# The eight headline metrics: (name, source, decision, value column).
+METRICS = tuple((name, _SOURCES[column], step, column) for name, column, step in _NEXT_STEPS)
 
 
 def _interview_counts(interviews: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from stagewise.session import work_root
 from pyspark.sql.window import Window
 
 _SLICE = "_slice"
@@ -97,6 +99,10 @@ def number_in_order(
         .repartitionByRange(n, *sort_key)
         .withColumn(_SLICE, F.spark_partition_id())
     )
+    # Rows and carry are both built from these slices.  Written once, a row
+    # keeps its slice however often the plan is evaluated.
+    work_root(spark)
+    sliced = sliced.checkpoint()
     # Ranging again on the slice number keeps each slice in one task, so the
     # window below, clustered by (slice, key), needs no other shuffle.
     within = Window.partitionBy(_SLICE, key).orderBy(*sort_key[1:])

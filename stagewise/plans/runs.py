@@ -43,7 +43,9 @@ from stagewise.streaming.source import event_stream
 REPORT_AS_OF = "2026-07-10 00:00:00"
 SLA_HOURS = 24
 BOOKING_SEED = 42
-EVENT_FILE = "offer_events.parquet"
+# A pattern that only the event table matches: a stream reads what is inside the
+# matching paths, so one file and a folder of part files both work.
+EVENT_TABLE = "offer_events.parque[t]"
 _RUN_ONCE = {"availableNow": True}
 
 
@@ -449,7 +451,7 @@ def scheduler_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events_arriving(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_stream(spark, data_dir, EVENT_FILE)
+    return event_stream(spark, f"{data_dir.rstrip('/')}/{EVENT_TABLE}")
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

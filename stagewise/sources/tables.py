@@ -1,8 +1,8 @@
 """Scan the offer tables under their fixed schemas.
 
 A table lives at ``<data_dir>/<name>.parquet`` (a file or a folder of part
-files).  The schema is given, never inferred, so a file whose columns or
-types drift fails the scan instead of silently changing the results.
+files).  Its stored columns and types are compared with the fixed schema, so
+a table that drifts fails the scan instead of reading as NULLs.
 """
 
 from __future__ import annotations
@@ -22,7 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every stored row of one offer table, exactly as stored."""
     if name not in TABLE_SCHEMAS:
         raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLE_NAMES)}")
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path, expected = table_path(data_dir, name), TABLE_SCHEMAS[name]
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    drifted = [f.name for f in expected if stored.get(f.name) != f.dataType]
+    if drifted:
+        raise ValueError(f"{path} lacks columns or has other types in: {', '.join(drifted)}")
+    return spark.read.schema(expected).parquet(path)
 
 
 class OfferTables:
