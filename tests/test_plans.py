@@ -114,8 +114,22 @@ def test_results_do_not_depend_on_partitions_or_zone(spark, data_root, name):
     assert base == other
 
 
-def test_timeline_never_shuffles_by_candidate_alone(spark, small):
-    text = plan_text(runs.candidate_offer_timeline(spark, small))
+def _all_plans(spark, job, folder, monkeypatch):
+    """The plans of a job's result and of every table it writes on the way."""
+    frame, texts = type(spark.range(1)), []
+    write = frame.checkpoint
+
+    def recorded(self, *args, **options):
+        texts.append(plan_text(self))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    last = plan_text(job(spark, folder))
+    return "\n".join([*texts, last])
+
+
+def test_timeline_never_shuffles_by_candidate_alone(spark, small, monkeypatch):
+    text = _all_plans(spark, runs.candidate_offer_timeline, small, monkeypatch)
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: ") and "partitioning(" in line]
     # The rows move only by range on the whole sort key, then by slice number.
     assert any("rangepartitioning(candidate_id" in line and "offer_id" in line for line in exchanges)
@@ -123,7 +137,7 @@ def test_timeline_never_shuffles_by_candidate_alone(spark, small):
     assert "BroadcastHashJoin" in text
 
 
-def test_event_gaps_never_shuffle_by_offer_alone(spark, small):
-    text = plan_text(runs.offer_event_gaps(spark, small))
+def test_event_gaps_never_shuffle_by_offer_alone(spark, small, monkeypatch):
+    text = _all_plans(spark, runs.offer_event_gaps, small, monkeypatch)
     assert not re.search(r"hashpartitioning\(offer_id#\d+, \d+\)", text)
     assert re.search(r"rangepartitioning\(offer_id#\d+ ASC NULLS FIRST, timestamp", text)
