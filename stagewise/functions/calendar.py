@@ -44,17 +44,6 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def as_utc_instant(ts: Column) -> Column:
-    """A zoned timestamp for a zone-less one, reading its wall time as UTC.
-
-    Streaming watermarks need zoned timestamps; casting would read the wall
-    time in the session zone, which skips or repeats an hour at daylight
-    saving changes.
-    """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(micros_between(epoch, ts))
-
-
 def hours_between(start: Column, end: Column) -> Column:
     """``end - start`` in hours as an unrounded double; negative when ``end`` is earlier."""
     return micros_between(start, end).cast("double") / F.lit(MICROS_PER_HOUR)

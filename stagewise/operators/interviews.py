@@ -205,10 +205,9 @@ def interview_outcome_by_acceptance_week(offers: DataFrame, interviews: DataFram
     time, and interviews without a candidate, take no part.  Statuses other
     than the four known ones count only in ``interviews``.
 
-    Offers fold to one row per candidate before the join (partial
-    aggregation on every task), so a candidate with many offers adds one
-    row; a candidate with many interviews is split by adaptive skew
-    handling on the join.
+    Offers and interviews each fold to one row per candidate before the join
+    (partial aggregation on every task), so a candidate with many rows in
+    either table adds one row to it.
     """
     cohorts = (
         offers.where(
@@ -224,14 +223,15 @@ def interview_outcome_by_acceptance_week(offers: DataFrame, interviews: DataFram
         )
     )
     status = F.col("interview_status")
+    totals = ("interviews", *[name for name, _ in KPI_COLUMNS])
+    per_candidate = interviews.groupBy("candidate_id").agg(
+        F.count(F.lit(1)).alias("interviews"),
+        *[F.count_if(status == F.lit(value)).alias(name) for name, value in KPI_COLUMNS],
+    )
     counts = (
-        interviews.select("candidate_id", "interview_status")
-        .join(cohorts, "candidate_id", "inner")
+        per_candidate.join(cohorts, "candidate_id", "inner")
         .groupBy("cohort_week")
-        .agg(
-            F.count(F.lit(1)).alias("interviews"),
-            *[F.count_if(status == F.lit(value)).alias(name) for name, value in KPI_COLUMNS],
-        )
+        .agg(*[F.sum(name).alias(name) for name in totals])
     )
     return counts.select(
         "cohort_week",

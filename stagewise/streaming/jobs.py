@@ -8,13 +8,11 @@ example ``{"availableNow": True}`` to process what has arrived and stop.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from stagewise.functions.calendar import as_utc_instant, micros_between
+from stagewise.functions.calendar import micros_between
 from stagewise.operators.quality import event_totals, freshness_from_totals
 from stagewise.schemas import LIFECYCLE_EVENTS, OFFER_EVENTS_SCHEMA
 from stagewise.session import work_root
@@ -79,133 +77,24 @@ def _read_arrivals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_event_ingest(
-    stream: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    redelivery_days: int | None = None,
+    stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the first arrival of every event; events without a time go to quarantine.
 
     The first arrival of an event id is its copy with the smallest
-    ``ingested_at``.  Within a micro-batch that copy is chosen by an
-    aggregate; it is then written only if no earlier batch stored a copy
-    that arrived at the same time or before.  Kept rows go to
-    ``out_dir/events`` and timeless ones to ``out_dir/quarantine``,
-    partitioned by arrival month and micro-batch.
-
-    The lookup of stored copies reads only the id and arrival columns and
-    keeps the ids that occur in the batch (a semi-join, which adaptive
-    execution broadcasts when the batch's ids are few), so the stored rows
-    are never shuffled.  By default it reads every arrival month, which is
-    exact for copies delivered any time later.  ``redelivery_days`` bounds
-    how long after its first arrival a copy can come again: the lookup then
-    reads only the arrival months reaching back that many days before the
-    batch's earliest arrival, so its cost stops growing with the history.
+    ``ingested_at``.  It is streaming state, so a batch costs what its own
+    rows cost and never reads what earlier batches stored.  Each batch writes
+    the first arrivals of the ids it brought to ``out_dir/events``, or to
+    ``out_dir/quarantine`` if they have no time, partitioned by arrival month
+    and micro-batch.  An id that comes again is written again; reading the
+    table resolves it to its earliest copy.
     """
     spark = stream.sparkSession
     work_root(spark)
     events_path, quarantine_path = f"{out_dir}/events", f"{out_dir}/quarantine"
     _ensure_table(spark, events_path, _EVENTS_DDL, _ARRIVAL_PARTITIONS)
     _ensure_table(spark, quarantine_path, _EVENTS_DDL, _ARRIVAL_PARTITIONS)
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        first = (
-            batch.groupBy("event_id")
-            .agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("ingested_at")).alias("row"))
-            .select("row.*")
-        ).persist()
-        stored = (
-            _read_arrivals(session, events_path)
-            .unionByName(_read_arrivals(session, quarantine_path))
-            .where(F.col("batch_id") < batch_id)
-        )
-        if redelivery_days is not None:
-            earliest_day = first.agg(F.min(F.to_date("ingested_at"))).first()[0]
-            if earliest_day is not None:
-                since = F.date_sub(F.lit(earliest_day.isoformat()).cast("date"), redelivery_days)
-                stored = stored.where(
-                    (F.col("arrival_month") >= F.trunc(since, "month"))
-                    & (F.col("ingested_at") >= since.cast("timestamp_ntz"))
-                )
-        earlier = (
-            stored.select("event_id", F.col("ingested_at").alias("stored_at"))
-            .join(first.select("event_id"), "event_id", "left_semi")
-            .groupBy("event_id")
-            .agg(F.min("stored_at").alias("stored_at"))
-        )
-        fresh = (
-            first.join(earlier, "event_id", "left")
-            .where(F.col("stored_at").isNull() | (F.col("ingested_at") < F.col("stored_at")))
-            .select(*EVENT_COLUMNS)
-            .withColumn("arrival_month", F.trunc(F.to_date("ingested_at"), "month"))
-            .checkpoint(eager=True)
-        )
-        # ``fresh`` reads the outputs it is about to extend, so it is cut off
-        # by a reliable checkpoint: a cached plan would be re-planned when
-        # those outputs change.  ``first`` reads only the batch and is cached.
-        _replace_batch(fresh.where(F.col("timestamp").isNotNull()), events_path, batch_id, True)
-        _replace_batch(fresh.where(F.col("timestamp").isNull()), quarantine_path, batch_id, True)
-        first.unpersist()
-
-    writer = stream.select(*EVENT_COLUMNS).writeStream.foreachBatch(ingest)
-    return _start(writer, checkpoint, trigger)
-
-
-def _earliest_copy(key, batches, state):
-    """Per event id: emit this batch's earliest copy if it arrived before every copy seen so far.
-
-    The state is one number per id, the earliest arrival in microseconds.
-    """
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) == 1:
-        best = rows
-    else:
-        arrivals = rows["ingested_at"].dropna()
-        if arrivals.empty:
-            return
-        best = rows.loc[[arrivals.idxmin()]]
-    first = best["ingested_at"].iloc[0]
-    if pd.isna(first):
-        return
-    at = int(first.value // 1000)
-    if state.exists and state.get[0] <= at:
-        return
-    state.update((at,))
-    yield best[EVENT_COLUMNS]
-
-
-def start_event_ingest_with_state(
-    stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """``start_event_ingest`` with the earliest arrival per event id kept as streaming state.
-
-    Each batch looks its ids up in the state store instead of reading the
-    stored ids, so its cost follows the batch, not the history; the state
-    holds one number per event id ever seen.  The same rows are written and
-    read back as by ``start_event_ingest``: a copy is stored when it arrived
-    before every earlier copy of its id, so an earlier copy landing late
-    supersedes the stored one.  A checkpoint belongs to one of the two
-    ways; do not switch an existing one.
-    """
-    spark = stream.sparkSession
-    work_root(spark)
-    events_path, quarantine_path = f"{out_dir}/events", f"{out_dir}/quarantine"
-    _ensure_table(spark, events_path, _EVENTS_DDL, _ARRIVAL_PARTITIONS)
-    _ensure_table(spark, quarantine_path, _EVENTS_DDL, _ARRIVAL_PARTITIONS)
-    earliest = (
-        stream.select(*EVENT_COLUMNS)
-        .groupBy("event_id")
-        .applyInPandasWithState(
-            _earliest_copy,
-            OFFER_EVENTS_SCHEMA,
-            "first_arrival_micros long",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
+    first = _earliest_copies(stream)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Written twice below; kept so the stateful step runs once per batch.
@@ -216,24 +105,28 @@ def start_event_ingest_with_state(
         _replace_batch(fresh.where(F.col("timestamp").isNull()), quarantine_path, batch_id, True)
         fresh.unpersist()
 
-    writer = earliest.writeStream.outputMode("append").foreachBatch(store)
+    writer = first.writeStream.outputMode("update").foreachBatch(store)
     return _start(writer, checkpoint, trigger)
 
 
+def _earliest_copies(events: DataFrame) -> DataFrame:
+    """One row per event id: its copy with the smallest ``ingested_at``."""
+    return (
+        events.groupBy("event_id")
+        .agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("ingested_at")).alias("row"))
+        .select("row.*")
+    )
+
+
 def _first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each event id's earliest stored copy, whether kept or quarantined.
 
-    When files land in arrival order every id is stored once; a copy that
-    arrived earlier but landed later supersedes the one stored before it.
+    An id is stored once for each batch that brought a copy of it.
     """
     stored = _read_arrivals(spark, f"{out_dir}/events").unionByName(
         _read_arrivals(spark, f"{out_dir}/quarantine")
     )
-    return (
-        stored.groupBy("event_id")
-        .agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("ingested_at")).alias("row"))
-        .select("row.*")
-    )
+    return _earliest_copies(stored)
 
 
 def read_ingested_events(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -308,22 +201,14 @@ def start_daily_event_counts(
     checkpoint: str,
     lateness_hours: float = 48,
     trigger: dict | None = None,
-    state_hours: float | None = None,
 ) -> StreamingQuery:
     """Distinct events per event day and name, leaving out rows that arrived too late.
 
     A row counts when its time is set and it arrived at most
     ``lateness_hours`` after it; a repeated delivery counts once.
 
-    By default every counted event id stays in the deduplication state, so
-    the counts are exact whatever the delivery pattern.  ``state_hours``
-    bounds that state: an id is forgotten once arrivals have moved that many
-    hours past its first arrival (a watermark on ``ingested_at``).  The
-    counts stay exact as long as files land in arrival order, give or take
-    ``state_hours`` (rows landing further behind the newest arrival are
-    dropped as late), and no event is dated more than
-    ``state_hours - lateness_hours`` after it first arrives, because every
-    counted copy then arrives within ``state_hours`` of the first.
+    Every counted event id stays in the deduplication state, so the counts
+    are exact whatever the delivery pattern.
     """
     spark = stream.sparkSession
     on_time = stream.where(
@@ -333,18 +218,8 @@ def start_daily_event_counts(
             <= F.lit(float(lateness_hours) * 3_600_000_000)
         )
     )
-    keyed = on_time.select(
-        F.to_date("timestamp").alias("day"), "event_name", "event_id", "ingested_at"
-    )
     keys = ["day", "event_name", "event_id"]
-    if state_hours is None:
-        distinct = keyed.dropDuplicates(keys)
-    else:
-        distinct = (
-            keyed.withColumn("arrived", as_utc_instant(F.col("ingested_at")))
-            .withWatermark("arrived", f"{int(float(state_hours) * 3600)} seconds")
-            .dropDuplicatesWithinWatermark(keys)
-        )
+    distinct = on_time.withColumn("day", F.to_date("timestamp")).select(*keys).dropDuplicates(keys)
     counts = distinct.groupBy("day", "event_name").agg(F.count(F.lit(1)).alias("events"))
     spark.createDataFrame([], "day date, event_name string, events bigint").write.mode(
         "ignore"

@@ -40,12 +40,6 @@ def landing(data_root, tmp_path_factory):
     return _landing(data_root, tmp_path_factory, "odd")
 
 
-@pytest.fixture(scope="module")
-def ordered_landing(data_root, tmp_path_factory):
-    """A log that lands in arrival order."""
-    return _landing(data_root, tmp_path_factory, "sf0.01")
-
-
 def _run(start, *args):
     query = start(*args)
     query.awaitTermination()
@@ -83,16 +77,6 @@ def test_ingest_resumes_and_replays_without_loss_or_repeats(spark, landing):
     assert len({r.event_id for r in kept} & {r.event_id for r in quarantined}) == 0
 
 
-def test_ingest_with_a_redelivery_bound(spark, landing):
-    source, folder, land, n = landing
-    land(n)
-    out = new_run_dir(spark, "ingest_bounded")
-    _run(jobs.start_event_ingest, _stream(spark, folder), out, f"{out}/_c", ONCE, 30)
-    kept = jobs.read_ingested_events(spark, out).collect()
-    expected = duck(source).sql(runs_sql.STREAM_EVENT_INGEST_SQL).fetchall()
-    assert bag(kept) == bag(expected)
-
-
 def test_freshness_monitor(spark, landing):
     source, folder, land, n = landing
     land(n)
@@ -118,17 +102,6 @@ def test_running_counts_resume(spark, landing):
     )
 
 
-def test_daily_counts_with_bounded_state(spark, ordered_landing):
-    source, folder, land, n = ordered_landing
-    land(n)
-    out = new_run_dir(spark, "bounded_counts")
-    # this log lands in arrival order and dates no event weeks after it arrives
-    _run(jobs.start_daily_event_counts, _stream(spark, folder), f"{out}/d", f"{out}/dc", 48,
-         ONCE, 24 * 30)
-    expected = duck(source).sql(runs_sql.STREAM_DAILY_EVENT_COUNTS_SQL).fetchall()
-    assert bag(jobs.read_parquet(spark, f"{out}/d").collect()) == bag(expected)
-
-
 def test_orphan_alerts_and_upserts(spark, landing):
     source, folder, land, n = landing
     land(n)
@@ -147,33 +120,20 @@ def test_orphan_alerts_and_upserts(spark, landing):
     )
 
 
-def test_ingest_with_state_resumes_and_replays_without_loss_or_repeats(spark, landing):
-    source, folder, land, n = landing
-    out = new_run_dir(spark, "ingest_state_test")
-    ckpt = f"{out}/_checkpoint"
-    land(2)
-    _run(jobs.start_event_ingest_with_state, _stream(spark, folder), out, ckpt, ONCE)
-    land(n)
-    _run(jobs.start_event_ingest_with_state, _stream(spark, folder), out, ckpt, ONCE)
-    _drop_last_commit(ckpt)
-    _run(jobs.start_event_ingest_with_state, _stream(spark, folder), out, ckpt, ONCE)
-    kept = jobs.read_ingested_events(spark, out).collect()
-    expected = duck(source).sql(runs_sql.STREAM_EVENT_INGEST_SQL).fetchall()
-    assert bag(kept) == bag(expected)
-    quarantined = jobs.read_quarantined_events(spark, out).collect()
-    assert all(r.timestamp is None for r in quarantined)
-    assert len({r.event_id for r in kept} & {r.event_id for r in quarantined}) == 0
-
-
-def test_both_ingest_ways_store_the_same_rows(spark, landing):
+def test_ingest_never_reads_what_earlier_batches_stored(spark, landing):
     source, folder, land, n = landing
     land(n)
-    stored = []
-    for start in (jobs.start_event_ingest, jobs.start_event_ingest_with_state):
-        out = new_run_dir(spark, "ingest_same")
-        _run(start, _stream(spark, folder), out, f"{out}/_c", ONCE)
-        rows = []
-        for part in ("events", "quarantine"):
-            rows += spark.read.parquet(f"{out}/{part}").select(*jobs.EVENT_COLUMNS, "batch_id").collect()
-        stored.append(bag(rows))
-    assert stored[0] == stored[1]
+    out = new_run_dir(spark, "ingest_alone")
+    start = jobs.start_event_ingest
+    _run(start, _stream(spark, folder).where("event_id < 'n'"), out, f"{out}/_c", ONCE)
+    moved = new_run_dir(spark, "ingest_elsewhere")
+    os.makedirs(moved)
+    os.rename(f"{out}/_c", f"{moved}/_c")
+    with open(f"{folder}/again.parquet", "wb") as again, open(f"{folder}/events-000.parquet", "rb") as first:
+        again.write(first.read())
+    _run(start, _stream(spark, folder).where("event_id < 'n'"), moved, f"{moved}/_c", ONCE)
+    os.remove(f"{folder}/again.parquet")
+    everything = {r.event_id: r for r in jobs.read_ingested_events(spark, out).collect()}
+    repeated = jobs.read_ingested_events(spark, moved).collect()
+    assert repeated
+    assert all(everything[r.event_id] == r for r in repeated)
