@@ -29,7 +29,8 @@ from stagewise.session import work_root
 RARITY_BITS = 20
 POSITION_BLOCK = 16
 PARITY_WORDS = 8
-#: At most this many ids are sent to all executors to pick documents; more are joined by shuffle.
+BUNCH = 32
+#: At most this many rows of ids are sent to all executors to pick documents; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
 
@@ -133,10 +134,21 @@ def _parity_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, rarity: Broadcast, size: int, percent: int) -> DataFrame:
-    """The pairs that truly link, by comparing their whole sets."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().checkpoint()
-    few = ids.count() <= BROADCAST_IDS
-    wanted = docs.select("doc_id", "text").join(F.broadcast(ids) if few else ids, "doc_id")
+    """The pairs that truly link, by comparing their whole sets.
+
+    Partners of one set ``a`` are compared in bunches of about ``BUNCH``, each
+    with its own copy of that set, so a set of many partners keeps no task busy
+    for long.  Every set is shuffled once per bunch it is in.
+    """
+    degree = pairs.groupBy("a").agg(F.ceil(F.count("*") / BUNCH).alias("bunches"))
+    bunches = pairs.join(degree, "a").select(
+        F.col("a").alias("hub"), F.pmod(F.xxhash64("b"), "bunches").alias("bunch"), F.col("b").alias("id")
+    )
+    places = bunches.union(bunches.select("hub", "bunch", F.col("hub").alias("id")).distinct()).checkpoint()
+    few = places.count() <= BROADCAST_IDS
+    places_here = F.broadcast(places) if few else places
+    ids = places.select(F.col("id").alias("doc_id")).distinct()
+    wanted = docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,22 +157,25 @@ def _linked(docs: DataFrame, pairs: DataFrame, rarity: Broadcast, size: int, per
                 own_ids = batch.column("doc_id")[texts.first_row : texts.first_row + texts.rows]
                 yield pa.RecordBatch.from_arrays([own_ids, pa.array(sets, pa.binary())], names=["id", "members"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("x"), batch.column("y"), strict=True):
-                x = np.frombuffer(left.as_buffer(), dtype=np.uint64)
-                y = np.frombuffer(right.as_buffer(), dtype=np.uint64)
+    def compare(key: tuple, bunch: pa.Table) -> pa.Table:
+        ids = bunch["id"].to_pylist()
+        sets = [np.frombuffer(members.as_buffer(), dtype=np.uint64) for members in bunch["members"]]
+        hub = key[0].as_py()
+        x = sets[ids.index(hub)]
+        linked = []
+        for partner, y in zip(ids, sets, strict=True):
+            if partner != hub:
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                if 100 * common >= percent * (len(x) + len(y) - common):
+                    linked.append(partner)
+        kind = bunch.schema.field("id").type
+        return pa.table({"a": pa.array([hub] * len(linked), kind), "b": pa.array(linked, kind)})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = wanted.mapInArrow(whole_sets, f"id {id_type}, members binary").dropDuplicates(["id"])
-    sets = sets.checkpoint()
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(compare, f"a {id_type}, b {id_type}").checkpoint()
+    sets = wanted.select("doc_id", "text").mapInArrow(whole_sets, f"id {id_type}, members binary")
+    gathered = sets.join(places_here, "id").groupBy("hub", "bunch")
+    return gathered.applyInArrow(compare, f"a {id_type}, b {id_type}").checkpoint()
 
 
 def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -189,18 +204,17 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) ->
         .agg(F.min("doc_id").alias("rep"), F.first("parity").alias("parity"), F.first("first").alias("first"))
         .checkpoint()
     )
-    entries = sets.select("rep", "n", F.posexplode("first").alias("position", "shingle"))
+    # Both the lists and their smallest sets read this one shuffle, as both need all its columns.
+    entries = sets.select("rep", "n", F.posexplode("first").alias("position", "shingle")).repartition("shingle")
     smallest = (
         entries.groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.min(F.struct("n", "rep")).alias("smallest"))
+        .agg(F.count("*").alias("sets"), F.min(F.struct("n", "rep", "position")).alias("smallest"))
         .where("sets > 1")
         .select("shingle", F.col("smallest.rep").alias("pivot"))
     )
     lists = entries.join(smallest, "shingle").checkpoint()
 
-    to_pivot = lists.where("rep <> pivot").select(
-        F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")
-    )
+    to_pivot = lists.where("rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b"))
     links = _linked(docs, _parity_bound(to_pivot.distinct(), sets, percent), rarity, size, percent)
     groups = connected_components(links).checkpoint()
 
