@@ -114,7 +114,7 @@ def _may_link(n: Column, m: Column, common: Column, percent: int) -> Column:
 
 
 def _parity_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose parity bits differ in more places than linked sets can differ in shingles."""
+    """Drop pairs of too unlike sizes, or whose parity bits differ in more places than linked sets' shingles can."""
 
     def side(name: str) -> DataFrame:
         return sets.select(
@@ -128,11 +128,36 @@ def _parity_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
+        .where(_may_link(F.col("n_a"), F.col("n_b"), F.least("n_a", "n_b"), percent))
         .where(_may_link(F.col("n_a"), F.col("n_b"), (total - differing) / 2, percent))
         .select("a", "b")
     )
 
 
+def _prefix_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose first shingles have too few in common for linked sets.
+
+    The k-th common shingle of two sets stands behind k - 1 common ones and at
+    most all those that are not common, so linked sets of like size share many
+    of their first shingles.  32 bits of each are enough: equal bits of unlike
+    shingles can only keep a pair that the full comparison then drops.
+    """
+
+    def side(name: str) -> DataFrame:
+        short = F.transform("first", lambda x: (x.bitwiseAND(0xFFFFFFFF) - (1 << 31)).cast("int"))
+        return sets.select(F.col("rep").alias(name), F.col("n").alias(f"n_{name}"), short.alias(f"f_{name}"))
+
+    size_a, size_b = F.size("f_a"), F.size("f_b")
+    shared = size_a - F.size(F.array_except("f_a", "f_b"))
+    common = shared + F.greatest(F.col("n_a") - size_a, F.col("n_b") - size_b)
+    return (
+        pairs.join(side("a"), "a")
+        .join(side("b"), "b")
+        .where(_may_link(F.col("n_a"), F.col("n_b"), common, percent))
+        .select("a", "b")
+    )
+
+
 def _linked(docs: DataFrame, pairs: DataFrame, rarity: Broadcast, size: int, percent: int) -> DataFrame:
     """The pairs that truly link, by comparing their whole sets.
 
@@ -215,7 +240,8 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) ->
     lists = entries.join(smallest, "shingle").checkpoint()
 
     to_pivot = lists.where("rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b"))
-    links = _linked(docs, _parity_bound(to_pivot.distinct(), sets, percent), rarity, size, percent)
+    near = _prefix_bound(_parity_bound(to_pivot.distinct(), sets, percent), sets, percent).checkpoint()
+    links = _linked(docs, near, rarity, size, percent)
     groups = connected_components(links).checkpoint()
 
     grouped = (
@@ -253,7 +279,7 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) ->
         & _may_link(F.col("x.n"), F.col("y.n"), F.least("x.n", "y.n"), percent)
         & _may_link(F.col("x.n"), F.col("y.n"), common, percent),
     ).select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"))
-    rest = _parity_bound(rest.distinct(), sets, percent).checkpoint()
+    rest = _prefix_bound(_parity_bound(rest.distinct(), sets, percent), sets, percent).checkpoint()
     if not rest.isEmpty():
         more = _linked(docs, rest, rarity, size, percent)
         groups = connected_components(links.union(more))
