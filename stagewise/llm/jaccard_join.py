@@ -2,14 +2,14 @@
 
 The join is exact.  Shingles are ordered from rare to common, and two similar
 sets must share one of their first few.  Those first shingles form an index:
-one list of sets for each shingle, in blocks by the shingle's position.
+one list of sets for each shingle, in blocks by set size.
 
 Answers are not worked out pair by pair.  Equal sets are one.  Each list is
-first compared with its smallest set alone; sets that link to it take over its
-group, and need no comparison with each other.  Only a set outside that group
-is then compared with the rest of the list, and only in blocks whose positions
-still allow enough shingles in common.  A group of a million copies thus costs
-a million comparisons, not their square.
+first compared with its central set alone, the one whose shingles most others
+have; sets that link to it take over its group, and need no comparison with
+each other.  Only a set outside that group is then compared with the rest of
+the list, and it skips the blocks that the shingle's position in it rules out.
+A group of a million copies thus costs a million comparisons, not their square.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from stagewise.llm.words import SPACED, find_words, mix, shingle_hashes, text_sl
 from stagewise.session import work_root
 
 RARITY_BITS = 20
-POSITION_BLOCK = 16
+#: Sizes of the sets in one block of an index list differ by less than this factor.
+SIZE_STEP = 1.2
 PARITY_WORDS = 8
 BUNCH = 32
 #: At most this many rows of ids are sent to all executors to pick documents; more are joined by shuffle.
@@ -108,6 +109,11 @@ def _summaries(rarity: Broadcast, size: int, percent: int):
     return summarise
 
 
+def _size_block(n: Column) -> Column:
+    """The block of a list in which sets of n shingles stand."""
+    return F.floor(F.log(n) / float(np.log(SIZE_STEP)))
+
+
 def _may_link(n: Column, m: Column, common: Column, percent: int) -> Column:
     """Whether ``common`` shared shingles, or a bound on them, are enough for sets of n and m."""
     return (100 + percent) * common >= percent * (n + m)
@@ -229,15 +235,26 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) ->
         .agg(F.min("doc_id").alias("rep"), F.first("parity").alias("parity"), F.first("first").alias("first"))
         .checkpoint()
     )
-    # Both the lists and their smallest sets read this one shuffle, as both need all its columns.
-    entries = sets.select("rep", "n", F.posexplode("first").alias("position", "shingle")).repartition("shingle")
-    smallest = (
+    # Counting and listing read the same shuffle, as both need all its columns.
+    holder = F.struct("rep", "n", "position").alias("holder")
+    entries = sets.select("rep", "n", F.posexplode("first").alias("position", "shingle"))
+    entries = entries.select("shingle", holder).repartition("shingle")
+    shared = (
         entries.groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.min(F.struct("n", "rep", "position")).alias("smallest"))
-        .where("sets > 1")
-        .select("shingle", F.col("smallest.rep").alias("pivot"))
+        .agg(F.count("*").alias("sets"), F.min("holder").alias("low"), F.max("holder").alias("high"))
+        .where("low <> high")
+        .select("shingle", "sets")
     )
-    lists = entries.join(smallest, "shingle").checkpoint()
+    lists = entries.join(shared, "shingle").select("shingle", "holder.*", "sets").checkpoint()
+    # The set whose shingles most others have is the one that they were copied from, or nearest to it.
+    weights = lists.groupBy("rep").agg(F.sum("sets").alias("weight"))
+    pivots = (
+        lists.join(weights, "rep")
+        .groupBy("shingle")
+        .agg(F.max(F.struct("weight", "rep")).alias("central"))
+        .select("shingle", F.col("central.rep").alias("pivot"))
+    )
+    lists = lists.join(pivots, "shingle").checkpoint()
 
     to_pivot = lists.where("rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b"))
     near = _prefix_bound(_parity_bound(to_pivot.distinct(), sets, percent), sets, percent).checkpoint()
@@ -249,35 +266,28 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) ->
         .join(groups.toDF("pivot", "pivot_group"), "pivot", "left")
         .withColumn("own", F.coalesce("rep_group", "rep"))
         .withColumn("outside", F.col("own") != F.coalesce("pivot_group", "pivot"))
-        .withColumn("block", F.floor(F.col("position") / POSITION_BLOCK))
-        .select("shingle", "pivot", "rep", "n", "position", "own", "outside", "block")
-    )
-    # A partner of a set of n has at most 100 n / percent shingles, so the place
-    # of a common one differs by no more than the shingles they need not share.
-    reach = F.ceil(F.col("n") * (100.0 / percent - 1)) + 1
-    outside = grouped.where("outside and rep <> pivot").withColumn(
-        "block",
-        F.explode(
-            F.sequence(
-                F.greatest(F.lit(0), F.floor((F.col("position") - reach) / POSITION_BLOCK)).cast("long"),
-                F.floor((F.col("position") + reach) / POSITION_BLOCK).cast("long"),
-            )
-        ),
+        .withColumn("block", _size_block(F.col("n")))
+        .where("rep <> pivot")
+        .select("shingle", "rep", "n", "position", "own", "outside", "block")
     )
-    x, y = outside.alias("x"), grouped.where("rep <> pivot").alias("y")
-    common = (
-        F.least("x.position", "y.position")
-        + 1
-        + F.least(F.expr("x.n - x.position - 1"), F.expr("y.n - y.position - 1"))
+    # Before the first common shingle of two linked sets stand only shingles that they do not share.
+    # So the further back a set has a shingle, the fewer sizes its partners can have, and it skips
+    # the blocks of all others.
+    smallest = F.ceil(F.col("n") * percent / 100)
+    largest = F.floor((F.col("n") - F.col("position")) * (100 + percent) / percent) - F.col("n")
+    outside = grouped.where(F.col("outside") & (smallest <= largest)).withColumn(
+        "block", F.explode(F.sequence(_size_block(smallest), _size_block(largest)))
     )
+    x, y = outside.alias("x"), grouped.alias("y")
+    needed = F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent))
     rest = x.join(
         y,
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.block") == F.col("y.block"))
         & (F.col("x.own") != F.col("y.own"))
         & (~F.col("y.outside") | (F.col("x.rep") < F.col("y.rep")))
-        & _may_link(F.col("x.n"), F.col("y.n"), F.least("x.n", "y.n"), percent)
-        & _may_link(F.col("x.n"), F.col("y.n"), common, percent),
+        & (F.col("x.position") <= F.col("x.n") - needed)
+        & (F.col("y.position") <= F.col("y.n") - needed),
     ).select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"))
     rest = _prefix_bound(_parity_bound(rest.distinct(), sets, percent), sets, percent).checkpoint()
     if not rest.isEmpty():
