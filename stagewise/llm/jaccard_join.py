@@ -27,6 +27,7 @@ from stagewise.llm.words import SPACED, find_words, mix, shingle_hashes, text_sl
 from stagewise.session import work_root
 
 RARITY_BITS = 20
+RARITY_RUN = 1024
 #: Sizes of the sets in one block of an index list differ by less than this factor.
 SIZE_STEP = 1.2
 PARITY_WORDS = 8
@@ -38,8 +39,8 @@ BROADCAST_IDS = 1_000_000
 def shingle_rarity(docs: DataFrame, size: int) -> np.ndarray:
     """A rank from 0 (rare) to 255 for each of 2**20 classes of shingles, counted over all documents.
 
-    Each task folds its documents into one count per class; those arrays of
-    fixed size are added up in two steps.
+    Each task folds its documents into one count per class and hands these on
+    in short runs of classes, so the sums of all tasks are added up side by side.
     """
     classes = 1 << RARITY_BITS
 
@@ -50,22 +51,24 @@ def shingle_rarity(docs: DataFrame, size: int) -> np.ndarray:
                 hashes, _ = shingle_hashes(find_words(texts, SPACED), size)
                 total += np.bincount((hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=classes)
         if total.any():
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["counts"])
+            yield from runs({run: own for run, own in enumerate(total.reshape(-1, RARITY_RUN))})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(classes, dtype=np.int64)
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["counts"])
-
-    counts = docs.select("text").mapInArrow(count, "counts binary")
-    parts = max(1, int(docs.sparkSession.sparkContext.defaultParallelism**0.5))
-    sums = counts.coalesce(parts * parts).mapInArrow(add, "counts binary")
-    total = np.zeros(classes, dtype=np.int64)
-    for row in sums.coalesce(parts).mapInArrow(add, "counts binary").toLocalIterator():
-        total += np.frombuffer(row["counts"], dtype=np.int64)
-    return np.minimum(np.log2(total + 1) * 6, 255).astype(np.uint8)
+            for run, counts in zip(batch.column("run").to_pylist(), batch.column("counts"), strict=True):
+                sums[run] = sums.get(run, 0) + np.frombuffer(counts.as_buffer(), dtype=np.int64)
+        yield from runs(sums)
+
+    def runs(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        columns = [pa.array(list(sums), pa.int32()), pa.array([own.tobytes() for own in sums.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["run", "counts"])
+
+    counts = docs.select("text").mapInArrow(count, "run int, counts binary")
+    total = np.zeros((classes // RARITY_RUN, RARITY_RUN), dtype=np.int64)
+    for row in counts.repartition("run").mapInArrow(add, "run int, counts binary").collect():
+        total[row["run"]] = np.frombuffer(row["counts"], dtype=np.int64)
+    return np.minimum(np.log2(total.ravel() + 1) * 6, 255).astype(np.uint8)
 
 
 def _sets(texts, size: int, rarity: np.ndarray) -> Iterator[np.ndarray]:
