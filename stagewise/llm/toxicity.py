@@ -2,6 +2,7 @@
 
 Examples and documents are TF-IDF vectors over terms that labels depend on:
 words, and the first letters of words, which catch endings never seen before.
+How strictly terms are chosen is settled by cross-validation on the examples.
 The index holds, for each term, its examples in blocks and the largest weight
 in each block.  A search adds up those largest weights to bound every block,
 opens blocks from the highest bound down, and stops once no unopened block can
@@ -11,6 +12,7 @@ reach the nearest examples found.  The result is the exact nearest neighbours.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,11 @@ from stagewise.session import work_root
 EXAMPLES = 20_000
 NEIGHBOURS = 15
 PREFIXES = (4, 5, 6)
-#: A term is kept if most examples with it are toxic, by this many standard deviations.
-DEVIATIONS = 6.0
+#: A term is kept if the toxic examples among those with it exceed their usual number by so many
+#: standard deviations and make up such a share.  Cross-validation picks one of each.
+DEVIATIONS = (6.0, 4.0)
+PURITIES = (0.5, 0.6, 0.7, 0.8, 0.9)
+FOLDS = 5
 BLOCK = 128
 
 
@@ -107,8 +112,68 @@ def _find(terms: np.ndarray, hashes: np.ndarray, rows: np.ndarray) -> tuple[np.n
     return _pick(at[known], rows[known], len(terms))
 
 
-def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
-    """Index at most ``examples`` labelled rows, drawn evenly by a hash of their ids.
+def _telling(n, toxic, share: float, deviations: float, purity: float):
+    """Whether terms that ``n`` examples hold, ``toxic`` of them toxic, tell toxic texts; for arrays and columns."""
+    excess = toxic - n * share
+    spread = max(share * (1 - share), 1e-9)
+    return (n >= 3) & (toxic >= n * purity) & (excess > 0) & (excess * excess >= n * (deviations**2 * spread))
+
+
+@dataclass
+class Examples:
+    """Labelled examples as term counts, with the number of examples and toxic ones per fold for each term."""
+
+    terms: np.ndarray
+    n: np.ndarray
+    toxic: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+    tf: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    ids: list
+
+    def index(self, deviations: float, purity: float, without: int | None = None) -> ExampleIndex:
+        """An index of all examples, or of those outside one fold, by the terms that these examples choose."""
+        used = self.folds != (-1 if without is None else without)
+        n, toxic = (x.sum(0) - (0 if without is None else x[without]) for x in (self.n, self.toxic))
+        share = float(self.labels[used].mean()) if used.any() else 0.0
+        chosen = _telling(n, toxic, share, deviations, purity)
+        idf = np.log((1 + used.sum()) / (1 + n)) + 1
+        own = used[self.rows] & chosen[self.places]
+        rows, places, tf = self.rows[own], self.places[own], self.tf[own]
+        # Examples that share their rarest term stand together, so that few blocks have high bounds.
+        rank = np.empty(len(idf), dtype=np.int64)
+        rank[np.argsort(idf, kind="stable")] = np.arange(len(idf))
+        rarest = np.full(len(used), -1)
+        np.maximum.at(rarest, rows, rank[places])
+        order = np.argsort(rarest, kind="stable")
+        order = order[used[order]]
+        number = np.zeros(len(used), dtype=np.int64)
+        number[order] = np.arange(len(order))
+        place = np.cumsum(chosen) - 1
+        ids = [self.ids[row] for row in order]
+        return ExampleIndex(self.terms[chosen], idf[chosen], number[rows], place[places], tf, self.labels[order], ids)
+
+    def errors(self, deviations: float, purity: float, fold: int) -> tuple[int, int]:
+        """Toxic examples of a fold that the other folds miss, and sound ones that they call toxic."""
+        index = self.index(deviations, purity, fold)
+        scores = np.where(self.folds == fold, index.blank_rate, 0.0)
+        at = np.searchsorted(index.terms, self.terms)
+        known = np.append(index.terms, np.uint64(0))[at] == self.terms
+        known &= at < len(index.terms)
+        own = (self.folds[self.rows] == fold) & known[self.places]
+        rows, places, tf = self.rows[own], at[self.places[own]], self.tf[own]
+        found, first = np.unique(rows, return_index=True)
+        for row, a, b in zip(found, first, np.append(first, len(rows))[1:], strict=True):
+            scores[row] = index.vote(places[a:b], tf[a:b], NEIGHBOURS)[0]
+        wrong = (scores >= 0.5) != (self.labels > 0)
+        wrong &= self.folds == fold
+        return int((wrong & (self.labels > 0)).sum()), int((wrong & (self.labels == 0)).sum())
+
+
+def count_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examples:
+    """Term counts of at most ``examples`` labelled rows, drawn evenly by a hash of their ids.
 
     ``labels`` holds ``doc_id`` and ``toxic``; rows without either are left out.
     """
@@ -116,38 +181,43 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
         F.col("doc_id"), F.col("toxic").cast("int").alias("toxic")
     )
     sample = labels.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").checkpoint()
+    fold = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).cast("int")
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("fold", fold).checkpoint()
+    names = [f"{kind}{k}" for kind in ("n", "toxic") for k in range(FOLDS)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column("toxic").to_numpy()
+            toxic, folds = batch.column("toxic").to_numpy(), batch.column("fold").to_numpy()
             for texts in text_slices(batch.column("text")):
                 hashes, owners = text_terms(texts)
                 once = np.unique(mix(hashes + mix(owners.astype(np.uint64))), return_index=True)[1]
                 found, place = np.unique(hashes[once], return_inverse=True)
-                own = toxic[texts.first_row + owners[once]]
+                own = texts.first_row + owners[once]
+                key, size = folds[own] * len(found) + place, FOLDS * len(found)
+                sums = [np.bincount(key, minlength=size), np.bincount(key, toxic[own], minlength=size).astype(np.int64)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(found.view(np.int64)),
-                        pa.array(np.bincount(place, minlength=len(found))),
-                        pa.array(np.bincount(place, weights=own, minlength=len(found)).astype(np.int64)),
-                    ],
-                    names=["term", "n", "toxic"],
+                    [pa.array(found.view(np.int64)), *(pa.array(x) for x in np.concatenate(sums).reshape(2 * FOLDS, -1))],
+                    names=["term", *names],
                 )
 
-    total, share = rows.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
-    spread = max(share * (1 - share), 1e-9)
+    sizes = {r["fold"]: (r["n"], r["toxic"]) for r in rows.groupBy("fold").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).collect()}
+    every = [sum(x) for x in zip((0, 0), *sizes.values(), strict=True)]
+    n, toxic = (sum(F.col(f"{kind}{k}") for k in range(FOLDS)) for kind in ("n", "toxic"))
+    wanted = _telling(n, toxic, every[1] / max(every[0], 1), min(DEVIATIONS), min(PURITIES))
+    for k, (size, part) in sizes.items():
+        share = (every[1] - part) / max(every[0] - size, 1)
+        wanted |= _telling(n - F.col(f"n{k}"), toxic - F.col(f"toxic{k}"), share, min(DEVIATIONS), min(PURITIES))
     chosen = (
-        rows.mapInArrow(count, "term long, n long, toxic long")
+        rows.mapInArrow(count, ", ".join(f"{name} long" for name in ["term", *names]))
         .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") - F.col("n") * share >= DEVIATIONS * F.sqrt(F.col("n") * spread))
-        .where("n >= 3 and 2 * toxic >= n")
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .where(wanted)
         .toArrow()
     )
     terms = chosen["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
-    terms, idf = terms[order], np.log((1 + total) / (1 + chosen["n"].to_numpy()[order])) + 1
+    terms = terms[order]
+    counts = np.array([chosen[name].to_numpy()[order] for name in names], dtype=np.int64)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,32 +227,50 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
                 part = slice(texts.first_row, texts.first_row + texts.rows)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id")[part],
-                        batch.column("toxic")[part],
+                        *(batch.column(name)[part] for name in ("doc_id", "toxic", "fold")),
                         pa.ListArray.from_arrays(pa.array(bounds), pa.array(place, pa.int64())),
                         pa.ListArray.from_arrays(pa.array(bounds), pa.array(tf, pa.int64())),
                     ],
-                    names=["doc_id", "toxic", "places", "tf"],
+                    names=["doc_id", "toxic", "fold", "places", "tf"],
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(vectors, f"doc_id {id_type}, toxic int, places array<long>, tf array<long>").toArrow()
-    # Examples that share their rarest term stand together, so that few blocks have high bounds.
-    rarest = [max(p, key=lambda place: (idf[place], place), default=-1) for p in found["places"].to_pylist()]
-    found = found.append_column("rarest", pa.array(rarest, pa.int64()))
-    found = found.sort_by([("rarest", "ascending"), ("doc_id", "ascending")])
+    schema = f"doc_id {id_type}, toxic int, fold int, places array<long>, tf array<long>"
+    found = rows.mapInArrow(vectors, schema).toArrow().sort_by("doc_id")
     places, tf = found["places"].to_pylist(), found["tf"].to_pylist()
-    return ExampleIndex(
+    return Examples(
         terms,
-        idf,
+        counts[:FOLDS],
+        counts[FOLDS:],
         np.repeat(np.arange(len(places)), [len(p) for p in places]).astype(np.int64),
         np.array([x for p in places for x in p], dtype=np.int64),
         np.array([x for p in tf for x in p], dtype=np.float64),
         found["toxic"].to_numpy().astype(np.float64),
+        found["fold"].to_numpy(),
         found["doc_id"].to_pylist(),
     )
 
 
+def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
+    """Index labelled examples by the terms whose choice labels held-out examples best."""
+    spark = docs.sparkSession
+    counted = count_examples(docs, labels, examples)
+    settings = [(d, p) for d in DEVIATIONS for p in PURITIES]
+    shared = spark.sparkContext.broadcast(counted)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for trial in batch.column("id").to_pylist():
+                missed, false = shared.value.errors(*settings[trial // FOLDS], trial % FOLDS)
+                yield pa.RecordBatch.from_pydict({"setting": [trial // FOLDS], "missed": [missed], "false": [false]})
+
+    trials = len(settings) * FOLDS
+    judged = spark.range(0, trials, 1, trials).mapInArrow(judge, "setting long, missed long, false long")
+    wrong = judged.groupBy("setting").agg(F.sum("missed").alias("missed"), F.sum("false").alias("false")).collect()
+    best = min(wrong, key=lambda r: (r["missed"] + r["false"], r["missed"], r["setting"]))
+    return counted.index(*settings[best["setting"]])
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, neighbours: int = NEIGHBOURS) -> DataFrame:
     """``doc_id, score, evidence`` for each document: the chance that it is toxic, and the examples that say so.
 
