@@ -2,10 +2,10 @@
 
 Each task tokenizes its documents and packs them by best-fit decreasing.  Dual
 feasible functions then give a number of sequences that no packing of these
-pieces can go below.  Each block hands over the loosest sequences that keep it
-above that bound, at least its last open one; the handed-over documents are regrouped and packed anew,
-and the new packing is kept where it needs fewer sequences.  Only the rows of
-loose sequences are ever shuffled.
+pieces can go below.  While all blocks together need more than that, they hand
+over every sequence with room; the handed-over pieces are mixed across blocks
+and packed anew, and the new packing is kept where it needs fewer sequences.
+Only rows that describe pieces are ever shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from stagewise.session import work_root
 
 CAPACITY = 4096
 BLOCK_PIECES = 100_000
-ROUNDS = 4
+#: Sequences are handed over at most this often; it ends sooner once that saves none.
+ROUNDS = 16
 _BIN_BITS, _BLOCK_BITS, _ROUND_BITS = 18, 12, 58
 
 
@@ -53,8 +54,8 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, places
 
 
-def bin_bound(lengths: np.ndarray, capacity: int) -> float:
-    """A number of bins that no packing of these lengths can go below.
+def bin_bound(lengths: np.ndarray, capacity: int, numbers: np.ndarray | None = None) -> float:
+    """A number of bins that no packing of these lengths, each occurring once or ``numbers`` times, can go below.
 
     The largest sum over dual feasible functions: the volume, rounding down to
     multiples of 1/k, and counting pieces over 1 - e as whole while dropping
@@ -62,7 +63,7 @@ def bin_bound(lengths: np.ndarray, capacity: int) -> float:
     """
     if not len(lengths):
         return 0.0
-    counts = np.bincount(lengths, minlength=capacity + 1).astype(np.float64)
+    counts = np.bincount(lengths, numbers, minlength=capacity + 1).astype(np.float64)
     sizes = np.arange(capacity + 1)
     best = float((counts * sizes).sum() / capacity)
     for k in range(1, 21):
@@ -77,23 +78,6 @@ def bin_bound(lengths: np.ndarray, capacity: int) -> float:
     return max(best, float((whole + middle).max()))
 
 
-def loose_bins(bins: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """For each piece, whether its bin is among the loosest that make up the gap to the bound.
-
-    The loosest bin of all is always one: the block may need it, but pieces of
-    other blocks can still fill it up.
-    """
-    if not len(bins):
-        return np.zeros(0, dtype=bool)
-    room = capacity - np.bincount(bins, weights=lengths).astype(np.int64)
-    gap = (len(room) - bin_bound(lengths, capacity)) * capacity
-    order = np.argsort(-room, kind="stable")
-    before = np.cumsum(room[order]) - room[order]
-    loose = np.zeros(len(room), dtype=bool)
-    loose[order] = (before < max(gap - 0.5, 0.5)) & (room[order] > 0)
-    return loose[bins]
-
-
 def _pieces(ids: np.ndarray, bounds: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
     """Row, number, start, length and checksum of the pieces that texts are cut into."""
     counts = -(-np.diff(bounds) // capacity)
@@ -127,7 +111,7 @@ def pack_documents(
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = (
         f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, "
-        "sequence_id long, offset long, loose boolean"
+        "sequence_id long, offset long, room long"
     )
 
     def packed(columns: list, ids: pa.Array, base: int) -> pa.RecordBatch:
@@ -139,9 +123,9 @@ def pack_documents(
                 *(pa.array(c, pa.int64()) for c in columns[1:]),
                 pa.array(base + bins, pa.int64()),
                 pa.array(places, pa.int64()),
-                pa.array(loose_bins(bins, columns[2], capacity)),
+                pa.array(capacity - np.bincount(bins, columns[2]).astype(np.int64)[bins]),
             ],
-            names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "loose"],
+            names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "room"],
         )
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,24 +164,28 @@ def pack_documents(
         return pack_group
 
     pieces = docs.select("doc_id", "text").mapInArrow(pack_partition, schema).checkpoint()
-    settled = [pieces.where("not loose")]
-    loose = pieces.where("loose")
+    opened = F.count_if(F.col("offset") == 0)  # each sequence has one piece there
+    sizes = pieces.groupBy("length").agg(F.count("*").alias("n"), opened.alias("opened")).toArrow()
+    least = bin_bound(sizes["length"].to_numpy(), capacity, sizes["n"].to_numpy())
+    excess = sizes["opened"].to_numpy().sum() - np.ceil(least - 1e-6)
+    settled = []
     for turn in range(1, ROUNDS + 1):
-        waiting = loose.count()
-        if not waiting:
+        loose = pieces.where("room > 0")
+        waiting, before = loose.agg(F.count("*"), opened).first()
+        if excess <= 0 or not waiting:
             break
         groups = -(-waiting // block_pieces)
-        loose = (
-            loose.withColumn("group", F.pmod(F.xxhash64("sequence_id"), F.lit(groups)))
+        settled.append(pieces.where("room = 0"))
+        pieces = (
+            loose.withColumn("group", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(groups)))
             .groupBy("group")
             .applyInArrow(repack(turn), schema)
             .checkpoint()
         )
-        if groups == 1:
+        saved = before - pieces.where("offset = 0").count()
+        if groups == 1 or not saved:
             break
-        settled.append(loose.where("not loose"))
-        loose = loose.where("loose")
-    result = loose
+        excess -= saved
     for part in settled:
-        result = result.unionByName(part)
-    return result.drop("loose")
+        pieces = pieces.unionByName(part)
+    return pieces.drop("room")
