@@ -1,101 +1,100 @@
-"""Fingerprint documents by consistent weighted sampling, with Spark expressions alone.
-
-A document is a bag of words weighted by their counts.  Every word belongs to
-one of 64 bins.  Within a bin each word draws from gamma and uniform numbers
-that depend on the word alone.  The word with the smallest draw stands for the
-bin, together with the step that its weight falls on.  Two documents agree on
-a bin with a probability equal to the generalised Jaccard similarity of their
-weights: the shared part of the counts over the larger part.
+"""Fingerprint documents by consistent weighted sampling.
+
+A document is a bag of words weighted by their counts.  A fingerprint has 64
+places.  For each place every word draws from gamma and uniform numbers that
+depend on the word and the place alone.  The word with the smallest draw stands
+in the place, together with the step that its weight falls on.  Two documents
+agree on a place with a probability equal to the generalised Jaccard similarity
+of their weights: the shared part of the counts over the larger part.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from stagewise.llm.words import SPACED, TextSlice, find_words, mix, row_numbers, text_slices
 from stagewise.session import work_root
 
-BINS = 64
-_DRAW_BITS = 12
+PLACES = 64
+_DRAWS = 1 << 13
 #: At most this many rows of ids are sent to all executors; more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
-def _gamma_values() -> list[float]:
-    """4,096 equally likely values of gamma(2, 1): where 1 - (1 + x) exp(-x) passes each middle."""
+def _draw_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Equally likely values of an exponential draw, and of the logarithm of a gamma(2, 1) draw."""
+    middles = (np.arange(_DRAWS) + 0.5) / _DRAWS
     grid = np.linspace(0, 30, 3_000_001)
-    chance = 1 - (1 + grid) * np.exp(-grid)
-    return np.interp((np.arange(1 << _DRAW_BITS) + 0.5) / (1 << _DRAW_BITS), chance, grid).tolist()
-
+    return -np.log(middles), np.log(np.interp(middles, 1 - (1 + grid) * np.exp(-grid), grid))
 
-def _constant(values: list[float] | np.ndarray) -> Column:
-    """An array that Spark works out once per plan; thousands of separate literals would slow planning."""
-    return F.split(F.lit(",".join(f"{v:.9g}" for v in values)), ",").cast("array<double>")
 
-
-def with_samples(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the array ``name``: for each bin with words, the bin and 16 bits of its sample.
+def _samples(texts: TextSlice, exponential: np.ndarray, log_gamma: np.ndarray) -> np.ndarray:
+    """For each text and place, the place's number and 16 bits of its sample.
 
     With r and c from gamma(2, 1) and b uniform, a weight w falls on step
-    t = floor(ln(w) / r + b) and draws c / exp(r (t - b + 1)).  The three
-    numbers come from different bits of the word's hash.  Null texts count as
-    empty, and an empty text is one empty word.
+    t = floor(ln(w) / r + b) and draws c / exp(r (t - b + 1)), of which the
+    logarithm is the rank.  Large r decide the smallest draws, so r is the sum
+    of two exponential draws, which reaches further than one table.  All
+    draws of a word for a place are bits of one hash.
+    """
+    words = find_words(texts, SPACED)
+    blank = np.flatnonzero(np.diff(words.bounds) == 0)
+    hashes = np.concatenate([words.hashes, np.zeros(len(blank), dtype=np.uint64)])
+    rows = np.concatenate([row_numbers(words.bounds), blank])
+    order = np.lexsort((hashes, rows))
+    hashes, rows = hashes[order], rows[order]
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))
+    first = np.flatnonzero(new)
+    log_weight = np.log(np.diff(np.append(first, len(hashes))))
+    hashes, starts = hashes[first], np.searchsorted(rows[first], np.arange(texts.rows))
+    out = np.empty((texts.rows, PLACES), dtype=np.int32)
+    for place, seed in enumerate(mix(np.arange(1, PLACES + 1, dtype=np.uint64))):
+        hashed = mix(hashes ^ seed).view(np.int64)
+        r = exponential[hashed & (_DRAWS - 1)] + exponential[(hashed >> 13) & (_DRAWS - 1)]
+        b = ((hashed >> 39) & ((1 << 25) - 1)) / (1 << 25)
+        step = np.floor(log_weight / r + b)
+        rank = log_gamma[(hashed >> 26) & (_DRAWS - 1)] - r * (step - b + 1)
+        sample = (hashed + step.astype(np.int64) * 40503) & 0xFFFF
+        smallest = np.minimum.reduceat(((rank * (1 << 36)).astype(np.int64) << 16) | sample, starts)
+        out[:, place] = (smallest & 0xFFFF) | (place << 16)
+    return out
+
+
+def sample_words(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Replace the column ``text`` by the array ``name`` of its samples.
+
+    Null texts count as empty, and a text without words is one empty word.
     """
-    gammas = _gamma_values()
-    gamma, log_gamma = _constant(gammas), _constant(np.log(gammas))
+    others = [field for field in rows.schema if field.name != text]
+    names = [field.name for field in others]
 
-    def bits(hashed: Column, part: int) -> Column:
-        return F.shiftrightunsigned(hashed, _DRAW_BITS * part).bitwiseAND((1 << _DRAW_BITS) - 1)
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = _draw_tables()
+        for batch in batches:
+            for texts in text_slices(batch.column(text), 500_000):
+                part = slice(texts.first_row, texts.first_row + texts.rows)
+                bounds = pa.array(np.arange(0, PLACES * texts.rows + 1, PLACES), pa.int32())
+                samples = pa.ListArray.from_arrays(bounds, pa.array(_samples(texts, *tables).ravel()))
+                yield pa.RecordBatch.from_arrays([*(batch.column(n)[part] for n in names), samples], names=[*names, name])
 
-    words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+")
-    rows = rows.withColumn("_words", F.sort_array(F.transform(words, lambda word: F.xxhash64(word))))
-    last = F.filter(
-        F.sequence(F.lit(0), F.size("_words") - 1),
-        lambda i: ~F.get("_words", i).eqNullSafe(F.get("_words", i + 1)),
-    )
-    rows = rows.withColumn("_last", last)
-
-    def draw(at: Column, k: Column) -> Column:
-        word = F.get("_words", at)
-        weight = at - F.coalesce(F.get("_last", k - 1), F.lit(-1))
-        r = F.get(gamma, bits(word, 0).cast("int"))
-        b = bits(word, 1) / float(1 << _DRAW_BITS)
-        return F.struct(
-            word.alias("word"), r.alias("r"), b.alias("b"), F.floor(F.log(weight) / r + b).alias("step")
-        )
-
-    def sortable(x: Column) -> Column:
-        """Bin, rank and sample in one number; ranks stay between -64 and 64, which fill 32 bits."""
-        rank = F.get(log_gamma, bits(x["word"], 2).cast("int")) - x["r"] * (x["step"] - x["b"] + 1)
-        ordered = ((rank + 64.0) * 33554432.0).cast("long")
-        sample = (F.shiftrightunsigned(x["word"], 48) + x["step"] * 40503).bitwiseAND(0xFFFF)
-        place = F.shiftrightunsigned(x["word"], 3 * _DRAW_BITS).bitwiseAND(BINS - 1)
-        return F.shiftleft(place, 48).bitwiseOR(F.shiftleft(ordered, 16)).bitwiseOR(sample)
-
-    rows = rows.withColumn("_draws", F.sort_array(F.transform(F.transform("_last", draw), sortable)))
-    first = F.filter(
-        "_draws",
-        lambda x, i: (i == 0) | (F.shiftright(x, 48) != F.shiftright(F.get("_draws", i - 1), 48)),
-    )
-    samples = F.transform(
-        first, lambda x: F.shiftleft(F.shiftright(x, 48), 16).bitwiseOR(x.bitwiseAND(0xFFFF)).cast("int")
-    )
-    return rows.withColumn(name, samples).drop("_words", "_last", "_draws")
+    schema = StructType([*others, StructField(name, ArrayType(IntegerType()))])
+    return rows.withColumn(text, F.lower(text)).mapInArrow(sample, schema)
 
 
 def fingerprint_text(samples: Column) -> Column:
-    """The samples as text: six hexadecimal digits for each bin with words."""
+    """The samples as text: six hexadecimal digits for each place."""
     return F.array_join(F.transform(samples, lambda x: F.lpad(F.hex(x), 6, "0")), "")
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of bins on which two fingerprints agree, of the bins that either fills."""
-
-    def bins(samples: Column) -> Column:
-        return F.transform(samples, lambda x: F.shiftright(x, 16))
-
-    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(bins(one), bins(other)))
+    """The share of places on which two fingerprints agree."""
+    return F.array_size(F.array_intersect(one, other)) / PLACES
 
 
 def successors(ids: DataFrame) -> DataFrame:
@@ -117,6 +116,11 @@ def successors(ids: DataFrame) -> DataFrame:
     )
 
 
+def _sample_edited(rows: DataFrame) -> DataFrame:
+    """Replace the column ``edited`` by its digest and its samples."""
+    return sample_words(rows.withColumn("edited_text_sha256", F.sha2("edited", 256)), "edited", "edited_samples")
+
+
 def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint each document, and its text with the last quarter taken from the next document.
 
@@ -130,7 +134,7 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     work_root(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    own = with_samples(docs, "text", "samples").select("doc_id", "n_chars", "samples").checkpoint()
+    own = sample_words(docs, "text", "samples").checkpoint()
     once = own.where("doc_id is not null").dropDuplicates(["doc_id"])
     after = (
         successors(once.select("doc_id"))
@@ -152,20 +156,11 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
             F.expr("left(text, cast(n_chars - floor(n_chars / 4) as int))"), F.coalesce("head", F.lit(""))
         ).alias("edited"),
     )
-    edited = with_samples(edited, "edited", "edited_samples").select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_text_sha256"), "edited_samples"
-    )
+    edited = _sample_edited(edited)
     following = after.join(once.select(F.col("doc_id").alias("next_id"), F.col("samples").alias("next_samples")), "next_id")
     known = once.select("doc_id", "samples").join(following.select("doc_id", "next_samples"), "doc_id")
     named = edited.where("doc_id is not null").join(known, "doc_id")
-    unnamed = with_samples(docs.where("doc_id is null"), "text", "samples")
+    unnamed = docs.where("doc_id is null")
     unnamed = unnamed.withColumn("edited", F.expr("left(text, cast(n_chars - floor(n_chars / 4) as int))"))
-    unnamed = with_samples(unnamed, "edited", "edited_samples").select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_text_sha256"),
-        "edited_samples",
-        "samples",
-        F.lit(None).cast("array<int>").alias("next_samples"),
-    )
-    return named.unionByName(unnamed)
+    unnamed = _sample_edited(sample_words(unnamed, "text", "samples"))
+    return named.unionByName(unnamed.withColumn("next_samples", F.lit(None).cast("array<int>")))
