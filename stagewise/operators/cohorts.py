@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stagewise.functions.calendar import monday_week_label
 from stagewise.functions.rounding import pct, round_cents_scaled
 from stagewise.operators.funnel import rate_columns, stage_count_columns
+from stagewise.schemas import OFFER_STAGES
 
 
 def _creation_day() -> F.Column:
@@ -70,3 +72,25 @@ def weekly_cohort_funnel(offers: DataFrame) -> DataFrame:
     return weekly.select(
         "cohort_week", "total_offers", "sent", "viewed", "signed", "accepted", *rate_columns()
     )
+
+
+def offer_cumulative_flow(offers: DataFrame) -> DataFrame:
+    """Per day on which anything happened: the offers rows that had reached each stage by its end.
+
+    Times fold to one row per day first, and only those rows meet in the
+    window that adds them up.
+    """
+    reached = F.array(
+        *[
+            F.struct(F.lit(s.key).alias("stage"), F.to_date(s.column).alias("day"))
+            for s in OFFER_STAGES
+        ]
+    )
+    daily = (
+        offers.select(F.inline(reached))
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(*[F.count_if(F.col("stage") == s.key).alias(s.key) for s in OFFER_STAGES])
+    )
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("day", *[F.sum(s.key).over(so_far).alias(s.key) for s in OFFER_STAGES])

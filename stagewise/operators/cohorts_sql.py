@@ -43,3 +43,15 @@ SELECT cohort_week, total_offers, sent, viewed, signed, accepted,
        {rate('accepted', 'total_offers')} AS overall_offer_to_acceptance_pct
 FROM w
 """
+
+_FLOW_STAGES = ("created", "sent", "viewed", "signed", "accepted")
+_REACHED = " UNION ALL ".join(
+    f"SELECT '{s}' AS stage, CAST({s}_timestamp AS DATE) AS day FROM offers "
+    f"WHERE {s}_timestamp IS NOT NULL"
+    for s in _FLOW_STAGES
+)
+_RUNNING = ", ".join(
+    f"sum(count(*) FILTER (stage = '{s}')) OVER (ORDER BY day)::BIGINT AS {s}" for s in _FLOW_STAGES
+)
+
+OFFER_CUMULATIVE_FLOW_SQL = f"SELECT day, {_RUNNING} FROM ({_REACHED}) GROUP BY day"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewise.functions.calendar import hours_between
+from stagewise.functions.calendar import hours_between, to_ntz
 from stagewise.operators.rows import stack_rows
 from stagewise.operators.sequence import number_in_order
 from stagewise.schemas import LIFECYCLE_EVENTS, OFFER_STAGES
@@ -145,3 +145,40 @@ def offer_event_gaps(offer_events: DataFrame, partitions: int | None = None) ->
         previous_time.alias("previous_timestamp"),
         hours_between(previous_time, F.col("timestamp")).alias("hours_since_previous_event"),
     )
+
+
+CLOSED_STATUSES = ("accepted", "declined", "expired")
+
+
+def stalled_offers(
+    offers: DataFrame, offer_events: DataFrame, as_of=None, stale_hours: float = 24
+) -> DataFrame:
+    """Open offers whose newest event is more than ``stale_hours`` old, with that event's name.
+
+    An offer is closed once it has an acceptance time or an accepted, declined
+    or expired status.  Events without a time or dated after ``as_of`` do not
+    count; of events at the same time the one that arrived last is the newest,
+    then the one of greatest id.  Offers without any such event are left out.
+    An offer with very many events is one row per task before the shuffle.
+    """
+    clock = to_ntz(as_of)
+    newest = (
+        offer_events.where(F.col("offer_id").isNotNull() & (F.col("timestamp") <= clock))
+        .groupBy("offer_id")
+        .agg(F.max(F.struct("timestamp", "ingested_at", "event_id", "event_name")).alias("last"))
+        .select(
+            "offer_id",
+            F.col("last.event_name").alias("last_event_name"),
+            F.col("last.timestamp").alias("last_event_time"),
+            hours_between(F.col("last.timestamp"), clock).alias("idle_hours"),
+        )
+        .where(F.col("idle_hours") > float(stale_hours))
+    )
+    status = F.lower(F.regexp_replace("offer_status", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    still_open = F.col("accepted_timestamp").isNull() & ~status.isin(*CLOSED_STATUSES)
+    waiting = offers.where(F.coalesce(still_open, F.col("accepted_timestamp").isNull()))
+    return (
+        waiting.select("offer_id", "candidate_id", "offer_status")
+        .dropDuplicates(["offer_id"])
+        .join(newest, "offer_id")
+    )

@@ -69,3 +69,21 @@ FROM e
 WINDOW w AS (PARTITION BY offer_id
              ORDER BY timestamp ASC NULLS LAST, event_id ASC NULLS LAST, event_name ASC NULLS LAST)
 """
+
+STALLED_OFFERS_SQL = f"""
+WITH last AS (
+  SELECT offer_id, event_name, timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY offer_id
+             ORDER BY timestamp DESC, ingested_at DESC, event_id DESC) AS place
+    FROM offer_events WHERE timestamp <= TIMESTAMP '2026-07-10 00:00:00'
+  ) WHERE place = 1
+)
+SELECT o.offer_id, o.candidate_id, o.offer_status, last.event_name AS last_event_name,
+       last.timestamp AS last_event_time,
+       {hours("last.timestamp", "TIMESTAMP '2026-07-10 00:00:00'")} AS idle_hours
+FROM (SELECT DISTINCT offer_id, candidate_id, offer_status FROM offers
+      WHERE accepted_timestamp IS NULL
+        AND lower(trim(offer_status)) NOT IN ('accepted', 'declined', 'expired')) o
+JOIN last ON o.offer_id = last.offer_id
+WHERE {hours("last.timestamp", "TIMESTAMP '2026-07-10 00:00:00'")} > 24
+"""

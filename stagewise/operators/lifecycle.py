@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagewise.operators.asof import join_latest
 from stagewise.schemas import INTERVIEW_EVENT, OFFER_STAGES
 
 
@@ -46,8 +47,10 @@ def _event_id(*parts: F.Column) -> F.Column:
 def offer_event_log(offers: DataFrame, interviews: DataFrame) -> DataFrame:
     """The lifecycle log that the offers' stage times and interview bookings imply.
 
-    One event per offers row and reached stage, plus an 'Interview Scheduled'
-    event for each accepted offer and each timed interview of its candidate.
+    One event per offers row and reached stage, plus one 'Interview Scheduled'
+    event per timed interview of a candidate with an accepted offer.  An
+    interview follows the offer its candidate had accepted last by then, or
+    the first accepted one if it was booked before any acceptance.
     """
     stage_events = F.filter(
         F.array(
@@ -65,18 +68,22 @@ def offer_event_log(offers: DataFrame, interviews: DataFrame) -> DataFrame:
         "event_name",
         "timestamp",
     )
-    accepted = offers.where(
-        F.col("accepted_timestamp").isNotNull() & F.col("candidate_id").isNotNull()
-    ).select("candidate_id", "offer_id")
-    slots = interviews.where(
-        F.col("candidate_id").isNotNull() & F.col("schedule_time").isNotNull()
-    ).select("candidate_id", "interview_id", "schedule_time")
-    booked = accepted.join(slots, "candidate_id", "inner").select(
-        _event_id(F.col("offer_id"), F.lit(INTERVIEW_EVENT), F.col("interview_id")).alias(
-            "event_id"
-        ),
+    accepted = (
+        offers.where(F.col("accepted_timestamp").isNotNull() & F.col("candidate_id").isNotNull())
+        .groupBy("candidate_id", "accepted_timestamp")
+        .agg(F.min("offer_id").alias("offer_id"))
+    )
+    slots = interviews.select("candidate_id", "interview_id", "schedule_time")
+    followed = join_latest(slots, accepted, "candidate_id", "schedule_time", "accepted_timestamp")
+    # Written first, so that adaptive execution can split a candidate with very many interviews.
+    first = accepted.groupBy("candidate_id").agg(
+        F.min_by("offer_id", "accepted_timestamp").alias("first_offer_id")
+    ).checkpoint()
+    offer_id = F.coalesce("latest.offer_id", "first_offer_id")
+    booked = followed.join(first, "candidate_id").select(
+        _event_id(offer_id, F.lit(INTERVIEW_EVENT), F.col("interview_id")).alias("event_id"),
         "candidate_id",
-        "offer_id",
+        offer_id.alias("offer_id"),
         F.lit(INTERVIEW_EVENT).alias("event_name"),
         F.col("schedule_time").alias("timestamp"),
     )

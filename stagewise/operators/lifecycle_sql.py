@@ -39,10 +39,18 @@ FROM offers WHERE {column} IS NOT NULL"""
     )
     + """
 UNION ALL
-SELECT md5(coalesce(o.offer_id, '') || '|Interview Scheduled|' || i.interview_id) AS event_id,
-       o.candidate_id, o.offer_id, 'Interview Scheduled' AS event_name,
-       i.schedule_time AS timestamp
-FROM offers o JOIN interviews i ON o.candidate_id = i.candidate_id
-WHERE o.accepted_timestamp IS NOT NULL AND i.schedule_time IS NOT NULL
+SELECT md5(coalesce(offer_id, '') || '|Interview Scheduled|' || interview_id) AS event_id,
+       candidate_id, offer_id, 'Interview Scheduled' AS event_name, schedule_time AS timestamp
+FROM (
+  SELECT i.candidate_id, i.interview_id, i.schedule_time, o.offer_id,
+         row_number() OVER (
+           PARTITION BY i.interview_id
+           ORDER BY o.accepted_timestamp <= i.schedule_time DESC,
+                    CASE WHEN o.accepted_timestamp <= i.schedule_time
+                         THEN o.accepted_timestamp END DESC,
+                    o.accepted_timestamp, o.offer_id) AS choice
+  FROM offers o JOIN interviews i ON o.candidate_id = i.candidate_id
+  WHERE o.accepted_timestamp IS NOT NULL AND i.schedule_time IS NOT NULL
+) WHERE choice = 1
 """
 )

@@ -44,3 +44,46 @@ SELECT offer_id, candidate_id, offer_status,
        created_timestamp, sent_timestamp, viewed_timestamp, signed_timestamp, accepted_timestamp
 FROM offers
 """
+
+_SECONDS = "date_trunc('second', {0})"
+
+
+def _sealed(candidate: str, created: str) -> str:
+    return (
+        f"sha256(coalesce({candidate}, 'None') || '|' || t.offer_id || '|' || "
+        f"coalesce(strftime({created}, '%Y-%m-%dT%H:%M:%S'), 'None') || '|TAG_V1')"
+    )
+
+
+EXPLAIN_TAMPERED_OFFERS_SQL = f"""
+WITH t AS (
+  SELECT row_number() OVER () AS row, * FROM offers
+  WHERE offer_hash IS NOT NULL AND offer_hash <> {seal()}
+), who AS (
+  SELECT DISTINCT offer_id, candidate_id AS v FROM offer_events WHERE candidate_id IS NOT NULL
+), born AS (
+  SELECT DISTINCT offer_id, {_SECONDS.format("timestamp")} AS v FROM offer_events
+  WHERE timestamp IS NOT NULL AND lower(event_name) = 'offer created'
+), tries AS (
+  SELECT row, 0 AS edited, candidate_id AS c, {_SECONDS.format("created_timestamp")} AS b
+  FROM t WHERE lower(offer_hash) = {_sealed("candidate_id", "created_timestamp")}
+  UNION ALL
+  SELECT row, 1, who.v, {_SECONDS.format("created_timestamp")} FROM t JOIN who USING (offer_id)
+  WHERE lower(offer_hash) = {_sealed("who.v", "created_timestamp")}
+  UNION ALL
+  SELECT row, 1, candidate_id, born.v FROM t JOIN born USING (offer_id)
+  WHERE lower(offer_hash) = {_sealed("candidate_id", "born.v")}
+  UNION ALL
+  SELECT row, 1, who.v, born.v FROM t JOIN who USING (offer_id) JOIN born USING (offer_id)
+  WHERE lower(offer_hash) = {_sealed("who.v", "born.v")}
+), fits AS (
+  SELECT row, min(edited) AS edited, any_value(c) AS c, any_value(b) AS b FROM tries GROUP BY row
+)
+SELECT offer_id,
+       CASE WHEN edited = 0 THEN 'retyped' WHEN edited = 1 THEN 'edited'
+            WHEN EXISTS (SELECT 1 FROM offers o WHERE lower(o.offer_hash) = lower(t.offer_hash)
+                         AND o.offer_id <> t.offer_id) THEN 'copied'
+            ELSE 'unknown' END AS cause,
+       c AS sealed_candidate_id, b AS sealed_created_timestamp
+FROM t LEFT JOIN fits USING (row)
+"""

@@ -12,8 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewise.functions.calendar import hours_between
+from stagewise.functions.calendar import (
+    MICROS_PER_HOUR,
+    hours_between,
+    micros_between,
+    monday_week_label,
+)
 from stagewise.operators.sequence import number_in_order
+from stagewise.session import work_root
 
 TIMELINE_COLUMNS = (
     "candidate_id",
@@ -104,3 +110,43 @@ def candidate_time_to_first_offer(candidates: DataFrame, offers: DataFrame) -> D
             ),
         )
     )
+
+
+def weekly_time_to_first_offer(candidates: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per registration week: its candidates, those with an offer, and their hours to the first one.
+
+    ``median_hours`` is exact.  The waits of a week are numbered in order over
+    as many slices as the data needs, and the middle one and the one before it
+    are picked out, so a week that holds most of the rows fits any task.
+    """
+    waits = candidate_time_to_first_offer(candidates, offers).select(
+        monday_week_label(F.to_date("registered_at")).alias("registration_week"),
+        micros_between(F.col("registered_at"), F.col("first_offer_at")).alias("micros"),
+    )
+    work_root(candidates.sparkSession)
+    waits = waits.checkpoint()
+    weeks = waits.groupBy("registration_week").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count("micros").alias("candidates_with_offer"),
+        F.sum(F.col("micros").cast("decimal(38,0)")).cast("double").alias("total"),
+    )
+    ranked = number_in_order(
+        waits.where(F.col("micros").isNotNull()), "registration_week", ["micros"], ["micros"], "place"
+    )
+    size = F.col("candidates_with_offer")
+    middle = ranked.join(
+        weeks.select("registration_week", "candidates_with_offer"), "registration_week"
+    ).where(F.col("place") == F.floor(size / 2) + 1)
+    upper = F.col("micros").cast("double") / MICROS_PER_HOUR
+    lower = F.col("previous.micros").cast("double") / MICROS_PER_HOUR
+    medians = middle.select(
+        "registration_week",
+        F.when(size % 2 == 1, upper).otherwise((lower + upper) / 2).alias("median_hours"),
+    )
+    return weeks.join(medians, "registration_week", "left").select(
+        "registration_week",
+        "candidates",
+        "candidates_with_offer",
+        (F.col("total") / F.nullif(size, F.lit(0)) / MICROS_PER_HOUR).alias("mean_hours"),
+        "median_hours",
+    )

@@ -1,6 +1,6 @@
 """DuckDB statement of what the candidate offer timeline returns."""
 
-from stagewise.functions.sql_text import hours
+from stagewise.functions.sql_text import MICROS_PER_HOUR, hours, micros, week
 
 CANDIDATE_OFFER_TIMELINE_SQL = f"""
 SELECT candidate_id, offer_id, created_timestamp,
@@ -30,3 +30,16 @@ SELECT c.candidate_id, c.created_at AS registered_at, f.first_offer_at,
        {hours("c.created_at", "f.first_offer_at")} AS hours_to_first_offer
 FROM candidates c LEFT JOIN f ON c.candidate_id = f.candidate_id
 """
+
+WEEKLY_TIME_TO_FIRST_OFFER_SQL = f"""
+WITH w AS (
+  SELECT {week("registered_at")} AS registration_week, hours_to_first_offer AS h,
+         {micros("registered_at", "first_offer_at")} AS us
+  FROM ({CANDIDATE_TIME_TO_FIRST_OFFER_SQL})
+)
+SELECT registration_week, count(*)::BIGINT AS candidates, count(h)::BIGINT AS candidates_with_offer,
+       sum(us)::DOUBLE / count(h)::DOUBLE / {MICROS_PER_HOUR} AS mean_hours,
+       (list_sort(list(h) FILTER (h IS NOT NULL))[(count(h) + 1) // 2]
+        + list_sort(list(h) FILTER (h IS NOT NULL))[count(h) // 2 + 1]) / 2 AS median_hours
+FROM w GROUP BY registration_week
+"""

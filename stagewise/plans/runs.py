@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.operators import (
+    acceptance,
     cohorts,
     delays,
     events,
@@ -27,7 +28,7 @@ from stagewise.operators import (
     seals,
     timeline,
 )
-from stagewise.plans import exports, quarantine, scheduling, validation
+from stagewise.plans import cleaning, exports, nightly, quarantine, scheduling, validation
 from stagewise.schemas import OFFERS_SCHEMA
 from stagewise.session import new_run_dir
 from stagewise.sources.csv import read_csv
@@ -42,6 +43,8 @@ from stagewise.streaming.source import event_stream
 # default to the current time.
 REPORT_AS_OF = "2026-07-10 00:00:00"
 SLA_HOURS = 24
+# Offers are scored in mid-window, while some are open and earlier ones are settled.
+SCORING_AS_OF = "2026-06-12 00:00:00"
 BOOKING_SEED = 42
 # A pattern that only the event table matches: a stream reads what is inside the
 # matching paths, so one file and a folder of part files both work.
@@ -112,6 +115,14 @@ def weekly_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.weekly_cohort_funnel(_tables(spark, data_dir).offers)
 
 
+def offer_cumulative_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.offer_cumulative_flow(_tables(spark, data_dir).offers)
+
+
+def offer_acceptance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return acceptance.offer_acceptance_scores(_tables(spark, data_dir).offers, SCORING_AS_OF)
+
+
 # Stage delays ------------------------------------------------------------------------
 
 
@@ -188,6 +199,11 @@ def candidate_time_to_first_offer(spark: SparkSession, data_dir: str) -> DataFra
     return timeline.candidate_time_to_first_offer(t.candidates, t.offers)
 
 
+def weekly_time_to_first_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return timeline.weekly_time_to_first_offer(t.candidates, t.offers)
+
+
 def offer_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.offer_event_gaps(_tables(spark, data_dir).offer_events)
 
@@ -309,6 +325,11 @@ def top_event_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.top_event_offers(_tables(spark, data_dir).offer_events)
 
 
+def stalled_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return events.stalled_offers(t.offers, t.offer_events, REPORT_AS_OF, stale_hours=24)
+
+
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.ingest_lag_quantiles(_tables(spark, data_dir).offer_events)
 
@@ -345,6 +366,11 @@ def tampered_offer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return seals.tampered_offer_contacts(t.candidates, t.offers)
 
 
+def explain_tampered_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return seals.explain_tampered_offers(t.offers, t.offer_events)
+
+
 def seal_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return seals.seal_offers(_tables(spark, data_dir).offers)
 
@@ -447,6 +473,26 @@ def scheduler_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduling.scheduler_run(store, BOOKING_SEED).status_counts
 
 
+def nightly_offer_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nightly.nightly_offer_run(
+        _fresh_store(spark, "nightly_store"),
+        _tables(spark, data_dir),
+        new_run_dir(spark, "nightly_reports"),
+        REPORT_AS_OF,
+        SLA_HOURS,
+        BOOKING_SEED,
+    )
+
+
+def repair_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = cleaning.repair_offers(_tables(spark, data_dir), new_run_dir(spark, "repaired"))
+    return spark.read.parquet(path)
+
+
+def clean_offer_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_offer_store(_tables(spark, data_dir), new_run_dir(spark, "cleaned"))
+
+
 # Streams -----------------------------------------------------------------------------
 
 

@@ -2,6 +2,7 @@
 
 from stagewise.functions.sql_text import micros
 from stagewise.operators.interviews_sql import PENDING_OFFERS
+from stagewise.operators.quality_sql import VALIDATION_SUMMARY_SQL
 
 LOAD_OFFER_STORE_SQL = """
 SELECT 'candidates' AS table_name, count(*)::BIGINT AS row_count FROM candidates
@@ -57,3 +58,12 @@ STREAM_LAST_EVENT_PER_OFFER_SQL = """
 SELECT offer_id, max(timestamp) AS last_event_time FROM offer_events
 WHERE offer_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY offer_id
 """
+
+NIGHTLY_OFFER_RUN_SQL = f"""
+SELECT (SELECT count(*) FROM offers)::BIGINT AS offers_loaded,
+       (SELECT overall_status FROM ({VALIDATION_SUMMARY_SQL})) AS overall_status,
+       (SELECT count(*) FROM ({PENDING_OFFERS}))::BIGINT AS interviews_created,
+       (SELECT count(*) FROM offers JOIN candidates USING (candidate_id))::BIGINT AS report_rows,
+       ((SELECT count(*) FROM interviews WHERE interview_status = 'Scheduled')
+        + (SELECT count(*) FROM ({PENDING_OFFERS})))::BIGINT AS interviews_scheduled
+"""

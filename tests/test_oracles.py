@@ -15,6 +15,7 @@ from stagewise.operators import (
     lifecycle_sql,
     offers_view_sql,
     quality_sql,
+    repair_sql,
     reports_sql,
     seals_sql,
     timeline_sql,
@@ -57,6 +58,16 @@ CASES = {
         runs.candidate_time_to_first_offer,
         timeline_sql.CANDIDATE_TIME_TO_FIRST_OFFER_SQL,
     ),
+    "weekly_time_to_first_offer": (
+        runs.weekly_time_to_first_offer,
+        timeline_sql.WEEKLY_TIME_TO_FIRST_OFFER_SQL,
+    ),
+    "offer_cumulative_flow": (runs.offer_cumulative_flow, cohorts_sql.OFFER_CUMULATIVE_FLOW_SQL),
+    "stalled_offers": (runs.stalled_offers, events_sql.STALLED_OFFERS_SQL),
+    "explain_tampered_offers": (runs.explain_tampered_offers, seals_sql.EXPLAIN_TAMPERED_OFFERS_SQL),
+    "repair_offers": (runs.repair_offers, repair_sql.REPAIR_OFFERS_SQL),
+    "clean_offer_store": (runs.clean_offer_store, repair_sql.CLEAN_OFFER_STORE_SQL),
+    "nightly_offer_run": (runs.nightly_offer_run, runs_sql.NIGHTLY_OFFER_RUN_SQL),
     "dashboard_summary": (runs.dashboard_summary, reports_sql.DASHBOARD_SUMMARY_SQL),
     "interview_outcome_by_acceptance_week": (
         runs.interview_outcome_by_acceptance_week,
