@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stagewise.llm import credentials, fingerprints
 from stagewise.llm.decontamination import find_benchmark_passages
 from stagewise.llm.jaccard_join import link_similar_documents
+from stagewise.llm.licenses import find_licenses, license_score
 from stagewise.llm.packing import pack_documents
 from stagewise.llm.quality import grade_documents
 from stagewise.llm.suffix_tree import score_texts
@@ -129,3 +130,25 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     grade = F.col("quality") * (2 - F.col("toxic"))
     ratings = _table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
     return grade_documents(_table(spark, folder, "documents"), ratings, wanted=1)
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names, with the plain phrases among them counted apart."""
+    found = find_licenses(_table(spark, folder, "documents"))
+    phrases = F.filter("detections", lambda x: x["is_phrase"])
+    either = F.filter("detections", lambda x: x["is_phrase"] | x["kept"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x["label"]))), ",")
+
+    starts = F.transform(phrases, lambda x: x["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(either).alias("labels"),
+        license_score(F.col("detections")).alias("score"),
+    )
