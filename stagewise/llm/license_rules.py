@@ -4,7 +4,8 @@ Texts are matched as lower-case words with single spaces between them, so
 ``GPL-3.0`` reads ``gpl 3 0`` and a link reads as the words of its address.  A
 rule begins with the plain letters that a text must hold for the rule to be
 tried at all.  For each license there are its full names, its short names and
-its links.  A name after words such as "licensed under" is a grant of its own.
+its links.  A name after words such as "licensed under", or
+after the tag that source files carry, is a grant of its own.
 """
 
 from __future__ import annotations
@@ -129,8 +130,8 @@ LICENSES: dict[str, tuple[list[str], list[str], list[str]]] = {
 }
 
 _GRANT = (
-    "(?:dual )?(?:licen[cs]ed|released|distributed|published|available|covered|provided|offered|redistribute it and or modify it)"
-    " (?:under|by) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:a )?"
+    "(?:spdx license identifier |(?:dual )?(?:licen[cs]ed|released|distributed|published|available|covered|provided|offered|redistribute it and or modify it)"
+    " (?:under|by) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:a )?)"
 )
 
 
