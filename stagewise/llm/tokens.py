@@ -33,14 +33,11 @@ def default_tokenizer() -> str:
 
 
 class WordTokenizer:
-    """Encodes slices of texts, for tokenizers of lower-case words that mark each word's end."""
+    """Encodes slices of texts, for tokenizers of lower-case words."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
-        vocabulary = self.library.get_vocab(with_added_tokens=True)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -50,15 +47,15 @@ class WordTokenizer:
         self.ids = np.empty(0, dtype=np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        """Letter runs are encoded together and told apart by their end marks, the rest one by one."""
+        """Letter runs are encoded together and told apart by their places, the rest one by one."""
         plain = np.fromiter((t.isalpha() for t in texts), dtype=bool, count=len(texts))
-        joined = " ".join(t for t, is_plain in zip(texts, plain, strict=True) if is_plain)
-        ids = np.array(self.library.encode(joined, add_special_tokens=False).ids, dtype=np.uint32)
-        stops = np.flatnonzero(self.ends_word[ids]) + 1
+        together = [t for t, is_plain in zip(texts, plain, strict=True) if is_plain]
+        encoded = self.library.encode(" ".join(together), add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype=np.uint32)
+        begins = np.cumsum([0] + [len(t) + 1 for t in together])
+        owner = np.searchsorted(begins, [at for at, _ in encoded.offsets], side="right") - 1
         count = np.zeros(len(texts), dtype=np.int64)
-        if len(stops) != plain.sum():
-            raise ValueError("the tokenizer does not mark the ends of words")
-        count[plain] = np.diff(stops, prepend=0)
+        count[plain] = np.bincount(owner, minlength=len(together))
         other = [
             self.library.encode(t, add_special_tokens=False).ids
             for t, is_plain in zip(texts, plain, strict=True)
@@ -67,7 +64,7 @@ class WordTokenizer:
         count[~plain] = [len(i) for i in other]
         rest = np.array([i for one in other for i in one], dtype=np.uint32)
         place = np.zeros(len(texts), dtype=np.int64)
-        place[plain] = stops - count[plain]
+        place[plain] = np.cumsum(count[plain]) - count[plain]
         place[~plain] = len(ids) + np.cumsum(count[~plain]) - count[~plain]
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
