@@ -6,85 +6,102 @@ depend on the word and the place alone.  The word with the smallest draw stands
 in the place, together with the step that its weight falls on.  Two documents
 agree on a place with a probability equal to the generalised Jaccard similarity
 of their weights: the shared part of the counts over the larger part.
+
+All work is done by Spark expressions.  Several versions of one text are
+fingerprinted together, so that a word they share draws only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
-
-from stagewise.llm.words import SPACED, TextSlice, find_words, mix, row_numbers, text_slices
-from stagewise.session import work_root
 
 PLACES = 64
-_DRAWS = 1 << 13
-#: At most this many rows of ids are sent to all executors; more are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Places that are drawn for in one row.  More make code too long for the JVM to compile.
+_BLOCK = 4
+_WHITE = " \t\n\x0b\f\r"
 
 
-def _draw_tables() -> tuple[np.ndarray, np.ndarray]:
-    """Equally likely values of an exponential draw, and of the logarithm of a gamma(2, 1) draw."""
-    middles = (np.arange(_DRAWS) + 0.5) / _DRAWS
-    grid = np.linspace(0, 30, 3_000_001)
-    return -np.log(middles), np.log(np.interp(middles, 1 - (1 + grid) * np.exp(-grid), grid))
+def _word_counts(rows: DataFrame, keys: list[str], texts: list[str]) -> DataFrame:
+    """``keys``, the hash of each word of any of the texts, and ``weight_<n>``, the logarithm of its count in each."""
+    versions = F.array(
+        *[F.struct(F.lit(n).alias("version"), F.lower(F.coalesce(t, F.lit(""))).alias("text")) for n, t in enumerate(texts)]
+    )
+    words = F.split(F.btrim("text", F.lit(_WHITE)), r"[\x20\x09-\x0D]+")
+    each = rows.select(*keys, F.inline(versions)).select(*keys, "version", F.explode(words).alias("word"))
+    # A word that a version lacks has no logarithm there, and takes no part.
+    weights = [F.log(F.count_if(F.col("version") == n)).alias(f"weight_{n}") for n in range(len(texts))]
+    return each.select(*keys, "version", F.xxhash64("word").alias("word")).groupBy(*keys, "word").agg(*weights)
+
 
+def sample_versions(rows: DataFrame, keys: list[str], texts: list[str]) -> DataFrame:
+    """``keys`` and an array of samples for each text column, named ``<text>_samples``.
 
-def _samples(texts: TextSlice, exponential: np.ndarray, log_gamma: np.ndarray) -> np.ndarray:
-    """For each text and place, the place's number and 16 bits of its sample.
+    Rows that share all keys are taken as one text.  Words are counted where
+    the rows are if these are partitioned by a key, and are shuffled otherwise.
 
     With r and c from gamma(2, 1) and b uniform, a weight w falls on step
     t = floor(ln(w) / r + b) and draws c / exp(r (t - b + 1)), of which the
-    logarithm is the rank.  Large r decide the smallest draws, so r is the sum
-    of two exponential draws, which reaches further than one table.  All
-    draws of a word for a place are bits of one hash.
+    logarithm is the rank.  A gamma(2, 1) draw is the negative logarithm of
+    the product of two uniform ones.  Rank and sample are kept in one number,
+    so the smallest number has the sample.
     """
-    words = find_words(texts, SPACED)
-    blank = np.flatnonzero(np.diff(words.bounds) == 0)
-    hashes = np.concatenate([words.hashes, np.zeros(len(blank), dtype=np.uint64)])
-    rows = np.concatenate([row_numbers(words.bounds), blank])
-    order = np.lexsort((hashes, rows))
-    hashes, rows = hashes[order], rows[order]
-    new = np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))
-    first = np.flatnonzero(new)
-    log_weight = np.log(np.diff(np.append(first, len(hashes))))
-    hashes, starts = hashes[first], np.searchsorted(rows[first], np.arange(texts.rows))
-    out = np.empty((texts.rows, PLACES), dtype=np.int32)
-    for place, seed in enumerate(mix(np.arange(1, PLACES + 1, dtype=np.uint64))):
-        hashed = mix(hashes ^ seed).view(np.int64)
-        r = exponential[hashed & (_DRAWS - 1)] + exponential[(hashed >> 13) & (_DRAWS - 1)]
-        b = ((hashed >> 39) & ((1 << 25) - 1)) / (1 << 25)
-        step = np.floor(log_weight / r + b)
-        rank = log_gamma[(hashed >> 26) & (_DRAWS - 1)] - r * (step - b + 1)
-        sample = (hashed + step.astype(np.int64) * 40503) & 0xFFFF
-        smallest = np.minimum.reduceat(((rank * (1 << 36)).astype(np.int64) << 16) | sample, starts)
-        out[:, place] = (smallest & 0xFFFF) | (place << 16)
-    return out
-
-
-def sample_words(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Replace the column ``text`` by the array ``name`` of its samples.
+    blocks = F.explode(F.array(*[F.lit(k) for k in range(0, PLACES, _BLOCK)])).alias("block")
+    drawn = _word_counts(rows, keys, texts).select("*", blocks)
+    weights = [f"weight_{n}" for n in range(len(texts))]
+    places = range(_BLOCK)
+
+    def bits(name: str, first: int, count: int) -> Column:
+        return F.shiftrightunsigned(name, first).bitwiseAND((1 << count) - 1) + 0.5
+
+    drawn = drawn.select(
+        *keys, "block", *weights,
+        *[F.xxhash64("word", F.col("block") + k).alias(f"one_{k}") for k in places],
+        *[F.xxhash64("word", F.col("block") + k + PLACES).alias(f"two_{k}") for k in places],
+    )
+    drawn = drawn.select(
+        *keys, "block", *weights,
+        *[F.col(f"one_{k}").bitwiseAND(0xFFFF).alias(f"mark_{k}") for k in places],
+        *[(64 * math.log(2) - F.log(bits(f"one_{k}", 0, 32) * bits(f"one_{k}", 32, 32))).alias(f"r_{k}") for k in places],
+        *[F.log(48 * math.log(2) - F.log(bits(f"two_{k}", 0, 24) * bits(f"two_{k}", 24, 24))).alias(f"c_{k}") for k in places],
+        *[(bits(f"two_{k}", 48, 16) / 65536).alias(f"b_{k}") for k in places],
+    )
+    steps = {(n, k): F.floor(F.col(w) / F.col(f"r_{k}") + F.col(f"b_{k}")) for n, w in enumerate(weights) for k in places}
+    drawn = drawn.select("*", *[step.alias(f"step_{n}_{k}") for (n, k), step in steps.items()])
 
-    Null texts count as empty, and a text without words is one empty word.
-    """
-    others = [field for field in rows.schema if field.name != text]
-    names = [field.name for field in others]
+    def ranked(n: int, k: int) -> Column:
+        step = F.col(f"step_{n}_{k}")
+        rank = F.col(f"c_{k}") - F.col(f"r_{k}") * (step - F.col(f"b_{k}") + 1)
+        sample = (F.col(f"mark_{k}") + step * 40503).bitwiseAND(0xFFFF)
+        return F.shiftleft((rank * float(1 << 36)).cast("long"), 16).bitwiseOR(sample)
+
+    smallest = drawn.groupBy(*keys, "block").agg(*[F.min(ranked(n, k)).alias(f"{n}_{k}") for n, k in steps])
+
+    def samples(n: int) -> Column:
+        """The samples of one version with the numbers of their places above them."""
+        placed = [
+            F.col(f"{n}_{k}").bitwiseAND(0xFFFF).bitwiseOR(F.shiftleft(F.col("block") + k, 16)).cast("int") for k in places
+        ]
+        return F.sort_array(F.flatten(F.collect_list(F.array(*placed))))
+
+    return smallest.groupBy(*keys).agg(*[samples(n).alias(f"{text}_samples") for n, text in enumerate(texts)])
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _draw_tables()
-        for batch in batches:
-            for texts in text_slices(batch.column(text), 500_000):
-                part = slice(texts.first_row, texts.first_row + texts.rows)
-                bounds = pa.array(np.arange(0, PLACES * texts.rows + 1, PLACES), pa.int32())
-                samples = pa.ListArray.from_arrays(bounds, pa.array(_samples(texts, *tables).ravel()))
-                yield pa.RecordBatch.from_arrays([*(batch.column(n)[part] for n in names), samples], names=[*names, name])
 
-    schema = StructType([*others, StructField(name, ArrayType(IntegerType()))])
-    return rows.withColumn(text, F.lower(text)).mapInArrow(sample, schema)
+def fingerprint_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``samples``, the fingerprint, of each row of ``docs``.
+
+    Null texts count as empty, and a text without words is one empty word.
+    Equal texts have equal fingerprints.  Repeated rows and rows without a
+    ``doc_id`` are fingerprinted each, an empty table gives no rows, and other
+    columns are ignored.
+    """
+    # A set number keeps partitions apart that are small to read but long to work on.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    rows = rows.repartition(partitions, "row")
+    return sample_versions(rows, ["row", "doc_id"], ["text"]).select("doc_id", F.col("text_samples").alias("samples"))
 
 
 def fingerprint_text(samples: Column) -> Column:
@@ -95,72 +112,3 @@ def fingerprint_text(samples: Column) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """The share of places on which two fingerprints agree."""
     return F.array_size(F.array_intersect(one, other)) / PLACES
-
-
-def successors(ids: DataFrame) -> DataFrame:
-    """``doc_id, next_id`` for distinct ids: the next larger id, and the smallest after the largest.
-
-    Ids are split into ranges and followed up within each; only one row per
-    range is looked at across ranges.
-    """
-    ranges = ids.repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()).checkpoint()
-    first = ranges.groupBy("range").agg(F.min("doc_id").alias("first"))
-    order = Window.orderBy("range")
-    smallest = F.min("first").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    first = first.select("range", F.coalesce(F.lead("first").over(order), smallest).alias("following"))
-    within = F.lead("doc_id").over(Window.partitionBy("range").orderBy("doc_id"))
-    return (
-        ranges.withColumn("within", within)
-        .join(first, "range")
-        .select("doc_id", F.coalesce("within", "following").alias("next_id"))
-    )
-
-
-def _sample_edited(rows: DataFrame) -> DataFrame:
-    """Replace the column ``edited`` by its digest and its samples."""
-    return sample_words(rows.withColumn("edited_text_sha256", F.sha2("edited", 256)), "edited", "edited_samples")
-
-
-def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint each document, and its text with the last quarter taken from the next document.
-
-    Returns ``doc_id, n_chars, edited_text_sha256, samples, edited_samples,
-    next_samples``.  The next document is that of the next larger id, and the
-    first follows the last.  Null texts count as empty.  Rows that share an id
-    should be copies of one row.  A row without an id has no next document: its
-    last quarter is cut off and ``next_samples`` is null.  An empty table gives
-    no rows, and other columns are ignored.
-    """
-    work_root(docs.sparkSession)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    own = sample_words(docs, "text", "samples").checkpoint()
-    once = own.where("doc_id is not null").dropDuplicates(["doc_id"])
-    after = (
-        successors(once.select("doc_id"))
-        .join(once.select("doc_id", "n_chars"), "doc_id")
-        .select("doc_id", "next_id", F.floor(F.col("n_chars") / 4).alias("taken"))
-        .checkpoint()
-    )
-    few = after.count() <= BROADCAST_ROWS
-    heads = (
-        docs.dropDuplicates(["doc_id"]) if own.count() > once.count() else docs
-    ).select(F.col("doc_id").alias("next_id"), "text")
-    heads = heads.join(F.broadcast(after) if few else after, "next_id").select(
-        "doc_id", F.expr("left(text, cast(taken as int))").alias("head")
-    )
-    edited = docs.join(heads, "doc_id", "left").select(
-        "doc_id",
-        "n_chars",
-        F.concat(
-            F.expr("left(text, cast(n_chars - floor(n_chars / 4) as int))"), F.coalesce("head", F.lit(""))
-        ).alias("edited"),
-    )
-    edited = _sample_edited(edited)
-    following = after.join(once.select(F.col("doc_id").alias("next_id"), F.col("samples").alias("next_samples")), "next_id")
-    known = once.select("doc_id", "samples").join(following.select("doc_id", "next_samples"), "doc_id")
-    named = edited.where("doc_id is not null").join(known, "doc_id")
-    unnamed = docs.where("doc_id is null")
-    unnamed = unnamed.withColumn("edited", F.expr("left(text, cast(n_chars - floor(n_chars / 4) as int))"))
-    unnamed = _sample_edited(sample_words(unnamed, "text", "samples"))
-    return named.unionByName(unnamed.withColumn("next_samples", F.lit(None).cast("array<int>")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewise.llm import credentials, fingerprints
+from stagewise.llm import credentials
 from stagewise.llm.decontamination import find_benchmark_passages
 from stagewise.llm.jaccard_join import link_similar_documents
 from stagewise.llm.licenses import find_licenses, license_score
@@ -95,20 +95,6 @@ def is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all texts, and how they hold up when a quarter of a text is replaced."""
-    found = fingerprints.fingerprint_with_edits(_table(spark, folder, "documents"))
-    return found.select(
-        "doc_id",
-        "n_chars",
-        F.col("edited_text_sha256").alias("edited_sha256"),
-        fingerprints.fingerprint_text(F.col("samples")).alias("fingerprint"),
-        fingerprints.fingerprint_text(F.col("edited_samples")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("samples"), F.col("edited_samples")).alias("near_edited"),
-        fingerprints.likeness(F.col("samples"), F.col("next_samples")).alias("near_next"),
-    )
-
-
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as compressed token files and describe what is read back."""
     segments = write_token_files(_table(spark, folder, "documents"), new_run_dir(spark, "tokens"))
