@@ -50,34 +50,22 @@ def _spans(kind: int, pattern: str, value_group: int, keep) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
-def find_credentials(
-    docs: DataFrame, repository: str = "source", owner: str = "source", copied_owners: int = COPIED_OWNERS
-) -> DataFrame:
-    """``doc_id`` and ``spans`` for each document.
-
-    A span has ``start, kind, end, value, repositories, owners, live``: where it
-    stands in code points (``end`` exclusive), the number of its kind in KINDS,
-    the secret value, how many repositories and owners have that value in any
-    document, and whether fewer than ``copied_owners`` owners do.  Spans of the
-    first three kinds are always kept, those of kind ``value`` only if live and
-    not inside another one.  Rows without an owner count as one owner.  Null and
-    empty texts have no spans, repeated rows are reported each, an empty table
-    gives no rows, and other columns are ignored.
-    """
+def _with_spans(docs: DataFrame, kept: list[str], repository: str, owner: str, copied_owners: int) -> DataFrame:
+    """Each row's columns ``kept``, as a struct of that name, and its ``spans``."""
     work_root(docs.sparkSession)
 
     def mixed(value: Column) -> Column:
         return value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
 
     rows = docs.select(
-        "doc_id",
+        F.struct(*kept).alias("kept"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
     )
     found = rows.select(
         F.monotonically_increasing_id().alias("row"),
-        "doc_id",
+        "kept",
         "repository",
         "owner",
         F.concat(
@@ -90,9 +78,10 @@ def find_credentials(
     each = found.select("row", "repository", "owner", F.explode("spans").alias("span"))
     each = each.withColumn("hash", F.sha2(F.col("span.value"), 256))
     owned = each.groupBy("hash", "repository", "owner").agg(F.count("*").alias("n"))
+    # Written first, so that adaptive execution can split a value that everybody copies.
     spread = owned.groupBy("hash").agg(
         F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners")
-    )
+    ).checkpoint()
     judged = (
         each.join(spread, "hash")
         .groupBy("row")
@@ -115,12 +104,29 @@ def find_credentials(
     judged = judged.select("row", F.sort_array(F.concat("named", more)).alias("judged"))
     kind = judged.schema["judged"].dataType.simpleString()
     return (
-        found.select("row", "doc_id")
+        found.select("row", "kept")
         .join(judged, "row", "left")
-        .select("doc_id", F.coalesce("judged", F.array().cast(kind)).alias("spans"))
+        .select("kept", F.coalesce("judged", F.array().cast(kind)).alias("spans"))
     )
 
 
+def find_credentials(
+    docs: DataFrame, repository: str = "source", owner: str = "source", copied_owners: int = COPIED_OWNERS
+) -> DataFrame:
+    """``doc_id`` and ``spans`` for each document.
+
+    A span has ``start, kind, end, value, repositories, owners, live``: where it
+    stands in code points (``end`` exclusive), the number of its kind in KINDS,
+    the secret value, how many repositories and owners have that value in any
+    document, and whether fewer than ``copied_owners`` owners do.  Spans of the
+    first three kinds are always kept, those of kind ``value`` only if live and
+    not inside another one.  Rows without an owner count as one owner.  Null and
+    empty texts have no spans, repeated rows are reported each, an empty table
+    gives no rows, and other columns are ignored.
+    """
+    return _with_spans(docs, ["doc_id"], repository, owner, copied_owners).select("kept.doc_id", "spans")
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     kinds = F.array(*map(F.lit, KINDS))
@@ -130,16 +136,39 @@ def span_list(spans: Column) -> Column:
     )
 
 
-def mask_credentials(docs: DataFrame, mask: str = "[SECRET]", **options) -> DataFrame:
-    """The documents with the value of every live credential replaced; other columns stay as they are.
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """The text with the value of each span replaced where it stands; values that overlap get one mask."""
 
-    Expects rows that share an id to be copies of one row; rows without an id
-    are matched by no finding and keep their text.
-    """
-    live = F.transform(F.filter("spans", lambda x: x["live"]), lambda x: x["value"])
-    found = find_credentials(docs, **options).select("doc_id", live.alias("_values")).where("size(_values) > 0")
-    found = found.dropDuplicates(["doc_id"])
-    masked = F.aggregate(
-        F.coalesce("_values", F.array().cast("array<string>")), F.col("text"), lambda text, value: F.replace(text, value, F.lit(mask))
+    def cut(state: Column, span: Column) -> Column:
+        start = span["end"] - F.length(span["value"])
+        apart = (state["at"] == 0) | (start >= state["at"])
+        before = F.substring(text, state["at"] + 1, F.greatest(start - state["at"], F.lit(0)))
+        pieces = F.when(apart, F.concat(state["pieces"], F.array(before, F.lit(mask)))).otherwise(state["pieces"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), pieces.alias("pieces"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+    return F.aggregate(
+        F.array_sort(F.transform(spans, lambda x: F.struct((x["end"] - F.length(x["value"])).alias("start"), x["end"].alias("end"), x["value"].alias("value")))),
+        begin,
+        cut,
+        lambda state: F.concat(F.array_join(state["pieces"], ""), F.substring(text, state["at"] + 1, F.length(text))),
     )
-    return docs.join(found, "doc_id", "left").withColumn("text", masked).select(*docs.columns)
+
+
+def mask_credentials(
+    docs: DataFrame,
+    mask: str = "[SECRET]",
+    repository: str = "source",
+    owner: str = "source",
+    copied_owners: int = COPIED_OWNERS,
+) -> DataFrame:
+    """The documents with the value of every live credential replaced where it was found.
+
+    The same characters elsewhere in the text stay, and so do all other columns.
+    Each row is masked by its own findings, with or without a ``doc_id``.  Null
+    texts stay null, and an empty table gives no rows.
+    """
+    found = _with_spans(docs, docs.columns, repository, owner, copied_owners)
+    live = F.filter("spans", lambda x: x["live"])
+    text = F.when(F.size(live) > 0, _masked(F.col("kept.text"), live, mask)).otherwise(F.col("kept.text"))
+    return found.select(*[text.alias(c) if c == "text" else F.col("kept")[c].alias(c) for c in docs.columns])
