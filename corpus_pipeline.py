@@ -2,6 +2,11 @@
 
 Each stage takes what the one before it kept.  ``run`` applies them in order,
 writing each stage's documents as Parquet before the next one reads them.
+
+Documents are told apart by their ``doc_id``.  If some lack one or share one,
+rows are numbered instead, so each is judged by its own text all the same.
+Null and empty texts are kept up to the end, where they are an end token each,
+and a table without documents gives no sequences.
 """
 
 from __future__ import annotations
@@ -15,29 +20,49 @@ from stagewise.llm.jaccard_join import link_similar_documents
 from stagewise.llm.packing import pack_documents
 from stagewise.llm.queries import is_contaminated
 from stagewise.llm.toxicity import score_toxicity
-from stagewise.session import new_run_dir
+from stagewise.session import new_run_dir, work_root
+
+
+_ROW = "_row"
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """The documents with an id of its own for each row."""
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return docs.withColumn(_ROW, F.col("doc_id"))
+    work_root(docs.sparkSession)
+    return docs.withColumn(_ROW, F.monotonically_increasing_id()).checkpoint()
+
+
+def _by_row(table: DataFrame) -> DataFrame:
+    """The same rows under their own ids."""
+    return table.drop("doc_id").withColumnRenamed(_ROW, "doc_id")
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop the documents whose ids are listed; rows without an id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Drop the rows whose own ids are listed."""
+    return rows.join(rejected.select(F.col("doc_id").alias(_ROW)), _ROW, "left_anti").drop(_ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return _without(docs, score_toxicity(docs, labels).where("score >= 0.5"))
+    rows = _identified(docs)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").join(rows.select("doc_id", _ROW), "doc_id")
+    return _without(rows, score_toxicity(_by_row(rows), _by_row(labels)).where("score >= 0.5"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, link_similar_documents(docs).where("component_id <> doc_id"))
+    """Keep the first document of each group that shares 80 % of its five-word shingles."""
+    rows = _identified(docs)
+    return _without(rows, link_similar_documents(_by_row(rows)).where("component_id <> doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, find_benchmark_passages(docs, benchmark).where(is_contaminated()))
+    rows = _identified(docs)
+    return _without(rows, find_benchmark_passages(_by_row(rows), benchmark).where(is_contaminated()))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
