@@ -30,6 +30,8 @@ LANES = 256
 STEPS = 256
 BLOCK = LANES * STEPS
 SEGMENT_TOKENS = 4_000_000
+#: Reading tasks take about this many segments each.
+SEGMENTS_PER_TASK = 4
 _LOW = np.uint64(1 << 31)
 _SHIFT, _WORD = np.uint64(SCALE), np.uint64(32)
 _MASK = np.uint64((1 << SCALE) - 1)
@@ -221,5 +223,5 @@ def read_token_files(segments: DataFrame) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    spread = placed.repartition(max(1, segments.sparkSession.sparkContext.defaultParallelism), "path")
+    spread = placed.repartition(-(-segments.count() // SEGMENTS_PER_TASK) or 1, "path", "offset")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

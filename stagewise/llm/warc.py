@@ -188,6 +188,15 @@ def _describe(fields: dict[str, str], payload: bytes, size: int) -> tuple:
     return page("WARC-Record-ID"), fields["WARC-Type"], size, stated, page("WARC-Refers-To")
 
 
+def _spread(rows: DataFrame, index: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to about as many tasks as there are bundles.
+
+    The rows are few and small, so Spark would put them all in one task, which
+    would then read every archive.  It leaves a set number of partitions alone.
+    """
+    return rows.repartition(max(1, index.select("bundle").distinct().count()), *keys)
+
+
 def read_archives(index: DataFrame) -> DataFrame:
     """Read all bundles of an index, frame by frame, one row for each record."""
 
@@ -199,7 +208,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                     frame = unpacker.decompress(read_range(bundle, start, size))
                     yield _rows([_describe(*record) for record in parse_records(frame)])
 
-    return index.select("bundle").distinct().mapInArrow(read, _RECORD)
+    return _spread(index.select("bundle").distinct(), index, "bundle").mapInArrow(read, _RECORD)
 
 
 def fetch_records(index: DataFrame) -> DataFrame:
@@ -216,4 +225,4 @@ def fetch_records(index: DataFrame) -> DataFrame:
                 record = frame[row["offset"] : row["offset"] + row["length"]]
                 yield _rows([_describe(*r) for r in parse_records(record)])
 
-    return index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame").mapInArrow(fetch, _RECORD)
+    return _spread(index, index, "bundle", "frame").sortWithinPartitions("bundle", "frame").mapInArrow(fetch, _RECORD)
