@@ -53,7 +53,8 @@ class WordTokenizer:
         encoded = self.library.encode(" ".join(together), add_special_tokens=False)
         ids = np.array(encoded.ids, dtype=np.uint32)
         begins = np.cumsum([0] + [len(t) + 1 for t in together])
-        owner = np.searchsorted(begins, [at for at, _ in encoded.offsets], side="right") - 1
+        places = np.fromiter((at for at, _ in encoded.offsets), dtype=np.int64, count=len(ids))
+        owner = np.searchsorted(begins, places, side="right") - 1
         count = np.zeros(len(texts), dtype=np.int64)
         count[plain] = np.bincount(owner, minlength=len(together))
         other = [
