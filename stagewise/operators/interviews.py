@@ -14,6 +14,7 @@ from stagewise.functions.calendar import hours_between, monday_week_label, to_nt
 from stagewise.functions.draw import hash_draw
 from stagewise.functions.rounding import pct, rate_pct, round_cents
 from stagewise.schemas import INTERVIEWS_SCHEMA
+from stagewise.session import work_root
 
 KPI_COLUMNS = (
     ("interviews_scheduled", "Scheduled"),
@@ -177,10 +178,13 @@ def acceptance_to_interview_hours(offers: DataFrame, interviews: DataFrame) -> D
     precede the acceptance (negative hours); candidates without a timed
     interview get NULL.
     """
+    # Written first, so that adaptive execution can split a candidate with very many offers.
+    work_root(offers.sparkSession)
     first_slot = (
         interviews.where(F.col("candidate_id").isNotNull() & F.col("schedule_time").isNotNull())
         .groupBy("candidate_id")
         .agg(F.min("schedule_time").alias("first_slot"))
+        .checkpoint()
     )
     accepted = offers.where(
         F.col("accepted_timestamp").isNotNull() & F.col("candidate_id").isNotNull()

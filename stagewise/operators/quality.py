@@ -15,6 +15,7 @@ from stagewise.functions.calendar import hours_between, micros_between, to_ntz
 from stagewise.functions.rounding import round_cents
 from stagewise.operators.rows import one_row, stack_rows
 from stagewise.schemas import DECLARED_CONSTRAINTS, TABLE_SCHEMAS
+from stagewise.session import work_root
 
 DEFAULT_SLA_HOURS = 24
 NO_EVENTS_REASON = "No events found in pipeline."
@@ -211,14 +212,16 @@ def annotate_offer_violations(candidates: DataFrame, offers: DataFrame) -> DataF
     """Every offers row with ``reasons``, the array of declared rules it breaks.
 
     Repeated offer ids are found by an aggregate joined back on the id, not a
-    window, so a hot id is folded on every task and the join's skew handling
-    can split it.
+    window, so a hot id is folded on every task.  They are written first, so
+    that the join's skew handling can split it.
     """
+    work_root(offers.sparkSession)
     repeated = (
         offers.groupBy("offer_id")
         .agg(F.count(F.lit(1)).alias("rows_with_id"))
         .where(F.col("rows_with_id") > 1)
         .select("offer_id", F.lit(True).alias("repeated_id"))
+        .checkpoint()
     )
     known = candidates.select("candidate_id", F.lit(True).alias("known_candidate"))
     flagged = offers.join(repeated, "offer_id", "left").join(known, "candidate_id", "left")

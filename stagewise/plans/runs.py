@@ -460,17 +460,25 @@ def export_dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, exports.DASHBOARD_SCHEMA)
 
 
+def _interview_store(spark: SparkSession, data_dir: str, label: str) -> OfferStore:
+    """A store to book interviews in: only the table that bookings are added to is copied."""
+    store = _fresh_store(spark, label)
+    store.create_tables()
+    store.replace("interviews", _tables(spark, data_dir).interviews)
+    return store
+
+
 def auto_schedule_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _fresh_store(spark, "booking_store")
-    load_store(store, _tables(spark, data_dir))
-    created = scheduling.auto_schedule_interviews(store, BOOKING_SEED)
+    store = _interview_store(spark, data_dir, "booking_store")
+    offers = _tables(spark, data_dir).offers
+    created = scheduling.auto_schedule_interviews(store, BOOKING_SEED, offers)
     return spark.createDataFrame([(created,)], "interviews_created bigint")
 
 
 def scheduler_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _fresh_store(spark, "scheduler_store")
-    load_store(store, _tables(spark, data_dir))
-    return scheduling.scheduler_run(store, BOOKING_SEED).status_counts
+    store = _interview_store(spark, data_dir, "scheduler_store")
+    offers = _tables(spark, data_dir).offers
+    return scheduling.scheduler_run(store, BOOKING_SEED, offers).status_counts
 
 
 def nightly_offer_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,6 +514,7 @@ def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         _events_arriving(spark, data_dir), out, f"{out}/_checkpoint", _RUN_ONCE
     )
     query.awaitTermination()
+    streams.compact_ingested_events(spark, out)
     return streams.read_ingested_events(spark, out)
 
 
@@ -560,4 +569,5 @@ def stream_last_event_per_offer(spark: SparkSession, data_dir: str) -> DataFrame
         _events_arriving(spark, data_dir), f"{out}/table", f"{out}/_checkpoint", _RUN_ONCE
     )
     query.awaitTermination()
+    streams.compact_last_event_table(spark, f"{out}/table")
     return streams.read_last_event_table(spark, f"{out}/table")

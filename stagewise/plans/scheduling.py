@@ -24,14 +24,17 @@ from stagewise.sources.store import OfferStore
 log = logging.getLogger(__name__)
 
 
-def auto_schedule_interviews(store: OfferStore, seed: int | str = 42) -> int:
+def auto_schedule_interviews(
+    store: OfferStore, seed: int | str = 42, offers: DataFrame | None = None
+) -> int:
     """Append one Scheduled interview per pending accepted offer; return how many were booked.
 
     The count is observed while the rows are written: the booking plan reads
     the table it appends to, so evaluating it again afterwards finds nothing.
-    No event is written.
+    No event is written.  Offers kept elsewhere can be given as ``offers``.
     """
-    pending = unscheduled_accepted(store.table("offers"), store.table("interviews"))
+    offers = store.table("offers") if offers is None else offers
+    pending = unscheduled_accepted(offers, store.table("interviews"))
     bookings = plan_interview_bookings(pending, seed)
     booked = Observation()
     store.append("interviews", bookings.observe(booked, F.count(F.lit(1)).alias("rows")))
@@ -46,7 +49,9 @@ class SchedulerResult:
     status_counts: DataFrame
 
 
-def scheduler_run(store: OfferStore, seed: int | str = 42) -> SchedulerResult:
+def scheduler_run(
+    store: OfferStore, seed: int | str = 42, offers: DataFrame | None = None
+) -> SchedulerResult:
     """Book pending interviews, then report the interviews per status after the booking."""
-    created = auto_schedule_interviews(store, seed)
+    created = auto_schedule_interviews(store, seed, offers)
     return SchedulerResult(created, interview_status_counts_plain(store.table("interviews")))

@@ -16,6 +16,7 @@ from stagewise.functions.calendar import micros_between
 from stagewise.operators.quality import event_totals, freshness_from_totals
 from stagewise.schemas import LIFECYCLE_EVENTS, OFFER_EVENTS_SCHEMA
 from stagewise.session import work_root
+from stagewise.streaming.compaction import compact, merged, prepare_versions
 
 EVENT_COLUMNS = OFFER_EVENTS_SCHEMA.fieldNames()
 _EVENTS_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in OFFER_EVENTS_SCHEMA.fields)
@@ -86,14 +87,15 @@ def start_event_ingest(
     rows cost and never reads what earlier batches stored.  Each batch writes
     the first arrivals of the ids it brought to ``out_dir/events``, or to
     ``out_dir/quarantine`` if they have no time, partitioned by arrival month
-    and micro-batch.  An id that comes again is written again; reading the
-    table resolves it to its earliest copy.
+    and micro-batch.  An id that comes again is written again; compacting the
+    table keeps its earliest copy.
     """
     spark = stream.sparkSession
     work_root(spark)
     events_path, quarantine_path = f"{out_dir}/events", f"{out_dir}/quarantine"
     _ensure_table(spark, events_path, _EVENTS_DDL, _ARRIVAL_PARTITIONS)
     _ensure_table(spark, quarantine_path, _EVENTS_DDL, _ARRIVAL_PARTITIONS)
+    prepare_versions(spark, f"{out_dir}/first_arrivals")
     first = _earliest_copies(stream)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -118,15 +120,20 @@ def _earliest_copies(events: DataFrame) -> DataFrame:
     )
 
 
-def _first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each event id's earliest stored copy, whether kept or quarantined.
+def _stored_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What each batch stored, whether kept or quarantined."""
+    events, quarantined = (_read_arrivals(spark, f"{out_dir}/{n}") for n in ("events", "quarantine"))
+    return events.unionByName(quarantined).drop("arrival_month")
 
-    An id is stored once for each batch that brought a copy of it.
-    """
-    stored = _read_arrivals(spark, f"{out_dir}/events").unionByName(
-        _read_arrivals(spark, f"{out_dir}/quarantine")
-    )
-    return _earliest_copies(stored)
+
+def compact_ingested_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Store each event id's first arrival once, and return these rows."""
+    return compact(_stored_arrivals(spark, out_dir), f"{out_dir}/first_arrivals", _earliest_copies)
+
+
+def _first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each event id's earliest copy so far: the compacted rows and the batches since."""
+    return merged(_stored_arrivals(spark, out_dir), f"{out_dir}/first_arrivals", _earliest_copies)
 
 
 def read_ingested_events(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -279,8 +286,8 @@ def start_last_event_upserts(
 
     The running maximum per offer is streaming state; every micro-batch
     writes the rows it changed as one batch partition.  A later time
-    replaces an earlier one and never the other way round, so reading the
-    table resolves each offer to its greatest stored time.
+    replaces an earlier one and never the other way round, so compacting the
+    table keeps each offer's greatest stored time.
     """
     latest = (
         stream.where(F.col("offer_id").isNotNull() & F.col("timestamp").isNotNull())
@@ -288,6 +295,7 @@ def start_last_event_upserts(
         .agg(F.max("timestamp").alias("last_event_time"))
     )
     _ensure_table(stream.sparkSession, table_path, _LATEST_DDL)
+    prepare_versions(stream.sparkSession, table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _replace_batch(batch, table_path, batch_id)
@@ -296,10 +304,15 @@ def start_last_event_upserts(
     return _start(writer, checkpoint, trigger)
 
 
+def _latest_times(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("offer_id").agg(F.max("last_event_time").alias("last_event_time"))
+
+
+def compact_last_event_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Store one row per offer with its newest event time, and return these rows."""
+    return compact(_read_batches(spark, table_path, _LATEST_DDL), table_path, _latest_times)
+
+
 def read_last_event_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The upserted table: one row per offer with its newest event time."""
-    return (
-        _read_batches(spark, table_path, _LATEST_DDL)
-        .groupBy("offer_id")
-        .agg(F.max("last_event_time").alias("last_event_time"))
-    )
+    """The upserted table: the compacted rows and the batches since, one row per offer."""
+    return merged(_read_batches(spark, table_path, _LATEST_DDL), table_path, _latest_times)

@@ -137,3 +137,36 @@ def test_ingest_never_reads_what_earlier_batches_stored(spark, landing):
     repeated = jobs.read_ingested_events(spark, moved).collect()
     assert repeated
     assert all(everything[r.event_id] == r for r in repeated)
+
+
+def test_compacted_tables_have_one_row_per_key_after_a_restart(spark, landing):
+    source, folder, land, n = landing
+    out = new_run_dir(spark, "compaction_test")
+    con = duck(source)
+
+    def run():
+        _run(jobs.start_event_ingest, _stream(spark, folder), out, f"{out}/_ic", ONCE)
+        _run(jobs.start_last_event_upserts, _stream(spark, folder), f"{out}/l", f"{out}/_lc", ONCE)
+
+    land(n)
+    run()
+    reader = jobs.compact_last_event_table(spark, f"{out}/l")
+    before = reader.count()
+    late = "2030-01-01 00:00:00"
+    again = duck(source).sql(
+        f"SELECT event_id, candidate_id, offer_id, event_name, TIMESTAMP '{late}' AS timestamp, "
+        f"TIMESTAMP '{late}' AS ingested_at FROM offer_events WHERE offer_id IS NOT NULL LIMIT 50"
+    )
+    pq.write_table(again.to_arrow_table(), f"{folder}/late.parquet")
+    _drop_last_commit(f"{out}/_lc")
+    run()
+    os.remove(f"{folder}/late.parquet")
+    times = jobs.compact_last_event_table(spark, f"{out}/l")
+    assert times.count() == times.select("offer_id").distinct().count() >= before == reader.count()
+    assert times.where(f"last_event_time >= '{late}'").count() >= 1
+    assert bag(times.collect()) == bag(jobs.read_last_event_table(spark, f"{out}/l").collect())
+    arrivals = jobs.compact_ingested_events(spark, out)
+    assert arrivals.count() == arrivals.select("event_id").distinct().count()
+    assert bag(arrivals.where("timestamp is not null").collect()) == bag(
+        con.sql(runs_sql.STREAM_EVENT_INGEST_SQL).fetchall()
+    )
