@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagewise.functions.calendar import hours_between, to_ntz
+from stagewise.functions.calendar import MICROS_PER_HOUR, hours_between, micros_between, to_ntz
 from stagewise.operators.rows import stack_rows
 from stagewise.operators.sequence import number_in_order
 from stagewise.schemas import LIFECYCLE_EVENTS, OFFER_STAGES
+from stagewise.session import work_root
 
 
 def event_funnel_counts(offer_events: DataFrame) -> DataFrame:
@@ -182,3 +183,50 @@ def stalled_offers(
         .dropDuplicates(["offer_id"])
         .join(newest, "offer_id")
     )
+
+
+def stage_events(offer_events: DataFrame) -> DataFrame:
+    """The events that tell when an offer reached a stage, with the stage's place from 1 as ``stage``.
+
+    Event names count in any case.  Events without an offer or a time, and those
+    dated after their own arrival by a wrong clock, are left out.
+    """
+    names = F.array(*[F.lit(s.event_name.lower()) for s in OFFER_STAGES])
+    return offer_events.where(
+        F.col("offer_id").isNotNull() & (F.col("timestamp") <= F.col("ingested_at"))
+    ).withColumn("stage", F.array_position(names, F.lower("event_name")).cast("int")).where("stage > 0")
+
+
+def common_offer_paths(offer_events: DataFrame, slices: int | None = None) -> DataFrame:
+    """The routes that offers take through the stages, how many take each, and for how long.
+
+    A path names the stages of an offer's events in time order, those of the same
+    time in lifecycle order; a stage that follows itself is named once.  The mean
+    hours run from an offer's first such event to its last.  An offer with very
+    many events is split over many tasks until only its changes of stage are left.
+    """
+    events = stage_events(offer_events).select("offer_id", "timestamp", "stage")
+    numbered = number_in_order(
+        events, "offer_id", ["timestamp", "stage"], ["stage"], slices=slices, distinct_rows=True
+    )
+    is_step = ~F.col("stage").eqNullSafe(F.col("previous.stage"))
+    per_offer = numbered.groupBy("offer_id").agg(
+        F.array_sort(F.collect_list(F.when(is_step, F.struct("seq", "stage")))).alias("steps"),
+        micros_between(F.min("timestamp"), F.max("timestamp")).alias("micros"),
+    )
+    labels = F.array(*[F.lit(s.label) for s in OFFER_STAGES])
+    path = F.array_join(F.transform("steps", lambda s: F.element_at(labels, s["stage"])), " > ")
+    work_root(offer_events.sparkSession)
+    paths = (
+        per_offer.groupBy(path.alias("path"))
+        .agg(F.count(F.lit(1)).alias("offers"), F.sum(F.col("micros").cast("decimal(38,0)")).alias("micros"))
+        .checkpoint()
+    )
+    total = paths.agg(F.sum("offers")).first()[0] or 0
+    offers = F.col("offers").cast("double")
+    return paths.select(
+        "path",
+        "offers",
+        (offers / F.lit(float(total))).alias("share"),
+        (F.col("micros").cast("double") / offers / F.lit(MICROS_PER_HOUR)).alias("mean_hours"),
+    )

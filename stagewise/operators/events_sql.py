@@ -1,6 +1,6 @@
 """DuckDB statements of what the event-log reports return."""
 
-from stagewise.functions.sql_text import hours
+from stagewise.functions.sql_text import MICROS_PER_HOUR, hours
 
 LIFECYCLE_NAMES = (
     "'Offer Created', 'Offer Sent', 'Offer Viewed', 'Offer Signed', 'Offer Accepted', "
@@ -87,3 +87,42 @@ FROM (SELECT DISTINCT offer_id, candidate_id, offer_status FROM offers
 JOIN last ON o.offer_id = last.offer_id
 WHERE {hours("last.timestamp", "TIMESTAMP '2026-07-10 00:00:00'")} > 24
 """
+
+_STAGE_EVENTS = """
+  SELECT *, list_position(['offer created', 'offer sent', 'offer viewed', 'offer signed', 'offer accepted'],
+                          lower(event_name)) AS stage
+  FROM offer_events WHERE offer_id IS NOT NULL AND timestamp <= ingested_at
+    AND lower(event_name) IN ('offer created', 'offer sent', 'offer viewed', 'offer signed', 'offer accepted')
+"""
+
+COMMON_OFFER_PATHS_SQL = f"""
+WITH e AS ({_STAGE_EVENTS}),
+steps AS (
+  SELECT offer_id, timestamp, stage,
+         lag(stage) OVER (PARTITION BY offer_id ORDER BY timestamp, stage) AS before
+  FROM e
+),
+taken AS (
+  SELECT offer_id, date_diff('microsecond', min(timestamp), max(timestamp)) AS us,
+         string_agg(['Created', 'Sent', 'Viewed', 'Signed', 'Accepted'][stage], ' > ' ORDER BY timestamp, stage)
+           FILTER (before IS DISTINCT FROM stage) AS path
+  FROM steps GROUP BY offer_id
+)
+SELECT path, count(*)::BIGINT AS offers,
+       count(*)::DOUBLE / (SELECT count(*) FROM taken)::DOUBLE AS share,
+       sum(us)::DOUBLE / count(*)::DOUBLE / {MICROS_PER_HOUR} AS mean_hours
+FROM taken GROUP BY path
+"""
+
+STREAM_OFFER_TABLE_SQL = f"""
+WITH e AS ({_STAGE_EVENTS})
+SELECT offer_id,
+       first(candidate_id ORDER BY ingested_at, candidate_id) FILTER (candidate_id IS NOT NULL) AS candidate_id,
+       ['Created', 'Sent', 'Viewed', 'Signed', 'Accepted'][max(stage)] AS offer_status,
+       min(timestamp) FILTER (stage = 1) AS created_timestamp,
+       min(timestamp) FILTER (stage = 2) AS sent_timestamp,
+       min(timestamp) FILTER (stage = 3) AS viewed_timestamp,
+       min(timestamp) FILTER (stage = 4) AS signed_timestamp,
+       min(timestamp) FILTER (stage = 5) AS accepted_timestamp
+FROM e GROUP BY offer_id
+"""

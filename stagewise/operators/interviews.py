@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 from stagewise.functions.calendar import hours_between, monday_week_label, to_ntz
 from stagewise.functions.draw import hash_draw
 from stagewise.functions.rounding import pct, rate_pct, round_cents
+from stagewise.operators.leading import first_with_contacts
 from stagewise.schemas import INTERVIEWS_SCHEMA
 from stagewise.session import work_root
 
@@ -127,16 +128,10 @@ def upcoming_interviews(candidates: DataFrame, interviews: DataFrame, limit: int
     There is no time filter: past slots still marked Scheduled are listed.
     NULL slots come first and ties go to the smaller interview id.
     """
-    if limit is None or limit < 0:
-        raise ValueError(f"limit must be a non-negative integer, got {limit!r}")
     scheduled = interviews.where(F.col("interview_status") == F.lit("Scheduled"))
-    joined = scheduled.join(
-        candidates.select("candidate_id", "full_name", "email"), "candidate_id", "inner"
-    )
-    return (
-        joined.orderBy(F.col("schedule_time").asc_nulls_first(), F.col("interview_id").asc())
-        .limit(limit)
-        .select("interview_id", "full_name", "email", "schedule_time", "interview_status")
+    earliest_first = [F.col("schedule_time").asc_nulls_first(), F.col("interview_id").asc()]
+    return first_with_contacts(candidates, scheduled, earliest_first, limit).select(
+        "interview_id", "full_name", "email", "schedule_time", "interview_status"
     )
 
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from stagewise.functions.calendar import to_ntz
+from stagewise.operators.leading import first_with_contacts, newest_known
 from stagewise.schemas import OFFER_STAGES
 
 REPORT_COLUMNS = ("candidate_id", "full_name", "email", "offer_status") + tuple(
@@ -33,53 +32,20 @@ def newest_first() -> list:
     return [F.col("created_timestamp").desc_nulls_last(), F.col("offer_id").asc_nulls_last()]
 
 
-def _check_limit(limit: int) -> None:
-    if limit is None or limit < 0:
-        raise ValueError(f"limit must be a non-negative integer, got {limit!r}")
-
-
 def recent_candidate_funnel(candidates: DataFrame, offers: DataFrame, limit: int = 200) -> DataFrame:
-    """The ``limit`` newest offers with their candidate's contact details and all stage times.
-
-    Spark plans this as a top-k: each task keeps its ``limit`` best rows, so
-    nothing is sorted in full.
-    """
-    _check_limit(limit)
-    joined = offers_with_contacts(candidates, offers)
-    return joined.orderBy(*newest_first()).limit(limit).select(*REPORT_COLUMNS)
+    """The ``limit`` newest offers with their candidate's contact details and all stage times."""
+    return first_with_contacts(candidates, offers, newest_first(), limit).select(*REPORT_COLUMNS)
 
 
 def newest_offers_with_contacts(
     candidates: DataFrame, offers: DataFrame, limit: int
 ) -> DataFrame:
-    """The ``limit`` newest joined offers, for limits too large for a one-task top-k.
+    """The ``limit`` newest joined offers, for limits too large for a short list.
 
-    A plain top-k sends up to ``limit`` rows from every task into one task.
-    Here a histogram of creation hours over the offers that join gives the
-    hour at which the newest ``limit`` rows begin.  Only offers from that
-    hour on (and NULL times, if the timed rows do not fill the limit) reach
-    the final top-k, so the last step handles about ``limit`` rows.
+    Only the offers of the newest hours that fill the limit are joined and sorted.
     """
-    _check_limit(limit)
-    known = offers.join(candidates.select("candidate_id"), "candidate_id", "left_semi")
-    histogram = (
-        known.where(F.col("created_timestamp").isNotNull())
-        .groupBy(F.substring(F.col("created_timestamp").cast("string"), 1, 13).alias("hour"))
-        .count()
-    )
-    # Hours are "YYYY-MM-DD HH" text, which sorts in time order and never
-    # shifts with the session time zone.  One row per distinct hour, so this
-    # unpartitioned window is small.
-    newest_first_hours = Window.orderBy(F.col("hour").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cutoff = (
-        histogram.withColumn("rows_from_here", F.sum("count").over(newest_first_hours))
-        .where(F.col("rows_from_here") >= limit)
-        .agg(F.max("hour"))
-        .first()[0]
-    )
-    if cutoff is not None:
-        offers = offers.where(F.col("created_timestamp") >= to_ntz(f"{cutoff}:00:00"))
-    joined = offers_with_contacts(candidates, offers)
+    if limit is None or limit < 0:
+        raise ValueError(f"limit must be a non-negative integer, got {limit!r}")
+    newest = newest_known(candidates, offers, "created_timestamp", limit)
+    joined = offers_with_contacts(candidates, newest)
     return joined.orderBy(*newest_first()).limit(limit).select(*REPORT_COLUMNS)

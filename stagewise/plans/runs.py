@@ -9,6 +9,7 @@ the session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from stagewise.operators import (
     seals,
     timeline,
 )
-from stagewise.plans import cleaning, exports, nightly, quarantine, scheduling, validation
+from stagewise.plans import cleaning, exports, identities, nightly, quarantine, scheduling, validation
 from stagewise.schemas import OFFERS_SCHEMA
 from stagewise.session import new_run_dir
 from stagewise.sources.csv import read_csv
@@ -330,6 +331,10 @@ def stalled_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.stalled_offers(t.offers, t.offer_events, REPORT_AS_OF, stale_hours=24)
 
 
+def common_offer_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.common_offer_paths(_tables(spark, data_dir).offer_events)
+
+
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.ingest_lag_quantiles(_tables(spark, data_dir).offer_events)
 
@@ -501,6 +506,20 @@ def clean_offer_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_offer_store(_tables(spark, data_dir), new_run_dir(spark, "cleaned"))
 
 
+def merge_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identities.merge_duplicate_candidates(
+        _tables(spark, data_dir), new_run_dir(spark, "merged_candidates")
+    )
+
+
+def pseudonymise_offer_store(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The offers of a pseudonymised copy; without a secret of its own a run can't be matched with any other."""
+    path = identities.pseudonymise_offer_store(
+        _tables(spark, data_dir), new_run_dir(spark, "pseudonyms"), secret or secrets.token_hex(32)
+    )
+    return read_table(spark, path, "offers")
+
+
 # Streams -----------------------------------------------------------------------------
 
 
@@ -571,3 +590,13 @@ def stream_last_event_per_offer(spark: SparkSession, data_dir: str) -> DataFrame
     query.awaitTermination()
     streams.compact_last_event_table(spark, f"{out}/table")
     return streams.read_last_event_table(spark, f"{out}/table")
+
+
+def stream_offer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "live_offers")
+    query = streams.start_offer_table_upserts(
+        _events_arriving(spark, data_dir), f"{out}/table", f"{out}/_checkpoint", _RUN_ONCE
+    )
+    query.awaitTermination()
+    streams.compact_offer_table(spark, f"{out}/table")
+    return streams.read_offer_table(spark, f"{out}/table")

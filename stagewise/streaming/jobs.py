@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stagewise.functions.calendar import micros_between
+from stagewise.operators.events import stage_events
 from stagewise.operators.quality import event_totals, freshness_from_totals
-from stagewise.schemas import LIFECYCLE_EVENTS, OFFER_EVENTS_SCHEMA
+from stagewise.schemas import LIFECYCLE_EVENTS, OFFER_EVENTS_SCHEMA, OFFER_STAGES
 from stagewise.session import work_root
 from stagewise.streaming.compaction import compact, merged, prepare_versions
 
 EVENT_COLUMNS = OFFER_EVENTS_SCHEMA.fieldNames()
 _EVENTS_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in OFFER_EVENTS_SCHEMA.fields)
 _LATEST_DDL = "offer_id string, last_event_time timestamp_ntz"
+_STAGES_DDL = "offer_id string, first_candidate struct<arrived: timestamp_ntz, candidate_id: string>, " + ", ".join(
+    f"{s.column} timestamp_ntz" for s in OFFER_STAGES
+)
 # Ingested events are stored by arrival month, then micro-batch.
 _ARRIVAL_PARTITIONS = ("arrival_month", "batch_id")
 
@@ -316,3 +320,54 @@ def compact_last_event_table(spark: SparkSession, table_path: str) -> DataFrame:
 def read_last_event_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The upserted table: the compacted rows and the batches since, one row per offer."""
     return merged(_read_batches(spark, table_path, _LATEST_DDL), table_path, _latest_times)
+
+
+# Live offers --------------------------------------------------------------------------
+
+
+def _earliest_stages(rows: DataFrame) -> DataFrame:
+    """One row per offer: its first named candidate and the earliest time of each stage."""
+    columns = ["first_candidate", *(s.column for s in OFFER_STAGES)]
+    return rows.groupBy("offer_id").agg(*[F.min(c).alias(c) for c in columns])
+
+
+def start_offer_table_upserts(
+    stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep each offer's candidate and stage times up to date at ``table_path`` as events arrive.
+
+    Every value is an earliest one, kept as streaming state, so the order in which
+    events are read and their repeated deliveries make no difference.  Each
+    micro-batch writes the offers it changed; compacting leaves one row per offer.
+    """
+    arrived = F.struct(F.col("ingested_at").alias("arrived"), "candidate_id")
+    reached = stage_events(stream).select(
+        "offer_id",
+        F.when(F.col("candidate_id").isNotNull(), arrived).alias("first_candidate"),
+        *[F.when(F.col("stage") == place, F.col("timestamp")).alias(s.column) for place, s in enumerate(OFFER_STAGES, 1)],
+    )
+    _ensure_table(stream.sparkSession, table_path, _STAGES_DDL)
+    prepare_versions(stream.sparkSession, table_path)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        _replace_batch(batch, table_path, batch_id)
+
+    writer = _earliest_stages(reached).writeStream.outputMode("update").foreachBatch(upsert)
+    return _start(writer, checkpoint, trigger)
+
+
+def compact_offer_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Store one row per offer, and return these rows as they are stored."""
+    return compact(_read_batches(spark, table_path, _STAGES_DDL), table_path, _earliest_stages)
+
+
+def read_offer_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The live offers: candidate, furthest stage as the status, and the time of each stage."""
+    rows = merged(_read_batches(spark, table_path, _STAGES_DDL), table_path, _earliest_stages)
+    furthest = F.coalesce(*[F.when(F.col(s.column).isNotNull(), F.lit(s.label)) for s in reversed(OFFER_STAGES)])
+    return rows.select(
+        "offer_id",
+        F.col("first_candidate.candidate_id").alias("candidate_id"),
+        furthest.alias("offer_status"),
+        *[s.column for s in OFFER_STAGES],
+    )

@@ -20,7 +20,7 @@ from stagewise.operators import (
     seals_sql,
     timeline_sql,
 )
-from stagewise.plans import runs, runs_sql
+from stagewise.plans import identities_sql, runs, runs_sql
 from tests.conftest import bag, duck
 
 CASES = {
@@ -63,6 +63,16 @@ CASES = {
         timeline_sql.WEEKLY_TIME_TO_FIRST_OFFER_SQL,
     ),
     "offer_cumulative_flow": (runs.offer_cumulative_flow, cohorts_sql.OFFER_CUMULATIVE_FLOW_SQL),
+    "common_offer_paths": (runs.common_offer_paths, events_sql.COMMON_OFFER_PATHS_SQL),
+    "stream_offer_table": (runs.stream_offer_table, events_sql.STREAM_OFFER_TABLE_SQL),
+    "merge_duplicate_candidates": (
+        runs.merge_duplicate_candidates,
+        identities_sql.MERGE_DUPLICATE_CANDIDATES_SQL,
+    ),
+    "pseudonymise_offer_store": (
+        lambda spark, folder: runs.pseudonymise_offer_store(spark, folder, "made-up secret"),
+        identities_sql.pseudonymised_offers("made-up secret"),
+    ),
     "stalled_offers": (runs.stalled_offers, events_sql.STALLED_OFFERS_SQL),
     "explain_tampered_offers": (runs.explain_tampered_offers, seals_sql.EXPLAIN_TAMPERED_OFFERS_SQL),
     "repair_offers": (runs.repair_offers, repair_sql.REPAIR_OFFERS_SQL),

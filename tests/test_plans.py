@@ -32,7 +32,7 @@ BATCH_JOBS = [
     "tampered_offer_contacts", "seal_offers", "derive_offer_status", "offer_event_log",
     "ingest_lag_quantiles", "acceptance_to_interview_hours", "candidate_offer_timeline",
     "offer_reissue_gaps", "interview_outcome_by_acceptance_week", "offer_event_gaps",
-    "dashboard_summary", "candidate_time_to_first_offer",
+    "dashboard_summary", "candidate_time_to_first_offer", "common_offer_paths",
 ]
 
 

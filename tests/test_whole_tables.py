@@ -21,6 +21,7 @@ STREAMS = (
     runs.stream_event_funnel_counts,
     runs.stream_orphan_events,
     runs.stream_last_event_per_offer,
+    runs.stream_offer_table,
 )
 
 
