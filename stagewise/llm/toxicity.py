@@ -1,12 +1,14 @@
 """Score documents for toxicity by the labelled examples most like them.
 
-Examples and documents are TF-IDF vectors over terms that labels depend on:
-words, and the first letters of words, which catch endings never seen before.
-How strictly terms are chosen is settled by cross-validation on the examples.
+Examples and documents are TF-IDF vectors over two kinds of terms.  Telling terms
+are words, and first letters of words, that toxic examples hold more often; how
+strictly they are chosen is settled by cross-validation on the examples.  All
+other words that aren't too common count too, but less: they find sound examples
+for sound texts, and toxic ones for texts close to them without a telling term.
 The index holds, for each term, its examples in blocks and the largest weight
 in each block.  A search adds up those largest weights to bound every block,
-opens blocks from the highest bound down, and stops once no unopened block can
-reach the nearest examples found.  The result is the exact nearest neighbours.
+opens the blocks of highest bound, and then those that can still reach the
+nearest examples found.  The result is the exact nearest neighbours.
 """
 
 from __future__ import annotations
@@ -31,21 +33,34 @@ DEVIATIONS = (6.0, 4.0)
 PURITIES = (0.5, 0.6, 0.7, 0.8, 0.9)
 FOLDS = 5
 BLOCK = 128
+#: Blocks that a search opens first.
+FIRST_BLOCKS = 8
+#: A word is too common to find neighbours by if more examples than this share, and this number, hold it.
+COMMON_SHARE, COMMON_NUMBER = 0.01, 50
+#: How much words that tell nothing about labels count, next to telling terms.
+ORDINARY_WEIGHT = 0.1
 
 
 def text_terms(texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a slice and of their first letters, with the row of each."""
+    """Hashes of the words of a slice (odd) and of their first letters (even), with the row of each."""
     words = find_words(texts, LETTERS)
     rows = row_numbers(words.bounds)
-    hashes, owners = [words.hashes], [rows]
+    hashes, owners = [words.hashes | np.uint64(1)], [rows]
     for size in PREFIXES:
         long = np.flatnonzero(words.ends - words.starts > size)
         cut = hash_spans(texts.data, words.starts, words.ends, LETTERS, prefix=size)[long]
-        hashes.append(mix(cut + np.uint64(size)))
+        hashes.append(mix(cut + np.uint64(size)) & ~np.uint64(1))
         owners.append(rows[long])
     return np.concatenate(hashes), np.concatenate(owners)
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the given ranges one after the other, and which range each is from."""
+    sizes = ends - starts
+    own = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(own)) + (starts - np.cumsum(sizes) + sizes)[own], own
+
+
 class ExampleIndex:
     """Unit vectors of labelled examples, by term and block, and the votes of the nearest ones."""
 
@@ -58,35 +73,43 @@ class ExampleIndex:
         self.blank_rate = float((labels[blank].sum() + labels.mean()) / (blank.sum() + 1)) if len(labels) else 0.0
         self.rate = float(labels.mean()) if len(labels) else 0.0
         self.labels, self.ids = labels, ids
-        self.blocks = max(1, -(-len(labels) // BLOCK))
         order = np.lexsort((rows, places))
-        self.rows, self.places = rows[order], places[order]
+        self.rows = rows[order].astype(np.int32)
         self.weights = (weights / np.maximum(norms, 1e-12)[rows])[order]
-        key = self.places * self.blocks + self.rows // BLOCK
-        self.bounds = np.searchsorted(key, np.arange(len(terms) * self.blocks + 1))
-        self.largest = np.zeros((len(terms), self.blocks))
-        np.maximum.at(self.largest, (self.places, self.rows // BLOCK), self.weights)
+        # The postings of each term and block, with their largest weight.
+        blocks = max(1, -(-len(labels) // BLOCK))
+        part, first = np.unique(places[order] * blocks + self.rows // BLOCK, return_index=True)
+        self.starts = np.append(first, len(order))
+        self.blocks = (part % blocks).astype(np.int32)
+        self.largest = np.maximum.reduceat(self.weights, first) if len(first) else np.empty(0)
+        self.parts = np.searchsorted(part // blocks, np.arange(len(terms) + 1))
 
     def nearest(self, places: np.ndarray, tf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of highest cosine above 0, and their cosines; ties go to the earlier one."""
         query = (1 + np.log(tf)) * self.idf[places]
         query = query / np.sqrt((query**2).sum())
-        bound = query @ self.largest[places]
-        best_rows, best = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(best) == k and bound[block] < best[-1] - 1e-12):
-                break
-            first = self.bounds[places * self.blocks + block]
-            sizes = self.bounds[places * self.blocks + block + 1] - first
-            own = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-            products = np.repeat(query, sizes) * self.weights[own]
-            scores = np.bincount(self.rows[own] - block * BLOCK, products, minlength=BLOCK)
-            hit = np.flatnonzero(scores)
-            best_rows = np.concatenate([best_rows, hit + block * BLOCK])
-            best = np.concatenate([best, scores[hit]])
-            top = np.lexsort((best_rows, -np.round(best, 12)))[:k]
-            best_rows, best = best_rows[top], best[top]
-        return best_rows, best
+        parts, own = _ranges(self.parts[places], self.parts[places + 1])
+        weights, blocks = query[own], self.blocks[parts]
+        bound = np.bincount(blocks, weights * self.largest[parts])
+        rows, cosines = np.empty(0, np.int64), np.empty(0)
+        opened = np.zeros(len(bound), dtype=bool)
+        opened[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
+        todo = opened & (bound > 0)
+        while todo.any():
+            chosen = np.flatnonzero(todo[blocks])
+            postings, term = _ranges(self.starts[parts[chosen]], self.starts[parts[chosen] + 1])
+            sums = np.bincount(self.rows[postings], weights[chosen][term] * self.weights[postings])
+            hit = np.flatnonzero(sums)
+            rows, cosines = np.concatenate([rows, hit]), np.concatenate([cosines, sums[hit]])
+            if len(rows) > k:
+                near = cosines >= np.partition(cosines, -k)[-k] - 1e-11
+                rows, cosines = rows[near], cosines[near]
+            top = np.lexsort((rows, -np.round(cosines, 12)))[:k]
+            rows, cosines = rows[top], cosines[top]
+            reach = cosines[-1] - 1e-12 if len(rows) == k else 0.0
+            todo = ~opened & (bound > 0) & (bound >= reach)
+            opened |= todo
+        return rows, cosines
 
     def vote(self, places: np.ndarray, tf: np.ndarray, k: int) -> tuple[float, list]:
         """The share of toxic neighbours, weighted by cosine, with one vote at the overall rate."""
@@ -119,6 +142,11 @@ def _telling(n, toxic, share: float, deviations: float, purity: float):
     return (n >= 3) & (toxic >= n * purity) & (excess > 0) & (excess * excess >= n * (deviations**2 * spread))
 
 
+def _ordinary(terms: np.ndarray, n: np.ndarray, examples: int) -> np.ndarray:
+    """Whether terms are whole words that some examples share, but not too many."""
+    return (terms % 2 == 1) & (n >= 2) & (n <= max(COMMON_NUMBER, COMMON_SHARE * examples))
+
+
 @dataclass
 class Examples:
     """Labelled examples as term counts, with the number of examples and toxic ones per fold for each term."""
@@ -134,12 +162,13 @@ class Examples:
     ids: list
 
     def index(self, deviations: float, purity: float, without: int | None = None) -> ExampleIndex:
-        """An index of all examples, or of those outside one fold, by the terms that these examples choose."""
+        """An index of all examples by all terms, or of those outside one fold by the telling terms alone."""
         used = self.folds != (-1 if without is None else without)
         n, toxic = (x.sum(0) - (0 if without is None else x[without]) for x in (self.n, self.toxic))
         share = float(self.labels[used].mean()) if used.any() else 0.0
-        chosen = _telling(n, toxic, share, deviations, purity)
-        idf = np.log((1 + used.sum()) / (1 + n)) + 1
+        telling = _telling(n, toxic, share, deviations, purity)
+        chosen = telling | _ordinary(self.terms, n, used.sum()) if without is None else telling
+        idf = (np.log((1 + used.sum()) / (1 + n)) + 1) * np.where(telling, 1.0, ORDINARY_WEIGHT)
         own = used[self.rows] & chosen[self.places]
         rows, places, tf = self.rows[own], self.places[own], self.tf[own]
         # Examples that share their rarest term stand together, so that few blocks have high bounds.
@@ -207,6 +236,8 @@ def count_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     for k, (size, part) in sizes.items():
         share = (every[1] - part) / max(every[0] - size, 1)
         wanted |= _telling(n - F.col(f"n{k}"), toxic - F.col(f"toxic{k}"), share, min(DEVIATIONS), min(PURITIES))
+    limit = max(COMMON_NUMBER, COMMON_SHARE * every[0])
+    wanted |= (F.col("term").bitwiseAND(1) == 1) & n.between(2, limit)
     chosen = (
         rows.mapInArrow(count, ", ".join(f"{name} long" for name in ["term", *names]))
         .groupBy("term")
@@ -237,14 +268,14 @@ def count_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, toxic int, fold int, places array<long>, tf array<long>"
     found = rows.mapInArrow(vectors, schema).toArrow().sort_by("doc_id")
-    places, tf = found["places"].to_pylist(), found["tf"].to_pylist()
+    places, tf = found["places"].combine_chunks(), found["tf"].combine_chunks()
     return Examples(
         terms,
         counts[:FOLDS],
         counts[FOLDS:],
-        np.repeat(np.arange(len(places)), [len(p) for p in places]).astype(np.int64),
-        np.array([x for p in places for x in p], dtype=np.int64),
-        np.array([x for p in tf for x in p], dtype=np.float64),
+        np.repeat(np.arange(len(places)), places.value_lengths().to_numpy()).astype(np.int64),
+        places.flatten().to_numpy(),
+        tf.flatten().to_numpy().astype(np.float64),
         found["toxic"].to_numpy().astype(np.float64),
         found["fold"].to_numpy(),
         found["doc_id"].to_pylist(),
@@ -275,7 +306,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
     """``doc_id, score, evidence`` for each document: the chance that it is toxic, and the examples that say so.
 
     Learns from at most ``examples`` of the rows in ``labels``.  A document
-    without any telling term, null and empty texts included, scores as such
+    without any known term, null and empty texts included, scores as such
     examples are labelled, and has no evidence.  Repeated rows score alike, an
     empty table gives no rows, without labels every score is 0, and other
     columns are ignored.
