@@ -14,7 +14,7 @@ nearest examples found.  The result is the exact nearest neighbours.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -75,11 +75,11 @@ class ExampleIndex:
         self.labels, self.ids = labels, ids
         order = np.lexsort((rows, places))
         self.rows = rows[order].astype(np.int32)
-        self.weights = (weights / np.maximum(norms, 1e-12)[rows])[order]
+        self.weights = (weights / np.maximum(norms, 1e-12)[rows])[order].astype(np.float32)
         # The postings of each term and block, with their largest weight.
         blocks = max(1, -(-len(labels) // BLOCK))
         part, first = np.unique(places[order] * blocks + self.rows // BLOCK, return_index=True)
-        self.starts = np.append(first, len(order))
+        self.starts = np.append(first, len(order)).astype(np.int32)
         self.blocks = (part % blocks).astype(np.int32)
         self.largest = np.maximum.reduceat(self.weights, first) if len(first) else np.empty(0)
         self.parts = np.searchsorted(part // blocks, np.arange(len(terms) + 1))
@@ -144,7 +144,7 @@ def _telling(n, toxic, share: float, deviations: float, purity: float):
 
 def _ordinary(terms: np.ndarray, n: np.ndarray, examples: int) -> np.ndarray:
     """Whether terms are whole words that some examples share, but not too many."""
-    return (terms % 2 == 1) & (n >= 2) & (n <= max(COMMON_NUMBER, COMMON_SHARE * examples))
+    return (terms % 2 == 1) & (n >= 3) & (n <= max(COMMON_NUMBER, COMMON_SHARE * examples))
 
 
 @dataclass
@@ -152,6 +152,7 @@ class Examples:
     """Labelled examples as term counts, with the number of examples and toxic ones per fold for each term."""
 
     terms: np.ndarray
+    may_tell: np.ndarray
     n: np.ndarray
     toxic: np.ndarray
     rows: np.ndarray
@@ -161,6 +162,20 @@ class Examples:
     folds: np.ndarray
     ids: list
 
+    def telling(self) -> Examples:
+        """The same examples with only the terms that some setting may find telling."""
+        own, place = self.may_tell[self.places], np.cumsum(self.may_tell) - 1
+        return replace(
+            self,
+            terms=self.terms[self.may_tell],
+            may_tell=self.may_tell[self.may_tell],
+            n=self.n[:, self.may_tell],
+            toxic=self.toxic[:, self.may_tell],
+            rows=self.rows[own],
+            places=place[self.places[own]],
+            tf=self.tf[own],
+        )
+
     def index(self, deviations: float, purity: float, without: int | None = None) -> ExampleIndex:
         """An index of all examples by all terms, or of those outside one fold by the telling terms alone."""
         used = self.folds != (-1 if without is None else without)
@@ -237,12 +252,13 @@ def count_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
         share = (every[1] - part) / max(every[0] - size, 1)
         wanted |= _telling(n - F.col(f"n{k}"), toxic - F.col(f"toxic{k}"), share, min(DEVIATIONS), min(PURITIES))
     limit = max(COMMON_NUMBER, COMMON_SHARE * every[0])
-    wanted |= (F.col("term").bitwiseAND(1) == 1) & n.between(2, limit)
+    may_tell, wanted = wanted, wanted | (F.col("term").bitwiseAND(1) == 1) & n.between(3, limit)
     chosen = (
         rows.mapInArrow(count, ", ".join(f"{name} long" for name in ["term", *names]))
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in names))
         .where(wanted)
+        .withColumn("may_tell", may_tell)
         .toArrow()
     )
     terms = chosen["term"].to_numpy().view(np.uint64)
@@ -271,6 +287,7 @@ def count_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     places, tf = found["places"].combine_chunks(), found["tf"].combine_chunks()
     return Examples(
         terms,
+        chosen["may_tell"].to_numpy()[order],
         counts[:FOLDS],
         counts[FOLDS:],
         np.repeat(np.arange(len(places)), places.value_lengths().to_numpy()).astype(np.int64),
@@ -287,7 +304,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
     spark = docs.sparkSession
     counted = count_examples(docs, labels, examples)
     settings = [(d, p) for d in DEVIATIONS for p in PURITIES]
-    shared = spark.sparkContext.broadcast(counted)
+    shared = spark.sparkContext.broadcast(counted.telling())
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -298,6 +315,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
     trials = len(settings) * FOLDS
     judged = spark.range(0, trials, 1, trials).mapInArrow(judge, "setting long, missed long, false long")
     wrong = judged.groupBy("setting").agg(F.sum("missed").alias("missed"), F.sum("false").alias("false")).collect()
+    shared.destroy()
     best = min(wrong, key=lambda r: (r["missed"] + r["false"], r["missed"], r["setting"]))
     return counted.index(*settings[best["setting"]])
 
