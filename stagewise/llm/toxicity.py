@@ -78,7 +78,9 @@ class ExampleIndex:
         self.weights = (weights / np.maximum(norms, 1e-12)[rows])[order].astype(np.float32)
         # The postings of each term and block, with their largest weight.
         blocks = max(1, -(-len(labels) // BLOCK))
-        part, first = np.unique(places[order] * blocks + self.rows // BLOCK, return_index=True)
+        part = places[order].astype(np.int64) * blocks + self.rows // BLOCK
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        part = part[first]
         self.starts = np.append(first, len(order)).astype(np.int32)
         self.blocks = (part % blocks).astype(np.int32)
         self.largest = np.maximum.reduceat(self.weights, first) if len(first) else np.empty(0)
@@ -193,9 +195,9 @@ class Examples:
         np.maximum.at(rarest, rows, rank[places])
         order = np.argsort(rarest, kind="stable")
         order = order[used[order]]
-        number = np.zeros(len(used), dtype=np.int64)
+        number = np.zeros(len(used), dtype=np.int32)
         number[order] = np.arange(len(order))
-        place = np.cumsum(chosen) - 1
+        place = np.cumsum(chosen, dtype=np.int32) - 1
         ids = [self.ids[row] for row in order]
         return ExampleIndex(self.terms[chosen], idf[chosen], number[rows], place[places], tf, self.labels[order], ids)
 
@@ -256,7 +258,7 @@ def count_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     chosen = (
         rows.mapInArrow(count, ", ".join(f"{name} long" for name in ["term", *names]))
         .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in names))
+        .agg(*(F.sum(name).cast("int").alias(name) for name in names))
         .where(wanted)
         .withColumn("may_tell", may_tell)
         .toArrow()
@@ -264,7 +266,7 @@ def count_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     terms = chosen["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
     terms = terms[order]
-    counts = np.array([chosen[name].to_numpy()[order] for name in names], dtype=np.int64)
+    counts = np.array([chosen[name].to_numpy()[order] for name in names], dtype=np.int32)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,14 +277,14 @@ def count_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(batch.column(name)[part] for name in ("doc_id", "toxic", "fold")),
-                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(place, pa.int64())),
-                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(tf, pa.int64())),
+                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(place, pa.int32())),
+                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(tf, pa.int32())),
                     ],
                     names=["doc_id", "toxic", "fold", "places", "tf"],
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, toxic int, fold int, places array<long>, tf array<long>"
+    schema = f"doc_id {id_type}, toxic int, fold int, places array<int>, tf array<int>"
     found = rows.mapInArrow(vectors, schema).toArrow().sort_by("doc_id")
     places, tf = found["places"].combine_chunks(), found["tf"].combine_chunks()
     return Examples(
@@ -290,9 +292,9 @@ def count_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
         chosen["may_tell"].to_numpy()[order],
         counts[:FOLDS],
         counts[FOLDS:],
-        np.repeat(np.arange(len(places)), places.value_lengths().to_numpy()).astype(np.int64),
+        np.repeat(np.arange(len(places), dtype=np.int32), places.value_lengths().to_numpy()),
         places.flatten().to_numpy(),
-        tf.flatten().to_numpy().astype(np.float64),
+        tf.flatten().to_numpy().astype(np.float32),
         found["toxic"].to_numpy().astype(np.float64),
         found["fold"].to_numpy(),
         found["doc_id"].to_pylist(),
